@@ -77,3 +77,16 @@ def bronze_meta_brasil(spark: SparkSession, source_dir: str) -> DataFrame:
 def with_partition(schema):
     """Schema of a bronze table: the raw columns plus ``year``."""
     return with_year_column(schema)
+
+
+# What each landing job returns, as one statement over the raw tables.
+def _landing_sql(table: str, year_col: str) -> str:
+    return f"SELECT *, CAST({year_col} AS BIGINT) AS year FROM {table} WHERE {year_col} IN (2023, 2024)"
+
+
+BRONZE_ALUNOS_SQL = _landing_sql("alunos", "NU_ANO_AVALIACAO")
+BRONZE_UF_SQL = _landing_sql("uf", "ano")
+BRONZE_MUNICIPIO_SQL = _landing_sql("municipio", "ano")
+BRONZE_META_MUNICIPIO_SQL = _landing_sql("meta_alfabetizacao_municipio", "ano")
+BRONZE_META_UF_SQL = _landing_sql("meta_alfabetizacao_uf", "ano")
+BRONZE_META_BRASIL_SQL = _landing_sql("meta_alfabetizacao_brasil", "ano")

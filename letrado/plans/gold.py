@@ -259,3 +259,108 @@ def gold_summary_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Headline counts over the four indicator tables."""
     return summary_counts(gold_tables(spark, source_dir))
 
+
+
+# What the indicator tables hold, as statements over the raw tables.
+def _gold_sql():
+    from letrado.plans.silver import INTEGRADO_SQL, SILVER_META_MUNICIPIO_SQL, SILVER_META_UF_SQL, SILVER_UF_SQL
+    from letrado.plans.sqltext import measures, r2, rate, with_ctes
+
+    targets = ", ".join(f"m.meta_alfabetizacao_{y} AS meta_mun_alf_{y}" for y in config.TARGET_YEARS)
+    target_cols = ", ".join(f"meta_mun_alf_{y}" for y in config.TARGET_YEARS)
+    municipal = with_ctes(
+        {
+            "integrado": INTEGRADO_SQL,
+            "meta": SILVER_META_MUNICIPIO_SQL,
+            "g": f"""
+SELECT ano, id_municipio, rede, {measures()}, MAX(mun_taxa_alfabetizacao) AS mun_taxa_alfabetizacao
+FROM integrado WHERE ano IS NOT NULL AND id_municipio IS NOT NULL AND rede IS NOT NULL
+GROUP BY ano, id_municipio, rede""",
+            "pairs": "SELECT DISTINCT id_municipio, sigla_uf FROM integrado",
+            "j": f"""
+SELECT g.*, p.sigla_uf, {targets}
+FROM g LEFT JOIN pairs p ON g.id_municipio = p.id_municipio
+LEFT JOIN meta m ON g.ano = m.ano AND g.id_municipio = m.id_municipio AND g.rede = m.rede""",
+        },
+        f"""
+SELECT ano, id_municipio, rede, taxa_real_calculada, media_proficiencia_lp, total_alunos_avaliados,
+  mun_taxa_alfabetizacao, sigla_uf, {target_cols},
+  {r2("taxa_real_calculada - meta_mun_alf_2024")} AS gap_meta_2024,
+  CAST(CASE WHEN taxa_real_calculada < 50 THEN 1 ELSE 0 END AS BIGINT) AS flag_risco,
+  CAST(2030 - ano AS BIGINT) AS anos_restantes,
+  {r2("CASE WHEN 2030 - ano = 0 THEN NULL ELSE (meta_mun_alf_2030 - taxa_real_calculada) / (2030 - ano) END")} AS crescimento_anual_necessario
+FROM j""",
+    )
+    state = with_ctes(
+        {
+            "integrado": INTEGRADO_SQL,
+            "uf": SILVER_UF_SQL,
+            "meta_uf": SILVER_META_UF_SQL,
+            "r": f"""
+SELECT ano, sigla_uf, rede, {measures()} FROM integrado
+WHERE ano IS NOT NULL AND sigla_uf IS NOT NULL AND rede IS NOT NULL GROUP BY ano, sigla_uf, rede
+UNION ALL
+SELECT ano, sigla_uf, 'Pública' AS rede, {measures()} FROM integrado
+WHERE rede IN ('Estadual', 'Municipal') AND ano IS NOT NULL AND sigla_uf IS NOT NULL GROUP BY ano, sigla_uf""",
+            "gm": f"""
+SELECT ano, id_municipio, rede, {rate()} AS taxa FROM integrado
+WHERE ano IS NOT NULL AND id_municipio IS NOT NULL AND rede IS NOT NULL GROUP BY ano, id_municipio, rede""",
+            "spread": """
+SELECT m.ano, m.sigla_uf, m.rede, MAX(gm.taxa) AS mx, MIN(gm.taxa) AS mn
+FROM (SELECT DISTINCT ano, sigla_uf, id_municipio, rede FROM integrado) m
+JOIN gm ON m.ano = gm.ano AND m.id_municipio = gm.id_municipio AND m.rede = gm.rede
+WHERE m.sigla_uf IS NOT NULL GROUP BY m.ano, m.sigla_uf, m.rede""",
+        },
+        f"""
+SELECT r.ano, r.sigla_uf, r.rede, r.taxa_real_calculada, r.media_proficiencia_lp, r.total_alunos_avaliados,
+  u.taxa_alfabetizacao AS uf_taxa_alfabetizacao, u.media_portugues AS uf_media_portugues,
+  t.meta_alfabetizacao_2024 AS meta_uf_alf_2024, t.meta_alfabetizacao_2030 AS meta_uf_alf_2030,
+  {r2("r.taxa_real_calculada - t.meta_alfabetizacao_2024")} AS gap_meta_2024,
+  s.mx AS max_taxa_municipio, s.mn AS min_taxa_municipio, {r2("s.mx - s.mn")} AS desigualdade_interna
+FROM r
+LEFT JOIN uf u ON r.ano = u.ano AND r.sigla_uf = u.sigla_uf AND r.rede = u.rede
+LEFT JOIN meta_uf t ON r.ano = t.ano AND r.sigla_uf = t.sigla_uf AND r.rede = t.rede
+LEFT JOIN spread s ON r.ano = s.ano AND r.sigla_uf = s.sigla_uf AND r.rede = s.rede""",
+    )
+    evolution = with_ctes(
+        {
+            "g": municipal,
+            "meta": SILVER_META_MUNICIPIO_SQL,
+            "w": """
+SELECT id_municipio, rede,
+  AVG(CASE WHEN ano = 2023 THEN taxa_real_calculada END) AS taxa_2023,
+  AVG(CASE WHEN ano = 2024 THEN taxa_real_calculada END) AS taxa_2024
+FROM (SELECT DISTINCT ano, id_municipio, rede, taxa_real_calculada FROM g) GROUP BY id_municipio, rede""",
+            "j": f"""
+SELECT w.*, m.meta_alfabetizacao_2024 AS meta_mun_alf_2024, {r2("w.taxa_2024 - w.taxa_2023")} AS variacao
+FROM w LEFT JOIN (SELECT * FROM meta WHERE ano = 2024) m ON w.id_municipio = m.id_municipio AND w.rede = m.rede""",
+        },
+        """
+SELECT id_municipio, rede, taxa_2023, taxa_2024, meta_mun_alf_2024, variacao,
+  CAST(CASE WHEN taxa_2023 >= meta_mun_alf_2024 THEN 1 ELSE 0 END AS BIGINT) AS atingiu_meta_2023,
+  CAST(CASE WHEN taxa_2024 >= meta_mun_alf_2024 THEN 1 ELSE 0 END AS BIGINT) AS atingiu_meta_2024,
+  CAST(CASE WHEN variacao > 0 THEN 1 ELSE 0 END AS BIGINT) AS melhorou
+FROM j""",
+    )
+    network = with_ctes(
+        {"integrado": INTEGRADO_SQL},
+        f"SELECT ano, rede, {measures()} FROM integrado WHERE ano IS NOT NULL AND rede IS NOT NULL GROUP BY ano, rede",
+    )
+    summary = f"""
+SELECT 'indicadores_municipio' AS table_name, 'rows' AS measure, CAST(COUNT(*) AS BIGINT) AS value FROM ({municipal})
+UNION ALL SELECT 'indicadores_municipio', 'at_risk', CAST(COUNT(*) FILTER (WHERE flag_risco = 1) AS BIGINT) FROM ({municipal})
+UNION ALL SELECT 'indicadores_uf', 'rows', CAST(COUNT(*) AS BIGINT) FROM ({state})
+UNION ALL SELECT 'evolucao_temporal', 'improved', CAST(COUNT(*) FILTER (WHERE melhorou = 1) AS BIGINT) FROM ({evolution})
+UNION ALL SELECT 'evolucao_temporal', 'not_improved', CAST(COUNT(*) FILTER (WHERE melhorou = 0) AS BIGINT) FROM ({evolution})
+UNION ALL SELECT 'indicadores_rede', 'rows', CAST(COUNT(*) AS BIGINT) FROM ({network})
+"""
+    return municipal, state, evolution, network, summary
+
+
+(
+    MUNICIPAL_INDICATORS_SQL,
+    STATE_INDICATORS_SQL,
+    YEAR_COMPARISON_SQL,
+    NETWORK_INDICATORS_SQL,
+    SUMMARY_COUNTS_SQL,
+) = _gold_sql()

@@ -254,3 +254,82 @@ def cleaning_funnel(spark: SparkSession, source_dir: str, years: Sequence[int] =
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select(F.col("step_no").cast("int"), "step", F.col("rows").cast("bigint"))
+
+
+# What the cleaning jobs return, as statements over the raw tables.
+_LEVELS_SQL = ", ".join(f"proporcao_aluno_nivel_{i}" for i in range(9))
+_TARGETS_SQL = ", ".join(f"meta_alfabetizacao_{y}" for y in range(2024, 2030))
+
+SILVER_ALUNOS_SQL = """
+SELECT DISTINCT
+  ID_ALUNO AS id_aluno, NU_ANO_AVALIACAO AS ano, SG_UF AS sigla_uf,
+  CO_MUNICIPIO AS id_municipio, ID_ESCOLA AS id_escola,
+  CASE TP_DEPENDENCIA WHEN 1 THEN 'Federal' WHEN 2 THEN 'Estadual'
+       WHEN 3 THEN 'Municipal' WHEN 4 THEN 'Privada' END AS rede,
+  TP_LOCALIZACAO AS tp_localizacao, TP_SERIE AS serie, IN_PRESENCA_LP AS in_presenca_lp,
+  IN_PREENCHIMENTO_LP AS in_preenchimento_lp, VL_PROFICIENCIA_LP AS vl_proficiencia_lp,
+  CAST(trunc(IN_ALFABETIZADO) AS BIGINT) AS in_alfabetizado,
+  PESO_ALUNO_LP AS peso_aluno_lp, TX_RESP_LP AS tx_resp_lp
+FROM alunos
+WHERE NU_ANO_AVALIACAO IN (2023, 2024)
+  AND TP_DEPENDENCIA IS DISTINCT FROM 4
+  AND IN_PRESENCA_LP = 1
+"""
+
+_OFFICIAL_LABEL_SQL = "CASE rede WHEN 2 THEN 'Estadual' WHEN 3 THEN 'Municipal' WHEN 5 THEN 'Pública' END AS rede"
+
+SILVER_UF_SQL = f"""
+SELECT DISTINCT ano, sigla_uf, {_OFFICIAL_LABEL_SQL}, taxa_alfabetizacao, media_portugues, {_LEVELS_SQL}
+FROM uf WHERE ano IN (2023, 2024) AND rede IS DISTINCT FROM 0
+"""
+
+SILVER_MUNICIPIO_SQL = f"""
+SELECT DISTINCT ano, sigla_uf, id_municipio, {_OFFICIAL_LABEL_SQL}, taxa_alfabetizacao, media_portugues, {_LEVELS_SQL}
+FROM municipio WHERE ano IN (2023, 2024) AND rede IS DISTINCT FROM 0
+"""
+
+SILVER_META_MUNICIPIO_SQL = f"""
+SELECT DISTINCT ano, sigla_uf, id_municipio, rede, {_TARGETS_SQL},
+  CAST(meta_alfabetizacao_2030 AS DOUBLE) AS meta_alfabetizacao_2030
+FROM meta_alfabetizacao_municipio WHERE ano IN (2023, 2024)
+"""
+
+SILVER_META_UF_SQL = f"""
+SELECT DISTINCT ano, sigla_uf, rede, {_TARGETS_SQL}, meta_alfabetizacao_2030
+FROM meta_alfabetizacao_uf WHERE ano IN (2023, 2024)
+"""
+
+SILVER_META_BRASIL_SQL = f"""
+SELECT DISTINCT ano, rede, {_TARGETS_SQL},
+  CAST(meta_alfabetizacao_2030 AS DOUBLE) AS meta_alfabetizacao_2030
+FROM meta_alfabetizacao_brasil WHERE ano IN (2023, 2024)
+"""
+
+INTEGRADO_SQL = f"""
+SELECT a.*, m.taxa_alfabetizacao AS mun_taxa_alfabetizacao, m.media_portugues AS mun_media_portugues
+FROM ({SILVER_ALUNOS_SQL}) a
+LEFT JOIN ({SILVER_MUNICIPIO_SQL}) m
+  ON a.ano IS NOT DISTINCT FROM m.ano
+ AND a.id_municipio IS NOT DISTINCT FROM m.id_municipio
+ AND a.rede IS NOT DISTINCT FROM m.rede
+"""
+
+INTEGRATION_FANOUT_SQL = f"""
+SELECT CAST(e.n AS BIGINT) AS expected_rows, CAST(j.n AS BIGINT) AS actual_rows,
+       CAST(j.n - e.n AS BIGINT) AS surplus, (j.n = e.n) AS passed
+FROM (SELECT COUNT(*) AS n FROM ({SILVER_ALUNOS_SQL})) e,
+     (SELECT COUNT(*) AS n FROM ({INTEGRADO_SQL})) j
+"""
+
+CLEANING_FUNNEL_SQL = f"""
+SELECT * FROM (
+  SELECT 1 AS step_no, 'raw' AS step, CAST(COUNT(*) AS BIGINT) AS rows FROM alunos
+  UNION ALL SELECT 2, 'bronze', COUNT(*) FROM alunos WHERE NU_ANO_AVALIACAO IN (2023, 2024)
+  UNION ALL SELECT 3, 'not_private', COUNT(*) FROM alunos
+    WHERE NU_ANO_AVALIACAO IN (2023, 2024) AND TP_DEPENDENCIA IS DISTINCT FROM 4
+  UNION ALL SELECT 4, 'present', COUNT(*) FROM alunos
+    WHERE NU_ANO_AVALIACAO IN (2023, 2024) AND TP_DEPENDENCIA IS DISTINCT FROM 4 AND IN_PRESENCA_LP = 1
+  UNION ALL SELECT 5, 'distinct', COUNT(*) FROM ({SILVER_ALUNOS_SQL})
+  UNION ALL SELECT 6, 'integrated', COUNT(*) FROM ({INTEGRADO_SQL})
+) ORDER BY step_no
+"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -51,7 +52,13 @@ def _norm(v):
     if hasattr(v, "tolist"):
         return (2, tuple(_norm(x) for x in v.tolist()))
     if isinstance(v, pd.Timestamp):
-        return (3, v.value)
+        v = v.to_pydatetime()
+    if isinstance(v, datetime.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+        return (3, v.isoformat())
+    if isinstance(v, datetime.date):
+        return (3, v.isoformat())
     return (4, v)
 
 

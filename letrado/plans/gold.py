@@ -174,18 +174,22 @@ class GoldTables:
     indicadores_rede: DataFrame
 
 
-def gold_from_silver(integrado: DataFrame, silver: SilverTables) -> GoldTables:
-    """Build the four indicator tables from the integrated and cleaned tables."""
-    parts = integrated_parts(integrado)
-    municipal = municipal_indicators(parts, silver.meta_municipio)
+def gold_from_parts(parts: DataFrame, municipal_targets_df: DataFrame, uf: DataFrame, state_targets: DataFrame) -> GoldTables:
+    """Build the four indicator tables from the pupil parts and the cleaned side tables."""
+    municipal = municipal_indicators(parts, municipal_targets_df)
     return GoldTables(
         indicadores_municipio=municipal,
-        indicadores_uf=state_indicators(parts, silver.uf, silver.meta_uf),
-        evolucao_temporal=year_comparison(municipal, silver.meta_municipio),
+        indicadores_uf=state_indicators(parts, uf, state_targets),
+        evolucao_temporal=year_comparison(municipal, municipal_targets_df),
         indicadores_rede=network_indicators(parts),
     )
 
 
+def gold_from_silver(integrado: DataFrame, silver: SilverTables) -> GoldTables:
+    """Build the four indicator tables from the integrated and cleaned tables."""
+    return gold_from_parts(integrated_parts(integrado), silver.meta_municipio, silver.uf, silver.meta_uf)
+
+
 def gold_tables(spark: SparkSession, source_dir: str) -> GoldTables:
     """Lazy indicator tables from the raw tables of ``source_dir``."""
     s = silver_tables(spark, source_dir)

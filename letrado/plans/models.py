@@ -198,3 +198,28 @@ def policy_scenarios_2030(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many municipal networks reach their 2030 target under each policy scenario."""
     g = gold.gold_tables(spark, source_dir)
     return scenario_summary(scenario_projections(g.indicadores_municipio, g.evolucao_temporal))
+
+
+# The linear trend and its predictions, as one statement over the raw tables.
+def _trend_sql() -> str:
+    from letrado.plans.gold import YEAR_COMPARISON_SQL
+
+    return f"""
+WITH r AS (
+  SELECT DISTINCT id_municipio, rede, taxa_2023, taxa_2024 FROM ({YEAR_COMPARISON_SQL})
+  WHERE taxa_2023 IS NOT NULL AND taxa_2024 IS NOT NULL),
+s AS (
+  SELECT COUNT(*) AS n, SUM(CAST(taxa_2023 AS DECIMAL(30,2))) AS sx, SUM(CAST(taxa_2024 AS DECIMAL(30,2))) AS sy,
+    SUM(CAST(taxa_2023 AS DECIMAL(30,2)) * CAST(taxa_2023 AS DECIMAL(30,2))) AS sxx,
+    SUM(CAST(taxa_2023 AS DECIMAL(30,2)) * CAST(taxa_2024 AS DECIMAL(30,2))) AS sxy
+  FROM r),
+c AS (
+  SELECT n, sx, sy, CASE WHEN n * sxx - sx * sx = 0 THEN 0.0
+    ELSE CAST(n * sxy - sx * sy AS DOUBLE) / CAST(n * sxx - sx * sx AS DOUBLE) END AS b FROM s),
+f AS (SELECT n, b, (CAST(sy AS DOUBLE) - b * CAST(sx AS DOUBLE)) / n AS a FROM c)
+SELECT r.id_municipio, r.rede, r.taxa_2023, r.taxa_2024, f.a + f.b * r.taxa_2024 AS previsao_2025,
+  f.a AS a, f.b AS b, CAST(f.n AS BIGINT) AS n
+FROM r, f"""
+
+
+TREND_SQL = _trend_sql()

@@ -39,3 +39,15 @@ def scan_years(spark: SparkSession, path: str, years: Sequence[int], schema: T.S
     if keep_year:
         return df.withColumn("year", F.col("year").cast("bigint"))
     return df.drop("year")
+
+
+def read_years_by_name(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Read yearly slices stored apart and stack them by column name.
+
+    Slices whose column order or types drift are aligned by name; a column
+    missing from a slice is null there, integer against floating becomes
+    double, and a stored pandas index column is dropped.
+    """
+    from letrado.operators.sets import union_by_name
+
+    return union_by_name(*[spark.read.parquet(p) for p in paths])

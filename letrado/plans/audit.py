@@ -10,7 +10,7 @@ from letrado.functions.expressions import literacy_flag
 from letrado.operators.aggregates import members_by_group
 from letrado.operators.dedup import repeat_summary
 from letrado.operators.quality import duplicate_audit, first_failing_rule, repeated_key_examples
-from letrado.plans.gold import integrated_parts
+from letrado.plans.gold import stored_parts
 from letrado.plans.lake import Lake, report
 from letrado.plans.silver import integrated, silver_tables
 from letrado.sources.sinks import write_table
@@ -67,7 +67,7 @@ def state_conflicts(parts: DataFrame) -> DataFrame:
 
 def municipality_state_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Municipalities with several (or missing) states in the integrated table."""
-    return state_conflicts(integrated_parts(integrated(spark, source_dir)))
+    return state_conflicts(stored_parts(integrated(spark, source_dir)))
 
 
 def unmatched_students(integrado: DataFrame) -> DataFrame:
@@ -98,7 +98,7 @@ def targets_without_students(spark: SparkSession, source_dir: str) -> DataFrame:
     s = silver_tables(spark, source_dir)
     from letrado.plans.silver import integrate
 
-    return unused_targets(s.meta_municipio, integrated_parts(integrate(s.alunos, s.municipio)))
+    return unused_targets(s.meta_municipio, stored_parts(integrate(s.alunos, s.municipio)))
 
 
 def flag_consistency(alunos: DataFrame) -> DataFrame:

@@ -51,6 +51,18 @@ def integrated_parts(integrado: DataFrame) -> DataFrame:
     )
 
 
+def stored_parts(integrado: DataFrame) -> DataFrame:
+    """The additive parts, computed once and cut from their lineage.
+
+    Every indicator table reads them several times with different filters,
+    which would otherwise make Spark scan and deduplicate the pupils once per
+    branch.  The parts are small (one row per year, state, municipality and
+    network) and are checkpointed in the shared checkpoint folder, so a lost
+    executor does not send the job back to the pupil table.
+    """
+    return integrated_parts(integrado).checkpoint()
+
+
 def municipal_rates(parts: DataFrame) -> DataFrame:
     """Rate, mean score, pupils and official rate per year, municipality and network."""
     return literacy_measures(
@@ -191,9 +203,10 @@ def gold_from_silver(integrado: DataFrame, silver: SilverTables) -> GoldTables:
 
 
 def gold_tables(spark: SparkSession, source_dir: str) -> GoldTables:
-    """Lazy indicator tables from the raw tables of ``source_dir``."""
+    """Indicator tables from the raw tables of ``source_dir`` (pupil parts computed once)."""
     s = silver_tables(spark, source_dir)
-    return gold_from_silver(integrate(s.alunos, s.municipio), s)
+    parts = stored_parts(integrate(s.alunos, s.municipio))
+    return gold_from_parts(parts, s.meta_municipio, s.uf, s.meta_uf)
 
 
 def summary_counts(g: GoldTables) -> DataFrame:

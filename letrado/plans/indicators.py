@@ -390,7 +390,7 @@ def extraordinary_effort(evolution: DataFrame, municipal: DataFrame, horizon_yea
 # -------------------------------------------------------------------- jobs
 
 def _parts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return gold.integrated_parts(integrated(spark, source_dir))
+    return gold.stored_parts(integrated(spark, source_dir))
 
 
 def school_indicators_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -494,7 +494,7 @@ def national_target_gap_job(spark: SparkSession, source_dir: str) -> DataFrame:
     s = silver_tables(spark, source_dir)
     from letrado.plans.silver import integrate
 
-    return national_target_gap(gold.integrated_parts(integrate(s.alunos, s.municipio)), s.meta_brasil)
+    return national_target_gap(gold.stored_parts(integrate(s.alunos, s.municipio)), s.meta_brasil)
 
 
 def official_rate_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -69,7 +69,7 @@ def refresh(spark: SparkSession, source_dir: str, lake: Lake, years: Sequence[in
 
     # Gold: one aggregation of the stored integrated table, cut from its lineage
     # in the shared checkpoint folder and reused by every indicator table.
-    parts = gold.integrated_parts(integrado).checkpoint()
+    parts = gold.stored_parts(integrado)
     g = gold.gold_from_parts(parts, cleaned["meta_alfabetizacao_municipio"], cleaned["uf"], cleaned["meta_alfabetizacao_uf"])
     for name in GOLD_PARTITIONED:
         counts = write_year_partitions(getattr(g, name), lake.path("gold", name), "ano", years)

@@ -1,6 +1,6 @@
 """Session settings and where the lake lives.
 
-The lake root is read from the session: ``letrado.lake.root`` when it is set,
+The lake root is read from the session: ``spark.letrado.lake.root`` when it is set,
 otherwise a ``letrado`` folder under the cluster's shared ``spark.checkpoint.dir``.
 Jobs that start from a folder of raw tables keep their outputs under a
 sub-folder named after that source, so two sources never mix.
@@ -13,8 +13,8 @@ import re
 
 from pyspark.sql import SparkSession
 
-LAKE_ROOT_CONF = "letrado.lake.root"
-BROADCAST_ROWS_CONF = "letrado.broadcast.maxRows"
+LAKE_ROOT_CONF = "spark.letrado.lake.root"
+BROADCAST_ROWS_CONF = "spark.letrado.broadcast.maxRows"
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 # Settings a job session should carry; sized for local tests, overridable.
@@ -50,7 +50,7 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def lake_base(spark: SparkSession) -> str:
-    """Base folder of the lake, from ``letrado.lake.root`` or the checkpoint folder."""
+    """Base folder of the lake, from ``spark.letrado.lake.root`` or the checkpoint folder."""
     root = spark.conf.get(LAKE_ROOT_CONF, None)
     if root:
         return root.rstrip("/")

@@ -23,7 +23,7 @@ def spark(workdir):
         **{
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": os.path.join(workdir, "checkpoints"),
-            "letrado.lake.root": os.path.join(workdir, "lake"),
+            "spark.letrado.lake.root": os.path.join(workdir, "lake"),
             "spark.driver.memory": "4g",
         },
     )
@@ -35,8 +35,8 @@ def spark(workdir):
 @pytest.fixture()
 def fresh_lake(spark):
     """Point the session at a lake folder of its own for one test."""
-    before = spark.conf.get("letrado.lake.root")
+    before = spark.conf.get("spark.letrado.lake.root")
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    spark.conf.set("letrado.lake.root", folder)
+    spark.conf.set("spark.letrado.lake.root", folder)
     yield folder
-    spark.conf.set("letrado.lake.root", before)
+    spark.conf.set("spark.letrado.lake.root", before)

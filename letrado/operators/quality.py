@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from letrado.operators.dedup import repeat_summary
+from letrado.operators.ranking import first_n_by_key
 
 
 def duplicate_counts(df: DataFrame, name: str, key: Sequence[str]) -> DataFrame:
@@ -40,7 +41,7 @@ def repeated_key_examples(df: DataFrame, key: Sequence[str], n: int = 6) -> Data
     """
     counts = df.groupBy(*key).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > 1)
     expanded = counts.withColumn("__i", F.explode(F.sequence(F.lit(1), F.least(F.col("__n"), F.lit(n)))))
-    return expanded.orderBy(*[F.col(k).asc_nulls_last() for k in key]).limit(n).select(*key)
+    return first_n_by_key(expanded, key, n).select(*key)
 
 
 def first_failing_rule(rules: Sequence[tuple[str, Column]]) -> Column:

@@ -25,7 +25,7 @@ from letrado.functions.expressions import (
     year_change,
     years_remaining,
 )
-from letrado.operators.aggregates import RATE, literacy_measures, literacy_parts, pivot_years
+from letrado.operators.aggregates import RATE, flag_counts, group_spread, literacy_measures, literacy_parts, pivot_years
 from letrado.operators.columns import select_renamed
 from letrado.operators.filters import keep_members, not_null
 from letrado.operators.sets import union_by_name
@@ -118,11 +118,8 @@ def municipal_spread(parts: DataFrame) -> DataFrame:
     members = parts.select(*PART_GRAIN).distinct()
     rates = municipal_rates(parts).select(*MUNICIPAL_KEYS, RATE)
     joined = members.join(rates, list(MUNICIPAL_KEYS), "inner")
-    return (
-        not_null(joined, STATE_KEYS)
-        .groupBy(*STATE_KEYS)
-        .agg(F.max(RATE).alias("max_taxa_municipio"), F.min(RATE).alias("min_taxa_municipio"))
-        .withColumn("desigualdade_interna", round2(F.col("max_taxa_municipio") - F.col("min_taxa_municipio")))
+    return group_spread(
+        not_null(joined, STATE_KEYS), STATE_KEYS, RATE, "max_taxa_municipio", "min_taxa_municipio", "desigualdade_interna"
     )
 
 
@@ -211,12 +208,10 @@ def gold_tables(spark: SparkSession, source_dir: str) -> GoldTables:
 
 def summary_counts(g: GoldTables) -> DataFrame:
     """Headline counts: rows, rows at risk, improved and not improved."""
-    m = g.indicadores_municipio.agg(
-        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("flag_risco") == 1).alias("at_risk")
-    ).select(F.lit("indicadores_municipio").alias("t"), F.stack(F.lit(2), F.lit("rows"), "rows", F.lit("at_risk"), "at_risk"))
+    m = flag_counts(g.indicadores_municipio, {"at_risk": F.col("flag_risco") == 1}).select(F.lit("indicadores_municipio").alias("t"), F.stack(F.lit(2), F.lit("rows"), "rows", F.lit("at_risk"), "at_risk"))
     u = g.indicadores_uf.agg(F.count(F.lit(1)).alias("v")).select(F.lit("indicadores_uf").alias("t"), F.lit("rows").alias("col0"), F.col("v").alias("col1"))
-    e = g.evolucao_temporal.agg(
-        F.count_if(F.col("melhorou") == 1).alias("improved"), F.count_if(F.col("melhorou") == 0).alias("not_improved")
+    e = flag_counts(
+        g.evolucao_temporal, {"improved": F.col("melhorou") == 1, "not_improved": F.col("melhorou") == 0}, total=None
     ).select(F.lit("evolucao_temporal").alias("t"), F.stack(F.lit(2), F.lit("improved"), "improved", F.lit("not_improved"), "not_improved"))
     r = g.indicadores_rede.agg(F.count(F.lit(1)).alias("v")).select(F.lit("indicadores_rede").alias("t"), F.lit("rows").alias("col0"), F.col("v").alias("col1"))
     out = m.unionByName(u).unionByName(e).unionByName(r)

@@ -29,6 +29,7 @@ def read_csv_by_header(
     path: str,
     schema: T.StructType,
     null_tokens: Sequence[str] = config.CSV_NULL_TOKENS,
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """Read a UTF-8 CSV file with a header, binding columns by name, never position.
 
@@ -36,7 +37,8 @@ def read_csv_by_header(
     integers written as ``'1.0'`` are accepted, and text (accents, spaces) is
     kept exactly.  Doubled quotes inside quoted fields are unescaped.  Columns
     of ``schema`` that the header lacks are an error; extra columns are kept
-    as text after the declared ones.
+    as text after the declared ones.  With ``columns``, only those are
+    returned, and the CSV parser skips the others.
     """
     raw = (
         spark.read.option("header", True)
@@ -60,4 +62,5 @@ def read_csv_by_header(
 
     declared = [_typed(cleaned(f.name), f.dataType).alias(f.name) for f in schema.fields]
     extras = [F.col(f"`{c}`") for c in raw.columns if c not in schema.fieldNames()]
-    return raw.select(*declared, *extras)
+    out = raw.select(*declared, *extras)
+    return out.select(*columns) if columns else out

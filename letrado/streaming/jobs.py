@@ -187,7 +187,7 @@ def dedup_copies(parsed: DataFrame) -> DataFrame:
     aggregation per copy set, whatever order the copies arrived in.
     """
     readable = parsed.where(F.col("readable"))
-    kept = readable.groupBy(F.sha2(F.col("payload"), 256).alias("_copy"), "payload", "produzido_em").agg(
+    kept = readable.groupBy("payload", "produzido_em").agg(
         F.min_by(F.struct(*ev.EVENT_COLUMNS), F.col("seq")).alias("e")
     )
     return kept.select("e.*")

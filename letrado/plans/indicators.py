@@ -387,6 +387,42 @@ def extraordinary_effort(evolution: DataFrame, municipal: DataFrame, horizon_yea
     )
 
 
+def school_year_change(integrado: DataFrame, evolution: DataFrame) -> DataFrame:
+    """Each school's rate in both years, its change, and its municipal network's change."""
+    schools = school_indicators(integrado)
+    wide = schools.groupBy("id_municipio", "id_escola", "rede").agg(
+        F.max(F.when(F.col("ano") == 2023, F.col(RATE))).alias("taxa_2023"),
+        F.max(F.when(F.col("ano") == 2024, F.col(RATE))).alias("taxa_2024"),
+        F.max(F.when(F.col("ano") == 2023, F.col("total_alunos_avaliados"))).alias("alunos_2023"),
+        F.max(F.when(F.col("ano") == 2024, F.col("total_alunos_avaliados"))).alias("alunos_2024"),
+    )
+    wide = wide.withColumn("variacao", year_change("taxa_2023", "taxa_2024"))
+    municipal = evolution.select("id_municipio", "rede", F.col("variacao").alias("variacao_municipio")).distinct()
+    out = wide.join(municipal, ["id_municipio", "rede"], "left")
+    against = (F.col("variacao") * F.col("variacao_municipio")) < 0
+    return out.select(
+        "id_municipio", "id_escola", "rede", "taxa_2023", "taxa_2024", "alunos_2023", "alunos_2024",
+        "variacao", "variacao_municipio", flag(against).alias("contra_tendencia"),
+    )
+
+
+def target_trajectory(municipal: DataFrame, evolution: DataFrame, year: int = 2024) -> DataFrame:
+    """Per municipal network and target year, the target next to the rate its trend projects."""
+    base = municipal.where(F.col("ano") == year).select(
+        "id_municipio", "rede", RATE, *[f"meta_mun_alf_{y}" for y in config.TARGET_YEARS]
+    ).distinct()
+    trend = evolution.select("id_municipio", "rede", "variacao").distinct()
+    rows = base.join(trend, ["id_municipio", "rede"], "left")
+    entries = F.array(
+        *[F.struct(F.lit(y).cast("int").alias("ano_meta"), F.col(f"meta_mun_alf_{y}").alias("meta")) for y in config.TARGET_YEARS]
+    )
+    long = rows.select("id_municipio", "rede", RATE, "variacao", F.explode(entries).alias("e")).select(
+        "id_municipio", "rede", RATE, "variacao", "e.ano_meta", "e.meta"
+    ).where(F.col("meta").isNotNull())
+    projected = round2(F.col(RATE) + F.col("variacao") * (F.col("ano_meta") - F.lit(year)).cast("double"))
+    return long.withColumn("projecao", projected).withColumn("gap", round2(F.col("projecao") - F.col("meta")))
+
+
 # -------------------------------------------------------------------- jobs
 
 def _parts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -697,3 +733,60 @@ FROM (
 
 
 INDICATOR_SQL = _indicator_sql()
+
+
+def school_year_change_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Schools whose rate moved, next to their municipal network's change."""
+    s = silver_tables(spark, source_dir)
+    from letrado.plans.silver import integrate
+
+    integ = integrate(s.alunos, s.municipio)
+    parts = gold.stored_parts(integ)
+    g = gold.gold_from_parts(parts, s.meta_municipio, s.uf, s.meta_uf)
+    return school_year_change(integ, g.evolucao_temporal)
+
+
+def municipal_target_trajectory(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly targets to 2030 next to each municipal network's trend projection."""
+    g = gold.gold_tables(spark, source_dir)
+    return target_trajectory(g.indicadores_municipio, g.evolucao_temporal)
+
+
+def _added_sql() -> dict[str, str]:
+    from letrado.plans.gold import MUNICIPAL_INDICATORS_SQL as G1, YEAR_COMPARISON_SQL as G3
+    from letrado.plans.sqltext import r2
+
+    sql = {}
+    sql["school_year_change"] = f"""
+WITH s AS ({INDICATOR_SQL["school_indicators"]}),
+w AS (
+  SELECT id_municipio, id_escola, rede,
+    MAX(taxa_real_calculada) FILTER (WHERE ano = 2023) AS taxa_2023,
+    MAX(taxa_real_calculada) FILTER (WHERE ano = 2024) AS taxa_2024,
+    MAX(total_alunos_avaliados) FILTER (WHERE ano = 2023) AS alunos_2023,
+    MAX(total_alunos_avaliados) FILTER (WHERE ano = 2024) AS alunos_2024
+  FROM s GROUP BY 1, 2, 3),
+m AS (SELECT DISTINCT id_municipio, rede, variacao AS variacao_municipio FROM ({G3}))
+SELECT w.id_municipio, w.id_escola, w.rede, taxa_2023, taxa_2024, alunos_2023, alunos_2024,
+  {r2("taxa_2024 - taxa_2023")} AS variacao, m.variacao_municipio,
+  CAST(CASE WHEN {r2("taxa_2024 - taxa_2023")} * m.variacao_municipio < 0 THEN 1 ELSE 0 END AS BIGINT) AS contra_tendencia
+FROM w LEFT JOIN m ON w.id_municipio = m.id_municipio AND w.rede = m.rede"""
+    years = list(config.TARGET_YEARS)
+    unions = " UNION ALL ".join(
+        f"SELECT id_municipio, rede, taxa_real_calculada, variacao, CAST({y} AS INTEGER) AS ano_meta, meta_mun_alf_{y} AS meta FROM b"
+        for y in years
+    )
+    sql["municipal_target_trajectory"] = f"""
+WITH g AS (SELECT DISTINCT id_municipio, rede, taxa_real_calculada, {", ".join(f"meta_mun_alf_{y}" for y in years)}
+           FROM ({G1}) WHERE ano = 2024),
+t AS (SELECT DISTINCT id_municipio, rede, variacao FROM ({G3})),
+b AS (SELECT g.*, t.variacao FROM g LEFT JOIN t ON g.id_municipio = t.id_municipio AND g.rede = t.rede),
+l AS ({unions})
+SELECT id_municipio, rede, taxa_real_calculada, variacao, ano_meta, meta,
+  {r2("taxa_real_calculada + variacao * CAST(ano_meta - 2024 AS DOUBLE)")} AS projecao,
+  {r2(r2("taxa_real_calculada + variacao * CAST(ano_meta - 2024 AS DOUBLE)") + " - meta")} AS gap
+FROM l WHERE meta IS NOT NULL"""
+    return sql
+
+
+INDICATOR_SQL.update(_added_sql())

@@ -343,6 +343,25 @@ def approx_top_municipalities_by_events(spark: SparkSession, source_dir: str) ->
 
 
 
+def latency_by_state(parsed: DataFrame, threshold_seconds: float = 86_400.0) -> DataFrame:
+    """Per state and arrival month: readable messages with a producer time, and the late share."""
+    timed = parsed.where(F.col("readable") & F.col("produzido_em").isNotNull() & F.col("SG_UF").isNotNull())
+    agg = timed.groupBy(
+        F.upper(F.trim(F.col("SG_UF"))).alias("sigla_uf"),
+        arrival_year("recebido_em").alias("year"),
+        arrival_month("recebido_em").alias("month"),
+    ).agg(
+        F.count(F.lit(1)).cast("bigint").alias("mensagens"),
+        F.count_if(ev.delay_seconds() > threshold_seconds).cast("bigint").alias("atrasadas"),
+    )
+    return agg.withColumn("share_atrasadas", rate_pct("atrasadas", "mensagens"))
+
+
+def event_latency_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of late messages per state and arrival month."""
+    return latency_by_state(parsed_store(spark, source_dir))
+
+
 # What the event jobs return, as statements over the raw message table.
 def _event_sql() -> dict[str, str]:
     from letrado.plans.silver import SILVER_ALUNOS_SQL
@@ -444,6 +463,12 @@ FROM e
 UNION ALL
 SELECT id_aluno, ano, sigla_uf, id_municipio, id_escola, rede, vl_proficiencia_lp, in_alfabetizado, 'lote'
 FROM s WHERE NOT EXISTS (SELECT 1 FROM e WHERE e.ID_ALUNO = s.id_aluno AND e.NU_ANO_AVALIACAO = s.ano)"""
+    sql["event_latency_by_state"] = f"""
+SELECT sigla_uf, year, month, mensagens, atrasadas,
+  {r2("CAST(atrasadas AS DOUBLE) / mensagens * 100")} AS share_atrasadas FROM (
+  SELECT upper(trim(SG_UF)) AS sigla_uf, CAST(year({utc}) AS INTEGER) AS year, strftime({utc}, '%m') AS month,
+    CAST(COUNT(*) AS BIGINT) AS mensagens, CAST(COUNT(*) FILTER (WHERE {delay} > 86400) AS BIGINT) AS atrasadas
+  FROM ({parsed}) WHERE readable AND produzido_em IS NOT NULL AND SG_UF IS NOT NULL GROUP BY 1, 2, 3)"""
     return sql
 
 

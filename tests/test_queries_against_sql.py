@@ -63,6 +63,8 @@ _INDICATOR_JOBS = {
     "municipal_targets_long": indicators.municipal_targets_long,
     "extraordinary_effort_municipalities": indicators.extraordinary_effort_municipalities,
     "participation_by_municipality": indicators.participation_by_municipality,
+    "school_year_change": indicators.school_year_change_job,
+    "municipal_target_trajectory": indicators.municipal_target_trajectory,
 }
 CASES += [(n, fn, indicators.INDICATOR_SQL[n]) for n, fn in _INDICATOR_JOBS.items()]
 CASES += [(n, getattr(audit, n), sql) for n, sql in audit.AUDIT_SQL.items()]

@@ -109,3 +109,28 @@ def ensure_no_fanout(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
     if surplus:
         expected = left.count()
         raise JoinFanOutError(expected, expected + surplus)
+
+
+def checked_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str], max_rows: int | None = None) -> DataFrame:
+    """Null-safe left join that must keep the left row count.
+
+    One aggregation of the right side gives both its size and whether any key
+    repeats.  Only when a key repeats is the left side read, against the
+    repeated keys alone, and a surplus raises :class:`JoinFanOutError` before
+    anything runs on the joined rows.  The right side is broadcast when its
+    row count is within ``max_rows``; otherwise Spark shuffles both sides.
+    """
+    if max_rows is None:
+        max_rows = broadcast_row_limit(right.sparkSession)
+    stats = (
+        right.groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("__n"))
+        .agg(F.coalesce(F.sum("__n"), F.lit(0)).alias("rows"), F.coalesce(F.max("__n"), F.lit(0)).alias("most"))
+        .first()
+    )
+    if stats["most"] > 1:
+        surplus = join_surplus(left, right, keys).first()["surplus"]
+        if surplus:
+            expected = left.count()
+            raise JoinFanOutError(expected, expected + surplus)
+    return null_safe_left_join(left, right, keys, broadcast_right=stats["rows"] <= max_rows)

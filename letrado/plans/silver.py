@@ -13,7 +13,7 @@ from letrado.functions.expressions import decode_codes
 from letrado.operators.columns import cast_columns, lowercase_columns, rename_columns, select_renamed
 from letrado.operators.dedup import dedup_rows
 from letrado.operators.filters import exclude_value, keep_equal
-from letrado.operators.joins import ensure_no_fanout, fanout_report, null_safe_left_join
+from letrado.operators.joins import checked_left_join, fanout_report
 from letrado.plans.bronze import land_years
 from letrado.plans.lake import Lake, report
 from letrado.sources.sinks import write_year_partitions
@@ -95,9 +95,7 @@ def integrate(alunos: DataFrame, municipio: DataFrame) -> DataFrame:
     would match two official rows the job stops here, before anything is
     written, reporting expected and actual counts.
     """
-    dim = municipal_figures(municipio)
-    ensure_no_fanout(alunos, dim, JOIN_KEYS)
-    return null_safe_left_join(alunos, dim, JOIN_KEYS)
+    return checked_left_join(alunos, municipal_figures(municipio), JOIN_KEYS)
 
 
 def integration_report(alunos: DataFrame, municipio: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from letrado import config
-from letrado.functions.expressions import arrival_month, arrival_year, literacy_flag, rate_pct, utc_date
+from letrado.functions.expressions import arrival_month, arrival_year, literacy_flag, share_pct, utc_date
 from letrado.plans.lake import Lake
 from letrado.streaming import events as ev
 
@@ -214,7 +214,7 @@ def monthly_summary(landed: DataFrame) -> DataFrame:
         F.count_if(scored).cast("bigint").alias("com_nota"),
         F.count_if(scored & (score >= config.LITERACY_CUTOFF)).cast("bigint").alias("alfabetizados"),
     )
-    return agg.withColumn("taxa", rate_pct("alfabetizados", "com_nota"))
+    return agg.withColumn("taxa", share_pct("alfabetizados", "com_nota"))
 
 
 def running_rate_from_events(deduped: DataFrame) -> DataFrame:
@@ -229,7 +229,7 @@ def running_rate_from_events(deduped: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("eventos"),
         F.sum(literacy_flag("VL_PROFICIENCIA_LP")).cast("bigint").alias("alfabetizados"),
     )
-    return agg.withColumn("taxa", rate_pct("alfabetizados", "eventos"))
+    return agg.withColumn("taxa", share_pct("alfabetizados", "eventos"))
 
 
 # ------------------------------------------------------------- jobs
@@ -295,7 +295,7 @@ def stream_running_rate_by_state(spark: SparkSession, source_dir: str) -> DataFr
     stored = spark.read.schema(
         "NU_ANO_AVALIACAO bigint, sigla_uf string, eventos bigint, alfabetizados bigint"
     ).parquet(path)
-    return stored.withColumn("taxa", rate_pct("alfabetizados", "eventos"))
+    return stored.withColumn("taxa", share_pct("alfabetizados", "eventos"))
 
 
 def event_flag_check(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -354,7 +354,7 @@ def latency_by_state(parsed: DataFrame, threshold_seconds: float = 86_400.0) ->
         F.count(F.lit(1)).cast("bigint").alias("mensagens"),
         F.count_if(ev.delay_seconds() > threshold_seconds).cast("bigint").alias("atrasadas"),
     )
-    return agg.withColumn("share_atrasadas", rate_pct("atrasadas", "mensagens"))
+    return agg.withColumn("share_atrasadas", share_pct("atrasadas", "mensagens"))
 
 
 def event_latency_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -433,7 +433,7 @@ SELECT CAST({utc} AS DATE) AS dia, CAST(COUNT(*) AS BIGINT) AS mensagens,
 FROM ({parsed}) GROUP BY 1"""
     sql["stream_running_rate_by_state"] = f"""
 SELECT NU_ANO_AVALIACAO, sigla_uf, eventos, alfabetizados,
-  {r2("CAST(alfabetizados AS DOUBLE) / eventos * 100")} AS taxa FROM (
+  {r2("100.0 * alfabetizados / eventos")} AS taxa FROM (
   SELECT NU_ANO_AVALIACAO, upper(trim(SG_UF)) AS sigla_uf, CAST(COUNT(*) AS BIGINT) AS eventos,
     CAST(COUNT(*) FILTER (WHERE VL_PROFICIENCIA_LP >= 743) AS BIGINT) AS alfabetizados
   FROM ({dedup}) WHERE NU_ANO_AVALIACAO IS NOT NULL AND SG_UF IS NOT NULL
@@ -445,7 +445,7 @@ SELECT seq, VL_PROFICIENCIA_LP, IN_ALFABETIZADO, flag_calculado FROM (
 WHERE IN_ALFABETIZADO IS DISTINCT FROM flag_calculado"""
     sql["event_monthly_summary"] = f"""
 SELECT year, month, eventos, alunos_distintos, com_nota, alfabetizados,
-  {r2("CASE WHEN com_nota = 0 THEN NULL ELSE CAST(alfabetizados AS DOUBLE) / com_nota * 100 END")} AS taxa FROM (
+  {r2("CASE WHEN com_nota = 0 THEN NULL ELSE 100.0 * alfabetizados / com_nota END")} AS taxa FROM (
   SELECT year, month, CAST(COUNT(*) AS BIGINT) AS eventos, CAST(COUNT(DISTINCT ID_ALUNO) AS BIGINT) AS alunos_distintos,
     CAST(COUNT(*) FILTER (WHERE VL_PROFICIENCIA_LP BETWEEN 400 AND 950) AS BIGINT) AS com_nota,
     CAST(COUNT(*) FILTER (WHERE VL_PROFICIENCIA_LP BETWEEN 400 AND 950 AND VL_PROFICIENCIA_LP >= 743) AS BIGINT) AS alfabetizados
@@ -465,7 +465,7 @@ SELECT id_aluno, ano, sigla_uf, id_municipio, id_escola, rede, vl_proficiencia_l
 FROM s WHERE NOT EXISTS (SELECT 1 FROM e WHERE e.ID_ALUNO = s.id_aluno AND e.NU_ANO_AVALIACAO = s.ano)"""
     sql["event_latency_by_state"] = f"""
 SELECT sigla_uf, year, month, mensagens, atrasadas,
-  {r2("CAST(atrasadas AS DOUBLE) / mensagens * 100")} AS share_atrasadas FROM (
+  {r2("100.0 * atrasadas / mensagens")} AS share_atrasadas FROM (
   SELECT upper(trim(SG_UF)) AS sigla_uf, CAST(year({utc}) AS INTEGER) AS year, strftime({utc}, '%m') AS month,
     CAST(COUNT(*) AS BIGINT) AS mensagens, CAST(COUNT(*) FILTER (WHERE {delay} > 86400) AS BIGINT) AS atrasadas
   FROM ({parsed}) WHERE readable AND produzido_em IS NOT NULL AND SG_UF IS NOT NULL GROUP BY 1, 2, 3)"""

@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 
 LAKE_ROOT_CONF = "spark.letrado.lake.root"
 BROADCAST_ROWS_CONF = "spark.letrado.broadcast.maxRows"
-DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_ROWS = 1_000_000
 
 # Settings a job session should carry; sized for local tests, overridable.
 SESSION_DEFAULTS = {

@@ -71,9 +71,13 @@ def source_slug(source_dir: str) -> str:
     return f"{tail}-{digest}"
 
 
+# Version of the stored layout; a change of stored schemas gets a new folder.
+LAYOUT_VERSION = "v1"
+
+
 def lake_root(spark: SparkSession, source_dir: str) -> str:
     """Lake folder for the outputs of jobs that read the raw tables in ``source_dir``."""
-    return f"{lake_base(spark)}/{source_slug(source_dir)}"
+    return f"{lake_base(spark)}/{LAYOUT_VERSION}/{source_slug(source_dir)}"
 
 
 def broadcast_row_limit(spark: SparkSession) -> int:

@@ -44,6 +44,30 @@ def read_event_stream(spark: SparkSession, source_dir: str, table: str = EVENTS_
     return reader.parquet(source_dir)
 
 
+def read_kafka_messages(spark: SparkSession, bootstrap_servers: str, topic: str, starting_offsets: str = "earliest") -> DataFrame:
+    """Messages from a Kafka topic, shaped like the event log.
+
+    ``seq`` is the record offset (ordered within a partition), ``chave`` the
+    key, ``payload`` the value as UTF-8 text, ``produzido_em`` the record's
+    producer timestamp and ``recebido_em`` the time Spark read it.  Needs the
+    Spark Kafka connector on the classpath.
+    """
+    raw = (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("subscribe", topic)
+        .option("startingOffsets", starting_offsets)
+        .load()
+    )
+    return raw.select(
+        F.col("offset").alias("seq"),
+        F.col("key").cast("string").alias("chave"),
+        F.col("value").cast("string").alias("payload"),
+        F.col("timestamp").alias("produzido_em"),
+        F.current_timestamp().alias("recebido_em"),
+    )
+
+
 def read_event_log(spark: SparkSession, source_dir: str, table: str = EVENTS_TABLE) -> DataFrame:
     """The same messages as a batch table."""
     return spark.read.schema(schemas.EVENT_MESSAGES).option("pathGlobFilter", f"{table}*.parquet").parquet(source_dir)

@@ -47,7 +47,8 @@ def read_event_stream(spark: SparkSession, source_dir: str, table: str = EVENTS_
 def read_kafka_messages(spark: SparkSession, bootstrap_servers: str, topic: str, starting_offsets: str = "earliest") -> DataFrame:
     """Messages from a Kafka topic, shaped like the event log.
 
-    ``seq`` is the record offset (ordered within a partition), ``chave`` the
+    ``seq`` is unique per record: the topic partition in the high bits and the
+    offset (ordered within that partition) in the low 40 bits; ``chave`` the
     key, ``payload`` the value as UTF-8 text, ``produzido_em`` the record's
     producer timestamp and ``recebido_em`` the time Spark read it.  Needs the
     Spark Kafka connector on the classpath.
@@ -60,7 +61,7 @@ def read_kafka_messages(spark: SparkSession, bootstrap_servers: str, topic: str,
         .load()
     )
     return raw.select(
-        F.col("offset").alias("seq"),
+        (F.col("partition").cast("bigint") * F.lit(1 << 40) + F.col("offset")).alias("seq"),
         F.col("key").cast("string").alias("chave"),
         F.col("value").cast("string").alias("payload"),
         F.col("timestamp").alias("produzido_em"),

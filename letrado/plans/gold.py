@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,7 +61,11 @@ def stored_parts(integrado: DataFrame) -> DataFrame:
     network) and are checkpointed in the shared checkpoint folder, so a lost
     executor does not send the job back to the pupil table.
     """
-    return integrated_parts(integrado).checkpoint()
+    parts = integrated_parts(integrado).persist(StorageLevel.MEMORY_AND_DISK)
+    # Writing a checkpoint reruns its plan; the persisted copy serves that rerun.
+    stored = parts.checkpoint()
+    parts.unpersist()
+    return stored
 
 
 def municipal_rates(parts: DataFrame) -> DataFrame:

@@ -20,7 +20,6 @@ from letrado.functions.expressions import (
     improved_flag,
     required_growth,
     risk_flag,
-    round2,
     target_gap,
     target_met,
     year_change,

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from letrado import config
 from letrado.functions.expressions import (
-    SCORE_DECIMAL,
     exact_mean,
     flag,
     improved_flag,
@@ -28,7 +27,6 @@ from letrado.operators.aggregates import (
     PART_ROWS,
     RATE,
     group_measures,
-    literacy_measures,
     measures_from_parts,
     summed_parts,
 )
@@ -570,7 +568,7 @@ def _indicator_sql() -> dict[str, str]:
         SILVER_MUNICIPIO_SQL as MU,
         SILVER_UF_SQL as U,
     )
-    from letrado.plans.sqltext import exact_mean, measures, r2, rate, share
+    from letrado.plans.sqltext import measures, r2, share
 
     levels = [f"proporcao_aluno_nivel_{i}" for i in range(9)]
     level_sum = " + ".join(levels)

@@ -421,6 +421,50 @@ def target_trajectory(municipal: DataFrame, evolution: DataFrame, year: int = 20
     return long.withColumn("projecao", projected).withColumn("gap", round2(F.col("projecao") - F.col("meta")))
 
 
+def school_network_inequality(integrado: DataFrame) -> DataFrame:
+    """Spread of school rates inside each year, municipality and network.
+
+    Count, exact mean, population standard deviation, highest and lowest school
+    rate; sums are exact decimals, so the figures do not depend on row order.
+    """
+    schools = school_indicators(integrado)
+    x = F.col(RATE).cast(RATE_DECIMAL)
+    agg = schools.groupBy("ano", "id_municipio", "rede").agg(
+        F.count(F.lit(1)).cast("bigint").alias("escolas"),
+        F.sum(x).alias("_s"),
+        F.sum(x * x).alias("_s2"),
+        F.max(RATE).alias("maior_taxa"),
+        F.min(RATE).alias("menor_taxa"),
+    )
+    n = F.col("escolas")
+    numerator = (n * F.col("_s2") - F.col("_s") * F.col("_s")).cast("double")
+    return agg.select(
+        "ano", "id_municipio", "rede", "escolas",
+        exact_mean("_s", "escolas").alias("media_taxas"),
+        F.sqrt(F.greatest(numerator, F.lit(0.0)) / (n * n).cast("double")).alias("desvio_padrao"),
+        "maior_taxa", "menor_taxa",
+        round2(F.col("maior_taxa") - F.col("menor_taxa")).alias("amplitude"),
+    )
+
+
+def answer_patterns(alunos: DataFrame, band: float = 50.0, blank: str = ".", double: str = "*") -> DataFrame:
+    """Per year, score band and item: answers, blanks and double marks, with their shares."""
+    scored = alunos.where(F.col("vl_proficiencia_lp").isNotNull() & (F.length("tx_resp_lp") > 0))
+    marks = scored.select(
+        "ano",
+        (F.lit(band) * F.floor(F.col("vl_proficiencia_lp") / F.lit(band))).cast("double").alias("faixa"),
+        F.posexplode(F.split("tx_resp_lp", "")).alias("pos", "marca"),
+    )
+    agg = marks.groupBy("ano", "faixa", (F.col("pos") + 1).cast("int").alias("item")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("respostas"),
+        F.count_if(F.col("marca") == blank).cast("bigint").alias("brancos"),
+        F.count_if(F.col("marca") == double).cast("bigint").alias("duplas"),
+    )
+    return agg.withColumns(
+        {"share_brancos": share_pct("brancos", "respostas"), "share_duplas": share_pct("duplas", "respostas")}
+    )
+
+
 # -------------------------------------------------------------------- jobs
 
 def _parts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -750,6 +794,16 @@ def municipal_target_trajectory(spark: SparkSession, source_dir: str) -> DataFra
     return target_trajectory(g.indicadores_municipio, g.evolucao_temporal)
 
 
+def school_network_inequality_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Uneven schools inside each municipal network."""
+    return school_network_inequality(integrated(spark, source_dir))
+
+
+def answer_pattern_by_score_band(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Blank and double-marked answers per item and score band."""
+    return answer_patterns(silver_tables(spark, source_dir).alunos)
+
+
 def _added_sql() -> dict[str, str]:
     from letrado.plans.gold import MUNICIPAL_INDICATORS_SQL as G1, YEAR_COMPARISON_SQL as G3
     from letrado.plans.sqltext import r2
@@ -784,6 +838,28 @@ SELECT id_municipio, rede, taxa_real_calculada, variacao, ano_meta, meta,
   {r2("taxa_real_calculada + variacao * CAST(ano_meta - 2024 AS DOUBLE)")} AS projecao,
   {r2(r2("taxa_real_calculada + variacao * CAST(ano_meta - 2024 AS DOUBLE)") + " - meta")} AS gap
 FROM l WHERE meta IS NOT NULL"""
+    sql["school_network_inequality"] = f"""
+SELECT ano, id_municipio, rede, CAST(n AS BIGINT) AS escolas, CAST(s AS DOUBLE) / n AS media_taxas,
+  sqrt(greatest(CAST(n * s2 - s * s AS DOUBLE), 0.0) / CAST(n * n AS DOUBLE)) AS desvio_padrao,
+  mx AS maior_taxa, mn AS menor_taxa, {r2("mx - mn")} AS amplitude
+FROM (
+  SELECT ano, id_municipio, rede, COUNT(*) AS n, SUM(CAST(taxa_real_calculada AS DECIMAL(12,2))) AS s,
+    SUM(CAST(taxa_real_calculada AS DECIMAL(12,2)) * CAST(taxa_real_calculada AS DECIMAL(12,2))) AS s2,
+    MAX(taxa_real_calculada) AS mx, MIN(taxa_real_calculada) AS mn
+  FROM ({INDICATOR_SQL["school_indicators"]}) GROUP BY 1, 2, 3)"""
+    from letrado.plans.silver import SILVER_ALUNOS_SQL
+
+    sql["answer_pattern_by_score_band"] = f"""
+SELECT ano, faixa, item, respostas, brancos, duplas,
+  {r2("CASE WHEN respostas = 0 THEN NULL ELSE 100.0 * brancos / respostas END")} AS share_brancos,
+  {r2("CASE WHEN respostas = 0 THEN NULL ELSE 100.0 * duplas / respostas END")} AS share_duplas
+FROM (
+  SELECT ano, CAST(50 * floor(vl_proficiencia_lp / 50) AS DOUBLE) AS faixa, CAST(i AS INTEGER) AS item,
+    CAST(COUNT(*) AS BIGINT) AS respostas,
+    CAST(COUNT(*) FILTER (WHERE substr(tx_resp_lp, CAST(i AS BIGINT), 1) = '.') AS BIGINT) AS brancos,
+    CAST(COUNT(*) FILTER (WHERE substr(tx_resp_lp, CAST(i AS BIGINT), 1) = '*') AS BIGINT) AS duplas
+  FROM ({SILVER_ALUNOS_SQL}) a, range(1, length(tx_resp_lp) + 1) r(i)
+  WHERE vl_proficiencia_lp IS NOT NULL AND tx_resp_lp IS NOT NULL GROUP BY 1, 2, 3)"""
     return sql
 
 

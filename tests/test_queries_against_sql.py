@@ -65,6 +65,8 @@ _INDICATOR_JOBS = {
     "participation_by_municipality": indicators.participation_by_municipality,
     "school_year_change": indicators.school_year_change_job,
     "municipal_target_trajectory": indicators.municipal_target_trajectory,
+    "school_network_inequality": indicators.school_network_inequality_job,
+    "answer_pattern_by_score_band": indicators.answer_pattern_by_score_band,
 }
 CASES += [(n, fn, indicators.INDICATOR_SQL[n]) for n, fn in _INDICATOR_JOBS.items()]
 CASES += [(n, getattr(audit, n), sql) for n, sql in audit.AUDIT_SQL.items()]

@@ -74,13 +74,8 @@ def read_event_log(spark: SparkSession, source_dir: str, table: str = EVENTS_TAB
     return spark.read.schema(schemas.EVENT_MESSAGES).option("pathGlobFilter", f"{table}*.parquet").parquet(source_dir)
 
 
-def _number(text: Column) -> Column:
-    return F.when(text.rlike(_NUMERAL), text.try_cast("double"))
-
-
-def _whole(text: Column) -> Column:
-    wide = F.when(text.rlike(_NUMERAL), text.try_cast("decimal(38,10)"))
-    return F.when(wide == F.floor(wide), wide.try_cast("bigint"))
+def _numeral(text: Column, dtype: str) -> Column:
+    return F.when(text.rlike(_NUMERAL), text.try_cast(dtype))
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
@@ -90,22 +85,38 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     take a JSON number or a string holding a plain decimal numeral; integer
     fields need a whole value; the state takes the text as sent.  Anything
     else, or an absent field, is null.  Extra fields are ignored.
+
+    The payload is parsed once into a struct of texts, the texts are
+    converted once, and only then checked; each step is its own projection so
+    the optimizer does not copy the parse into every field that uses it.
     """
-    fields = F.from_json(F.col("payload"), _FIELDS_AS_TEXT)
-    typed = {}
-    for name in config.EVENT_FIELDS:
-        text = fields[name]
-        if name == "SG_UF":
-            typed[name] = text
-        elif name in config.EVENT_INTEGER_FIELDS:
-            typed[name] = _whole(text)
-        else:
-            typed[name] = _number(text)
-    readable = F.json_object_keys(F.col("payload")).isNotNull()
-    return messages.select(
-        *MESSAGE_COLUMNS, "payload", readable.alias("readable"),
-        *[F.when(readable, v).alias(k) for k, v in typed.items()],
+    parsed = messages.select(
+        *MESSAGE_COLUMNS,
+        "payload",
+        F.json_object_keys(F.col("payload")).isNotNull().alias("readable"),
+        F.from_json(F.col("payload"), _FIELDS_AS_TEXT).alias("_f"),
     )
+    converted = parsed.select(
+        *MESSAGE_COLUMNS,
+        "payload",
+        "readable",
+        *[
+            (
+                F.col("_f")[name]
+                if name == "SG_UF"
+                else _numeral(F.col("_f")[name], "decimal(38,10)" if name in config.EVENT_INTEGER_FIELDS else "double")
+            ).alias(name)
+            for name in config.EVENT_FIELDS
+        ],
+    )
+
+    def typed(name: str) -> Column:
+        value = F.col(name)
+        if name in config.EVENT_INTEGER_FIELDS:
+            value = F.when(value == F.floor(value), value.try_cast("bigint"))
+        return F.when(F.col("readable"), value).alias(name)
+
+    return converted.select(*MESSAGE_COLUMNS, "payload", "readable", *[typed(n) for n in config.EVENT_FIELDS])
 
 
 def readable_events(parsed: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from letrado import config
@@ -13,7 +13,6 @@ from letrado.operators.quality import duplicate_audit, first_failing_rule, repea
 from letrado.plans.gold import stored_parts
 from letrado.plans.lake import Lake, report
 from letrado.plans.silver import integrated, silver_tables
-from letrado.sources.sinks import write_table
 from letrado.sources.tables import raw_columns, raw_table
 
 
@@ -145,14 +144,33 @@ def with_reason(raw: DataFrame) -> DataFrame:
     return raw.withColumn("reason", first_failing_rule(pupil_rules()))
 
 
+def route_students(raw: DataFrame, path: str) -> dict[str, int]:
+    """Write raw pupil rows in one pass: invalid ones with their reason to
+    ``{path}/status=quarantined``, valid ones (the input cleaning should take)
+    to ``{path}/status=valid``.  Returns the rows written per status."""
+    checked = with_reason(raw).withColumn(
+        "status", F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("quarantined"))
+    )
+    obs = Observation("routing")
+    observed = checked.observe(
+        obs,
+        F.count_if(F.col("status") == "valid").alias("valid"),
+        F.count_if(F.col("status") == "quarantined").alias("quarantined"),
+    )
+    observed.write.mode("overwrite").partitionBy("status").parquet(path)
+    return {k: int(v) for k, v in obs.get.items()}
+
+
 def quarantine_invalid_students(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write invalid raw pupil rows with their reason to ``quarantine/alunos`` and read them back."""
-    checked = with_reason(raw_table(spark, source_dir, "alunos"))
-    bad = checked.where(F.col("reason").isNotNull())
+    """Set aside raw pupil rows that break a rule, with the reason; pass the valid ones on."""
+    raw = raw_table(spark, source_dir, "alunos")
     path = Lake.for_source(spark, source_dir).path("quarantine", "alunos")
-    n = write_table(bad, path)
-    report("quarantine alunos rows=%s", n)
-    return spark.read.schema(bad.schema).parquet(path)
+    counts = route_students(raw, path)
+    report("quarantine alunos valid=%s quarantined=%s", counts["valid"], counts["quarantined"])
+    schema = with_reason(raw).schema
+    return spark.read.schema(schema).option("basePath", path).parquet(path).where(F.col("status") == "quarantined").select(
+        *schema.fieldNames()
+    )
 
 
 def valid_students(raw: DataFrame) -> DataFrame:

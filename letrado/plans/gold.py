@@ -132,6 +132,8 @@ def state_indicators(parts: DataFrame, uf: DataFrame, state_targets: DataFrame)
     by_network = literacy_measures(parts, STATE_KEYS)
     public = public_network(parts, ("ano", "sigla_uf"))
     rows = union_by_name(by_network, public.select(*by_network.columns))
+    # State results and state targets hold at most a few rows per state, network
+    # and year, whatever the number of pupils, so they are always broadcast.
     official = F.broadcast(
         select_renamed(uf, STATE_KEYS, {"taxa_alfabetizacao": "uf_taxa_alfabetizacao", "media_portugues": "uf_media_portugues"})
     )

@@ -171,6 +171,7 @@ def participation(bronze_alunos: DataFrame) -> DataFrame:
 def national_target_gap(parts: DataFrame, targets_brasil: DataFrame) -> DataFrame:
     """Public-network national rate per year against the national targets."""
     public = gold.public_network(parts, ("ano",))
+    # National targets: a few rows per year, so always broadcast.
     goals = F.broadcast(
         targets_brasil.where(F.col("rede") == config.PUBLIC_NETWORK).select(
             "ano",

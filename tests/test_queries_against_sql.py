@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from letrado.operators.joins import JoinFanOutError
@@ -80,6 +82,8 @@ CASES += [
 @pytest.mark.parametrize("scale", ["sf0.001", "odd", "odd_with_flags"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_job_matches_statement(spark, fresh_lake, scale, name, job, sql):
+    if not os.path.isdir(support.source("odd" if scale.startswith("odd") else scale)):
+        pytest.skip(f"no {scale} tables in the test data folder")
     src = support.odd_with_flags() if scale == "odd_with_flags" else support.source(scale)
     con = support.duck(src)
     try:

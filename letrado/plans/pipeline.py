@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,30 +40,43 @@ def _read_back(spark: SparkSession, lake: Lake, layer: str, name: str, schema: T
     return scan_years(spark, lake.path(layer, name), years, schema=schema).select(*schema.fieldNames())
 
 
-def refresh(spark: SparkSession, source_dir: str, lake: Lake, years: Sequence[int] = config.YEARS) -> DataFrame:
+def _in_parallel(tasks: dict[str, Callable[[], object]], workers: int) -> dict[str, object]:
+    # Independent tables are written as concurrent Spark jobs, so small tables do
+    # not leave executors idle while they wait their turn.
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(tasks)))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
+def refresh(spark: SparkSession, source_dir: str, lake: Lake, years: Sequence[int] = config.YEARS, parallel_jobs: int = 4) -> DataFrame:
     """Rebuild every stored table from the raw tables and report rows per table and year.
 
-    If the integration join would multiply pupil rows, the job fails before
-    ``silver/integrado`` or any gold table is written.
+    Tables of one layer that do not depend on each other are written as
+    concurrent jobs (``parallel_jobs`` at a time).  If the integration join
+    would multiply pupil rows, the job fails before ``silver/integrado`` or any
+    gold table is written.
     """
     years = [int(y) for y in years]
     written: list[tuple[str, str, str, bool]] = []
 
     # Bronze: land each raw table unchanged.
-    raw_schemas = {}
-    for name, year_col in config.RAW_YEAR_COLUMNS.items():
-        raw = raw_table(spark, source_dir, name)
-        raw_schemas[name] = raw.schema
-        bronze.ingest(raw, lake.path("bronze", name), year_col, years)
-        written.append(("bronze", name, lake.path("bronze", name), True))
+    raws = {name: raw_table(spark, source_dir, name) for name in config.RAW_YEAR_COLUMNS}
+    _in_parallel(
+        {
+            name: (lambda n=name: bronze.ingest(raws[n], lake.path("bronze", n), config.RAW_YEAR_COLUMNS[n], years))
+            for name in raws
+        },
+        parallel_jobs,
+    )
+    written += [("bronze", name, lake.path("bronze", name), True) for name in raws]
 
     # Silver: clean what bronze holds.
-    cleaned = {}
-    for name in SILVER_TABLES:
-        landed = _read_back(spark, lake, "bronze", name, raw_schemas[name], years)
-        df = _cleaner(name)(landed)
-        cleaned[name] = silver.store(df, lake, name, years)
-        written.append(("silver", name, lake.path("silver", name), True))
+    def clean(name: str) -> DataFrame:
+        landed = _read_back(spark, lake, "bronze", name, raws[name].schema, years)
+        return silver.store(_cleaner(name)(landed), lake, name, years)
+
+    cleaned = _in_parallel({name: (lambda n=name: clean(n)) for name in SILVER_TABLES}, parallel_jobs)
+    written += [("silver", name, lake.path("silver", name), True) for name in SILVER_TABLES]
     integrado = silver.integrate(cleaned["alunos"], cleaned["municipio"])
     integrado = silver.store(integrado, lake, "integrado", years)
     written.append(("silver", "integrado", lake.path("silver", "integrado"), True))
@@ -71,13 +85,17 @@ def refresh(spark: SparkSession, source_dir: str, lake: Lake, years: Sequence[in
     # in the shared checkpoint folder and reused by every indicator table.
     parts = gold.stored_parts(integrado)
     g = gold.gold_from_parts(parts, cleaned["meta_alfabetizacao_municipio"], cleaned["uf"], cleaned["meta_alfabetizacao_uf"])
-    for name in GOLD_PARTITIONED:
-        counts = write_year_partitions(getattr(g, name), lake.path("gold", name), "ano", years)
-        report("gold %s rows=%s", name, sum(counts.values()))
-        written.append(("gold", name, lake.path("gold", name), True))
-    n = write_table(g.evolucao_temporal, lake.path("gold", "evolucao_temporal"))
-    report("gold evolucao_temporal rows=%s", n)
-    written.append(("gold", "evolucao_temporal", lake.path("gold", "evolucao_temporal"), False))
+
+    def store_gold(name: str) -> None:
+        if name == "evolucao_temporal":
+            report("gold %s rows=%s", name, write_table(g.evolucao_temporal, lake.path("gold", name)))
+        else:
+            counts = write_year_partitions(getattr(g, name), lake.path("gold", name), "ano", years)
+            report("gold %s rows=%s", name, sum(counts.values()))
+
+    gold_names = (*GOLD_PARTITIONED, "evolucao_temporal")
+    _in_parallel({name: (lambda n=name: store_gold(n)) for name in gold_names}, parallel_jobs)
+    written += [("gold", name, lake.path("gold", name), name != "evolucao_temporal") for name in gold_names]
 
     return stored_row_counts(spark, written, years)
 

@@ -1,5 +1,6 @@
 """Command line: rebuild the lake, or land what the event stream has waiting.
 
+    python -m letrado land-csv CSV_DIR LAKE_ROOT [--years 2023 2024]
     python -m letrado refresh RAW_DIR LAKE_ROOT [--years 2023 2024]
     python -m letrado land-events RAW_DIR LAKE_ROOT
 
@@ -14,6 +15,7 @@ import argparse
 import logging
 
 from letrado import config
+from letrado.plans import bronze
 from letrado.plans.lake import Lake
 from letrado.plans.pipeline import refresh
 from letrado.session import build_session, checkpoint_dir
@@ -27,6 +29,10 @@ def main(argv: list[str] | None = None) -> None:
     r.add_argument("raw_dir")
     r.add_argument("lake_root")
     r.add_argument("--years", type=int, nargs="+", default=list(config.YEARS))
+    c = sub.add_parser("land-csv", help="land the six raw CSV exports in bronze")
+    c.add_argument("csv_dir")
+    c.add_argument("lake_root")
+    c.add_argument("--years", type=int, nargs="+", default=list(config.YEARS))
     e = sub.add_parser("land-events", help="land the waiting event messages by arrival month")
     e.add_argument("raw_dir")
     e.add_argument("lake_root")
@@ -37,7 +43,10 @@ def main(argv: list[str] | None = None) -> None:
     lake = Lake(args.lake_root)
     if not checkpoint_dir(spark):
         spark.sparkContext.setCheckpointDir(lake.checkpoint("spark"))
-    if args.command == "refresh":
+    if args.command == "land-csv":
+        for name, counts in bronze.land_csv_exports(spark, args.csv_dir, lake, args.years).items():
+            print(name, counts)
+    elif args.command == "refresh":
         refresh(spark, args.raw_dir, lake, args.years).orderBy("layer", "table_name", "year").show(100, truncate=False)
     else:
         jobs.land_events(

@@ -44,6 +44,23 @@ def land_table(spark: SparkSession, source_dir: str, name: str, lake: Lake | Non
     return read_bronze(spark, path, raw.schema, years)
 
 
+def land_csv_exports(spark: SparkSession, csv_dir: str, lake: Lake, years: Sequence[int] = config.YEARS) -> dict[str, dict[int, int]]:
+    """Land the six raw CSV exports ``{csv_dir}/{name}.csv`` in bronze.
+
+    Each file is read by header name with the declared types of its table
+    (missing-value tokens become null); columns the declaration does not name
+    are kept as text.  Returns rows written per table and year.
+    """
+    from letrado import schemas
+    from letrado.sources.csv import read_csv_by_header
+
+    written = {}
+    for name, year_col in config.RAW_YEAR_COLUMNS.items():
+        raw = read_csv_by_header(spark, f"{csv_dir.rstrip('/')}/{name}.csv", schemas.RAW[name])
+        written[name] = ingest(raw, lake.path("bronze", name), year_col, years)
+    return written
+
+
 def bronze_alunos(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pupil microdata landed by year (``bronze/alunos``)."""
     return land_table(spark, source_dir, "alunos")

@@ -156,3 +156,21 @@ def test_rerun_leaves_same_tables(spark, lake):
     first = sorted(map(tuple, gold.gold_indicadores_municipio(spark, lake).collect()), key=str)
     second = sorted(map(tuple, gold.gold_indicadores_municipio(spark, lake).collect()), key=str)
     assert first == second and len(first) == 5
+
+
+def test_csv_exports_land_like_parquet(spark, lake):
+    import tempfile as _tf
+
+    from letrado.plans import bronze
+    from letrado.plans.lake import Lake
+
+    csv_dir = _tf.mkdtemp(prefix="run-", dir="/tmp")
+    for name in schemas.RAW:
+        df = spark.read.parquet(os.path.join(lake, f"{name}.parquet"))
+        df.select(*reversed(df.columns)).write.option("header", True).option("escape", '"').csv(os.path.join(csv_dir, f"{name}.csv"))
+    out = Lake(_tf.mkdtemp(prefix="run-", dir="/tmp"))
+    written = bronze.land_csv_exports(spark, csv_dir, out)
+    assert written["alunos"] == {2023: 4, 2024: 10}
+    landed = bronze.read_bronze(spark, out.path("bronze", "alunos"), schemas.ALUNOS)
+    expected = bronze.land_years(spark.read.parquet(os.path.join(lake, "alunos.parquet")), "NU_ANO_AVALIACAO")
+    assert sorted(map(tuple, landed.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)

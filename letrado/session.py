@@ -45,11 +45,12 @@ def build_session(master: str | None = None, app_name: str = "letrado", **conf:
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared checkpoint folder the cluster names, if any."""
-    value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if value:
-        return value.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
-    return current.rstrip("/") if current else None
+    try:
+        value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    except Exception:
+        # Sessions without a local SparkContext expose only the session conf.
+        value = spark.conf.get("spark.checkpoint.dir", None)
+    return value.rstrip("/") if value else None
 
 
 def lake_base(spark: SparkSession) -> str:

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -103,26 +102,47 @@ def integration_report(alunos: DataFrame, municipio: DataFrame) -> DataFrame:
     return fanout_report(alunos, municipal_figures(municipio), JOIN_KEYS)
 
 
-@dataclass
 class SilverTables:
-    """The six cleaned tables, as lazy plans over the raw tables."""
+    """The six cleaned tables as lazy plans; a table's plan is built on first use."""
 
-    alunos: DataFrame
-    uf: DataFrame
-    municipio: DataFrame
-    meta_municipio: DataFrame
-    meta_uf: DataFrame
-    meta_brasil: DataFrame
+    def __init__(self, builders: dict[str, Callable[[], DataFrame]]):
+        self._builders = builders
+        self._built: dict[str, DataFrame] = {}
+
+    def _get(self, name: str) -> DataFrame:
+        if name not in self._built:
+            self._built[name] = self._builders[name]()
+        return self._built[name]
+
+    @property
+    def alunos(self) -> DataFrame:
+        return self._get("alunos")
+
+    @property
+    def uf(self) -> DataFrame:
+        return self._get("uf")
+
+    @property
+    def municipio(self) -> DataFrame:
+        return self._get("municipio")
+
+    @property
+    def meta_municipio(self) -> DataFrame:
+        return self._get("meta_alfabetizacao_municipio")
+
+    @property
+    def meta_uf(self) -> DataFrame:
+        return self._get("meta_alfabetizacao_uf")
+
+    @property
+    def meta_brasil(self) -> DataFrame:
+        return self._get("meta_alfabetizacao_brasil")
 
     def by_name(self) -> dict[str, DataFrame]:
-        return {
-            "alunos": self.alunos,
-            "uf": self.uf,
-            "municipio": self.municipio,
-            "meta_alfabetizacao_brasil": self.meta_brasil,
-            "meta_alfabetizacao_uf": self.meta_uf,
-            "meta_alfabetizacao_municipio": self.meta_municipio,
-        }
+        return {name: self._get(name) for name in (
+            "alunos", "uf", "municipio", "meta_alfabetizacao_brasil",
+            "meta_alfabetizacao_uf", "meta_alfabetizacao_municipio",
+        )}
 
 
 def landed(spark: SparkSession, source_dir: str, name: str, years: Sequence[int] = config.YEARS) -> DataFrame:
@@ -133,12 +153,14 @@ def landed(spark: SparkSession, source_dir: str, name: str, years: Sequence[int]
 def silver_tables(spark: SparkSession, source_dir: str, years: Sequence[int] = config.YEARS) -> SilverTables:
     """Lazy cleaned tables built straight from the raw tables of ``source_dir``."""
     return SilverTables(
-        alunos=clean_students(landed(spark, source_dir, "alunos", years)),
-        uf=clean_official(landed(spark, source_dir, "uf", years)),
-        municipio=clean_official(landed(spark, source_dir, "municipio", years)),
-        meta_municipio=clean_targets(landed(spark, source_dir, "meta_alfabetizacao_municipio", years)),
-        meta_uf=clean_targets(landed(spark, source_dir, "meta_alfabetizacao_uf", years), float_columns=()),
-        meta_brasil=clean_targets(landed(spark, source_dir, "meta_alfabetizacao_brasil", years)),
+        {
+            "alunos": lambda: clean_students(landed(spark, source_dir, "alunos", years)),
+            "uf": lambda: clean_official(landed(spark, source_dir, "uf", years)),
+            "municipio": lambda: clean_official(landed(spark, source_dir, "municipio", years)),
+            "meta_alfabetizacao_municipio": lambda: clean_targets(landed(spark, source_dir, "meta_alfabetizacao_municipio", years)),
+            "meta_alfabetizacao_uf": lambda: clean_targets(landed(spark, source_dir, "meta_alfabetizacao_uf", years), float_columns=()),
+            "meta_alfabetizacao_brasil": lambda: clean_targets(landed(spark, source_dir, "meta_alfabetizacao_brasil", years)),
+        }
     )
 
 

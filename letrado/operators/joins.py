@@ -111,17 +111,13 @@ def ensure_no_fanout(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
         raise JoinFanOutError(expected, expected + surplus)
 
 
-def checked_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str], max_rows: int | None = None) -> DataFrame:
-    """Null-safe left join that must keep the left row count.
+def guard_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> int:
+    """Raise :class:`JoinFanOutError` if a null-safe left join would add rows; return the right side's rows.
 
     One aggregation of the right side gives both its size and whether any key
     repeats.  Only when a key repeats is the left side read, against the
-    repeated keys alone, and a surplus raises :class:`JoinFanOutError` before
-    anything runs on the joined rows.  The right side is broadcast when its
-    row count is within ``max_rows``; otherwise Spark shuffles both sides.
+    repeated keys alone.
     """
-    if max_rows is None:
-        max_rows = broadcast_row_limit(right.sparkSession)
     stats = (
         right.groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("__n"))
@@ -133,4 +129,17 @@ def checked_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str], ma
         if surplus:
             expected = left.count()
             raise JoinFanOutError(expected, expected + surplus)
-    return null_safe_left_join(left, right, keys, broadcast_right=stats["rows"] <= max_rows)
+    return int(stats["rows"])
+
+
+def checked_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str], max_rows: int | None = None) -> DataFrame:
+    """Null-safe left join that must keep the left row count.
+
+    The guard runs first (see :func:`guard_left_join`); the right side is then
+    broadcast when its row count is within ``max_rows``, otherwise Spark
+    shuffles both sides.
+    """
+    if max_rows is None:
+        max_rows = broadcast_row_limit(right.sparkSession)
+    rows = guard_left_join(left, right, keys)
+    return null_safe_left_join(left, right, keys, broadcast_right=rows <= max_rows)

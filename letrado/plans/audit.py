@@ -10,9 +10,10 @@ from letrado.functions.expressions import literacy_flag
 from letrado.operators.aggregates import members_by_group
 from letrado.operators.dedup import repeat_summary
 from letrado.operators.quality import duplicate_audit, first_failing_rule, repeated_key_examples
-from letrado.plans.gold import stored_parts
+from letrado.operators.aggregates import PART_ROWS
+from letrado.plans.gold import UNMATCHED, joined_parts, parts_from_raw, stored_parts
 from letrado.plans.lake import Lake, report
-from letrado.plans.silver import integrated, silver_tables
+from letrado.plans.silver import silver_tables
 from letrado.sources.tables import raw_columns, raw_table
 
 
@@ -66,22 +67,21 @@ def state_conflicts(parts: DataFrame) -> DataFrame:
 
 def municipality_state_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Municipalities with several (or missing) states in the integrated table."""
-    return state_conflicts(stored_parts(integrated(spark, source_dir)))
+    return state_conflicts(parts_from_raw(spark, source_dir))
 
 
-def unmatched_students(integrado: DataFrame) -> DataFrame:
-    """Per year, municipality and network: pupils and those without official figures."""
-    missing = F.col("mun_taxa_alfabetizacao").isNull() & F.col("mun_media_portugues").isNull()
-    agg = integrado.groupBy("ano", "id_municipio", "rede").agg(
-        F.count(F.lit(1)).cast("bigint").alias("pupils"),
-        F.count_if(missing).cast("bigint").alias("unmatched"),
+def unmatched_students(parts: DataFrame) -> DataFrame:
+    """Per year, municipality and network (nulls as groups): pupils and those without official figures."""
+    agg = parts.groupBy("ano", "id_municipio", "rede").agg(
+        F.sum(PART_ROWS).cast("bigint").alias("pupils"),
+        F.sum(UNMATCHED).cast("bigint").alias("unmatched"),
     )
     return agg.where(F.col("unmatched") > 0)
 
 
 def unmatched_students_by_municipality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Integrated pupil rows that found no official municipal figure."""
-    return unmatched_students(integrated(spark, source_dir))
+    return unmatched_students(parts_from_raw(spark, source_dir))
 
 
 def unused_targets(targets: DataFrame, parts: DataFrame) -> DataFrame:
@@ -95,9 +95,7 @@ def unused_targets(targets: DataFrame, parts: DataFrame) -> DataFrame:
 def targets_without_students(spark: SparkSession, source_dir: str) -> DataFrame:
     """Municipal target rows that no assessed pupil group uses."""
     s = silver_tables(spark, source_dir)
-    from letrado.plans.silver import integrate
-
-    return unused_targets(s.meta_municipio, stored_parts(integrate(s.alunos, s.municipio)))
+    return unused_targets(s.meta_municipio, stored_parts(joined_parts(s.alunos, s.municipio)))
 
 
 def flag_consistency(alunos: DataFrame) -> DataFrame:

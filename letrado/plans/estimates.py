@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from letrado.operators.filters import not_null
-from letrado.plans.silver import integrated, silver_tables
+from letrado.plans.silver import silver_tables, verified_students
 
 
 def approx_distinct_pupils(alunos: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -34,4 +34,4 @@ def approx_distinct_students_by_state(spark: SparkSession, source_dir: str) -> D
 
 def approx_median_score_by_municipality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Median score per year, municipality and network, approximately."""
-    return approx_median_score(integrated(spark, source_dir))
+    return approx_median_score(verified_students(spark, source_dir))

@@ -25,12 +25,14 @@ from letrado.functions.expressions import (
     year_change,
     years_remaining,
 )
-from letrado.operators.aggregates import RATE, flag_counts, group_spread, literacy_measures, literacy_parts, pivot_years
+from letrado.operators.aggregates import PART_COLUMNS, PART_ROWS, RATE, flag_counts, group_spread, literacy_measures, literacy_parts, pivot_years
 from letrado.operators.columns import select_renamed
 from letrado.operators.filters import keep_members, not_null
 from letrado.operators.sets import union_by_name
 from letrado.plans.lake import Lake, report
-from letrado.plans.silver import SilverTables, integrate, silver_tables
+from letrado.operators.joins import null_safe_left_join
+from letrado.plans.silver import SilverTables, silver_tables
+from letrado.session import broadcast_row_limit
 from letrado.sources.sinks import write_table, write_year_partitions
 from letrado.sources.tables import scan_years
 
@@ -40,18 +42,50 @@ STATE_KEYS = ("ano", "sigla_uf", "rede")
 OFFICIAL = "_official"
 
 
+UNMATCHED = "_unmatched"
+
+
 def integrated_parts(integrado: DataFrame) -> DataFrame:
     """Additive literacy parts per (year, state, municipality, network), null keys kept.
 
     Also carries the group's official municipal rate (constant within a
-    municipality, year and network, so ``max`` picks it deterministically).
+    municipality, year and network, so ``max`` picks it deterministically) and
+    its pupils without any official figure.
     """
+    missing = F.col("mun_taxa_alfabetizacao").isNull() & F.col("mun_media_portugues").isNull()
     return literacy_parts(
-        integrado, PART_GRAIN, extra=[F.max("mun_taxa_alfabetizacao").alias(OFFICIAL)]
+        integrado,
+        PART_GRAIN,
+        extra=[F.max("mun_taxa_alfabetizacao").alias(OFFICIAL), F.count_if(missing).alias(UNMATCHED)],
+    )
+
+
+def joined_parts(alunos: DataFrame, municipio: DataFrame) -> DataFrame:
+    """The parts of :func:`integrated_parts`, with the official figures joined after aggregating.
+
+    Every pupil of a group shares the group's (year, municipality, network)
+    key, so joining the official row to the group gives what joining it to each
+    pupil and aggregating would -- without a join of the pupil table.  The
+    integration guard still runs first, so inputs that :func:`integrate`
+    refuses are refused here too.
+    """
+    from letrado.plans.silver import JOIN_KEYS, guard_integration, municipal_figures
+
+    official_rows = guard_integration(alunos, municipio)
+    parts = literacy_parts(alunos, PART_GRAIN)
+    figures = municipal_figures(municipio)
+    with_figures = null_safe_left_join(
+        parts, figures, JOIN_KEYS, broadcast_right=official_rows <= broadcast_row_limit(alunos.sparkSession)
+    )
+    missing = F.col("mun_taxa_alfabetizacao").isNull() & F.col("mun_media_portugues").isNull()
+    return with_figures.select(
+        *PART_GRAIN, *PART_COLUMNS,
+        F.col("mun_taxa_alfabetizacao").alias(OFFICIAL),
+        F.when(missing, F.col(PART_ROWS)).otherwise(F.lit(0)).cast("bigint").alias(UNMATCHED),
     )
 
 
-def stored_parts(integrado: DataFrame) -> DataFrame:
+def stored_parts(parts: DataFrame) -> DataFrame:
     """The additive parts, computed once and cut from their lineage.
 
     Every indicator table reads them several times with different filters,
@@ -60,13 +94,19 @@ def stored_parts(integrado: DataFrame) -> DataFrame:
     network) and are checkpointed in the shared checkpoint folder, so a lost
     executor does not send the job back to the pupil table.
     """
-    parts = integrated_parts(integrado).persist(StorageLevel.MEMORY_AND_DISK)
+    parts = parts.persist(StorageLevel.MEMORY_AND_DISK)
     # Writing a checkpoint reruns its plan; the persisted copy serves that rerun.
     stored = parts.checkpoint()
     parts.unpersist()
     return stored
 
 
+def parts_from_raw(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored parts of the cleaned pupils of ``source_dir``, official figures attached."""
+    s = silver_tables(spark, source_dir)
+    return stored_parts(joined_parts(s.alunos, s.municipio))
+
+
 def municipal_rates(parts: DataFrame) -> DataFrame:
     """Rate, mean score, pupils and official rate per year, municipality and network."""
     return literacy_measures(
@@ -208,7 +248,7 @@ def gold_from_silver(integrado: DataFrame, silver: SilverTables) -> GoldTables:
 def gold_tables(spark: SparkSession, source_dir: str) -> GoldTables:
     """Indicator tables from the raw tables of ``source_dir`` (pupil parts computed once)."""
     s = silver_tables(spark, source_dir)
-    parts = stored_parts(integrate(s.alunos, s.municipio))
+    parts = stored_parts(joined_parts(s.alunos, s.municipio))
     return gold_from_parts(parts, s.meta_municipio, s.uf, s.meta_uf)
 
 

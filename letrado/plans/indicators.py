@@ -33,7 +33,7 @@ from letrado.operators.aggregates import (
 from letrado.operators.filters import not_null
 from letrado.operators.ranking import competition_rank, top_k_with_ties
 from letrado.plans import gold
-from letrado.plans.silver import integrated, landed, silver_tables
+from letrado.plans.silver import landed, silver_tables, verified_students
 from letrado.operators.dedup import dedup_rows
 
 # Rates carry two decimals, so a decimal with two places holds them exactly.
@@ -469,12 +469,12 @@ def answer_patterns(alunos: DataFrame, band: float = 50.0, blank: str = ".", dou
 # -------------------------------------------------------------------- jobs
 
 def _parts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return gold.stored_parts(integrated(spark, source_dir))
+    return gold.parts_from_raw(spark, source_dir)
 
 
 def school_indicators_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Literacy measures per year and school."""
-    return school_indicators(integrated(spark, source_dir))
+    return school_indicators(verified_students(spark, source_dir))
 
 
 def state_rate_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -529,7 +529,7 @@ def rate_rollup_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def score_distribution_by_network(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score bands per year and network."""
-    return score_distribution(integrated(spark, source_dir))
+    return score_distribution(verified_students(spark, source_dir))
 
 
 def network_share_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -555,12 +555,12 @@ def level_share_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def location_gap_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     """Urban against rural rate per year and state."""
-    return location_gap(integrated(spark, source_dir))
+    return location_gap(verified_students(spark, source_dir))
 
 
 def weighted_rate_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     """Weighted literacy rate per year, state and network."""
-    return weighted_rate(integrated(spark, source_dir))
+    return weighted_rate(verified_students(spark, source_dir))
 
 
 def item_response_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -571,9 +571,7 @@ def item_response_distribution(spark: SparkSession, source_dir: str) -> DataFram
 def national_target_gap_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """National public-network rate against national targets."""
     s = silver_tables(spark, source_dir)
-    from letrado.plans.silver import integrate
-
-    return national_target_gap(gold.stored_parts(integrate(s.alunos, s.municipio)), s.meta_brasil)
+    return national_target_gap(gold.stored_parts(gold.joined_parts(s.alunos, s.municipio)), s.meta_brasil)
 
 
 def official_rate_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -781,12 +779,9 @@ INDICATOR_SQL = _indicator_sql()
 def school_year_change_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Schools whose rate moved, next to their municipal network's change."""
     s = silver_tables(spark, source_dir)
-    from letrado.plans.silver import integrate
-
-    integ = integrate(s.alunos, s.municipio)
-    parts = gold.stored_parts(integ)
+    parts = gold.stored_parts(gold.joined_parts(s.alunos, s.municipio))
     g = gold.gold_from_parts(parts, s.meta_municipio, s.uf, s.meta_uf)
-    return school_year_change(integ, g.evolucao_temporal)
+    return school_year_change(s.alunos, g.evolucao_temporal)
 
 
 def municipal_target_trajectory(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -797,7 +792,7 @@ def municipal_target_trajectory(spark: SparkSession, source_dir: str) -> DataFra
 
 def school_network_inequality_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Uneven schools inside each municipal network."""
-    return school_network_inequality(integrated(spark, source_dir))
+    return school_network_inequality(verified_students(spark, source_dir))
 
 
 def answer_pattern_by_score_band(spark: SparkSession, source_dir: str) -> DataFrame:

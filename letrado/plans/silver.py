@@ -12,7 +12,7 @@ from letrado.functions.expressions import decode_codes
 from letrado.operators.columns import cast_columns, lowercase_columns, rename_columns, select_renamed
 from letrado.operators.dedup import dedup_rows
 from letrado.operators.filters import exclude_value, keep_equal
-from letrado.operators.joins import checked_left_join, fanout_report
+from letrado.operators.joins import checked_left_join, fanout_report, guard_left_join
 from letrado.plans.bronze import land_years
 from letrado.plans.lake import Lake, report
 from letrado.sources.sinks import write_year_partitions
@@ -97,6 +97,15 @@ def integrate(alunos: DataFrame, municipio: DataFrame) -> DataFrame:
     return checked_left_join(alunos, municipal_figures(municipio), JOIN_KEYS)
 
 
+def guard_integration(alunos: DataFrame, municipio: DataFrame) -> int:
+    """Fail as :func:`integrate` would if attaching official figures multiplied pupil rows.
+
+    Returns the number of official rows.  Jobs that aggregate pupils attach the
+    official figures after aggregating, but must refuse the same inputs.
+    """
+    return guard_left_join(alunos, municipal_figures(municipio), JOIN_KEYS)
+
+
 def integration_report(alunos: DataFrame, municipio: DataFrame) -> DataFrame:
     """Expected and actual rows of the integration join, without failing."""
     return fanout_report(alunos, municipal_figures(municipio), JOIN_KEYS)
@@ -164,6 +173,18 @@ def silver_tables(spark: SparkSession, source_dir: str, years: Sequence[int] = c
     )
 
 
+def verified_students(spark: SparkSession, source_dir: str, years: Sequence[int] = config.YEARS) -> DataFrame:
+    """Cleaned pupils, after checking that the integration join would keep their count.
+
+    Every pupil column of the integrated table, row for row, without joining
+    the official figures to each pupil: jobs that need no official figure read
+    these instead.
+    """
+    s = silver_tables(spark, source_dir, years)
+    guard_integration(s.alunos, s.municipio)
+    return s.alunos
+
+
 def integrated(spark: SparkSession, source_dir: str, years: Sequence[int] = config.YEARS) -> DataFrame:
     """The integrated pupil table built from the raw tables (fan-out checked)."""
     s = silver_tables(spark, source_dir, years)
@@ -262,7 +283,10 @@ def cleaning_funnel(spark: SparkSession, source_dir: str, years: Sequence[int] =
     )
     s = silver_tables(spark, source_dir, years)
     distinct = s.alunos.agg(F.count(F.lit(1)).alias("5"))
-    joined = integrate(s.alunos, s.municipio).agg(F.count(F.lit(1)).alias("6"))
+    # The integration keeps the pupil count once its guard passes (it raises
+    # otherwise), so the integrated rows are counted without the join.
+    guard_integration(s.alunos, s.municipio)
+    joined = distinct.select(F.col("5").alias("6"))
     names = ["raw", "bronze", "not_private", "present", "distinct", "integrated"]
     parts = [
         early.select(F.lit(i + 1).alias("step_no"), F.lit(names[i]).alias("step"), F.col(str(i + 1)).alias("rows"))

@@ -28,12 +28,12 @@ def test_gold_does_not_depend_on_partitioning(spark):
     src = support.source("sf0.001")
     s = silver.silver_tables(spark, src)
     integ = silver.integrate(s.alunos, s.municipio)
-    a = gold.gold_from_parts(gold.stored_parts(integ), s.meta_municipio, s.uf, s.meta_uf)
+    a = gold.gold_from_parts(gold.stored_parts(gold.joined_parts(s.alunos, s.municipio)), s.meta_municipio, s.uf, s.meta_uf)
     before = spark.conf.get("spark.sql.shuffle.partitions")
     try:
         spark.conf.set("spark.sql.shuffle.partitions", "3")
         shuffled = integ.repartition(13, F.rand(seed=3))
-        b = gold.gold_from_parts(gold.stored_parts(shuffled), s.meta_municipio, s.uf, s.meta_uf)
+        b = gold.gold_from_parts(gold.stored_parts(gold.integrated_parts(shuffled)), s.meta_municipio, s.uf, s.meta_uf)
         for name in ("indicadores_municipio", "indicadores_uf", "evolucao_temporal", "indicadores_rede"):
             assert _bag(getattr(a, name)) == _bag(getattr(b, name)), name
     finally:

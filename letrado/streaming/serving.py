@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,24 +13,44 @@ from letrado.plans.silver import silver_tables
 from letrado.streaming import jobs
 
 
+def _partition_counts(df: DataFrame) -> dict[tuple[int, str], int]:
+    # One row per (year, month): bounded by the months the stream has run.
+    return {(r["year"], r["month"]): r["n"] for r in df.groupBy("year", "month").agg(F.count(F.lit(1)).alias("n")).collect()}
+
+
 def compact_partitions(spark: SparkSession, landed_path: str, compacted_path: str, files_per_partition: int = 1) -> DataFrame:
-    """Rewrite each (year, month) partition of the landing into at most ``files_per_partition`` files.
+    """Rewrite (year, month) partitions of the landing into at most ``files_per_partition`` files each.
 
     The landing folder belongs to the streaming file sink (its commit log lists
     the files readers see), so it is never rewritten in place.  The compacted
-    copy is written with dynamic partition overwrite: each partition's new
-    files replace its old ones only when the job commits.  Rows landed after a
-    compaction are picked up, with the rest of their partition, by the next.
+    copy is written with dynamic partition overwrite: a partition's new files
+    replace its old ones only when the job commits.  The landing only grows, so
+    a partition whose row count differs from its compacted copy has new rows;
+    only those partitions are rewritten, and rows landed after a compaction are
+    picked up, with the rest of their partition, by the next one.
     """
     landed = jobs.read_landed(spark, landed_path)
-    bucket = F.pmod(F.xxhash64("seq"), F.lit(files_per_partition))
-    spread = landed.repartition("year", "month", bucket.alias("_b")) if files_per_partition > 1 else landed.repartition("year", "month")
-    (
-        spread.drop("_b").write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("year", "month")
-        .parquet(compacted_path)
-    )
+    try:
+        done = _partition_counts(jobs.read_landed(spark, compacted_path))
+    except AnalysisException:
+        done = {}
+    todo = [key for key, n in _partition_counts(landed).items() if done.get(key) != n]
+    if todo:
+        wanted = F.struct("year", "month").isin([F.struct(F.lit(y), F.lit(m)) for y, m in todo])
+        rows = landed.where(wanted)
+        bucket = F.pmod(F.xxhash64("seq"), F.lit(files_per_partition))
+        spread = (
+            rows.repartition("year", "month", bucket.alias("_b")).drop("_b")
+            if files_per_partition > 1
+            else rows.repartition("year", "month")
+        )
+        (
+            spread.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("year", "month")
+            .parquet(compacted_path)
+        )
+        report("compacted partitions=%s", len(todo))
     return jobs.read_landed(spark, compacted_path)
 
 

@@ -121,6 +121,10 @@ def test_compaction_keeps_rows_and_limits_files(spark, source, fresh_lake):
     for root, _, files in os.walk(fresh_lake):
         if "streaming_compacted" in root and "month=" in root:
             assert len([f for f in files if f.endswith(".parquet")]) <= 1
+    # Rows landed after a compaction are added by the next one.
+    _write(spark, source, MESSAGES[6:], "eventos_avaliacao-part2.parquet")
+    later = serving.compact_streaming_partitions(spark, source)
+    assert sorted(r.seq for r in later.collect()) == [1, 2, 6, 7, 8, 9, 10]
 
 
 def test_arrival_time_can_be_injected(spark, source, fresh_lake):

@@ -96,24 +96,27 @@ def parse_messages(messages: DataFrame) -> DataFrame:
         F.json_object_keys(F.col("payload")).isNotNull().alias("readable"),
         F.from_json(F.col("payload"), _FIELDS_AS_TEXT).alias("_f"),
     )
+    # The parse echoes any JSON value as text; the state counts only when it
+    # was sent as a JSON string, which shows in the payload as a quote after the key.
+    state_is_text = F.col("payload").rlike(r'"SG_UF"\s*:\s*"')
     converted = parsed.select(
         *MESSAGE_COLUMNS,
         "payload",
         "readable",
         *[
-            (
-                F.col("_f")[name]
-                if name == "SG_UF"
-                else _numeral(F.col("_f")[name], "decimal(38,10)" if name in config.EVENT_INTEGER_FIELDS else "double")
-            ).alias(name)
+            (F.when(state_is_text, F.col("_f")[name]) if name == "SG_UF" else _numeral(F.col("_f")[name], "double")).alias(name)
             for name in config.EVENT_FIELDS
         ],
+        # Integers also go through an exact decimal, so large ids keep every digit.
+        *[_numeral(F.col("_f")[name], "decimal(38,10)").alias(f"_exact_{name}") for name in config.EVENT_INTEGER_FIELDS],
     )
 
     def typed(name: str) -> Column:
         value = F.col(name)
         if name in config.EVENT_INTEGER_FIELDS:
-            value = F.when(value == F.floor(value), value.try_cast("bigint"))
+            exact = F.col(f"_exact_{name}")
+            whole = (value == F.floor(value)) & (exact == F.floor(exact))
+            value = F.when(whole, exact.try_cast("bigint"))
         return F.when(F.col("readable"), value).alias(name)
 
     return converted.select(*MESSAGE_COLUMNS, "payload", "readable", *[typed(n) for n in config.EVENT_FIELDS])

@@ -384,7 +384,8 @@ def _event_sql() -> dict[str, str]:
 
     def whole(name: str) -> str:
         d = f"TRY_CAST({text(name)} AS DECIMAL(38,10))"
-        return f"CASE WHEN {accepted(name)} AND {d} = floor({d}) THEN TRY_CAST({d} AS BIGINT) END"
+        x = f"TRY_CAST({text(name)} AS DOUBLE)"
+        return f"CASE WHEN {accepted(name)} AND {d} = floor({d}) AND {x} = floor({x}) THEN TRY_CAST({d} AS BIGINT) END"
 
     def field(name: str) -> str:
         if name == "SG_UF":

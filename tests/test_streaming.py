@@ -132,3 +132,64 @@ def test_arrival_time_can_be_injected(spark, source, fresh_lake):
     path, ckpt = os.path.join(fresh_lake, "landed"), os.path.join(fresh_lake, "ckpt")
     jobs.land_events(stream, path, ckpt, arrival=F.col("recebido_em") + F.expr("INTERVAL 40 DAYS"))
     assert {(r.year, r.month) for r in jobs.read_landed(spark, path).collect()} == {(2025, "02")}
+
+
+# ---- reading rules against a plain-Python reading of the same messages
+
+import json as _json
+import re as _re
+from decimal import Decimal as _Decimal
+
+from hypothesis import given as _given
+from hypothesis import settings as _settings
+from hypothesis import strategies as _st
+
+_PLAIN = _re.compile(r"-?[0-9]+(\.[0-9]+)?")
+_INTS = ("NU_ANO_AVALIACAO", "CO_MUNICIPIO", "ID_ALUNO", "ID_ESCOLA", "IN_ALFABETIZADO")
+
+
+def _expected_field(name, present, value):
+    if not present or value is None:
+        return None
+    if name == "SG_UF":
+        return value if isinstance(value, str) else None
+    if isinstance(value, bool):
+        return None
+    if isinstance(value, (int, float)):
+        number = _Decimal(repr(value)) if isinstance(value, float) else _Decimal(value)
+    elif isinstance(value, str) and _PLAIN.fullmatch(value):
+        number = _Decimal(value)
+    else:
+        return None
+    if name in _INTS:
+        if number != number.to_integral_value() or not (-(2**63) <= number < 2**63):
+            return None
+        return int(number)
+    return float(number)
+
+
+_values = _st.one_of(
+    _st.none(),
+    _st.booleans(),
+    _st.integers(min_value=-(10**12), max_value=10**12),
+    _st.floats(min_value=-1e6, max_value=1e6, allow_nan=False, allow_infinity=False),
+    _st.from_regex(r"-?[0-9]{1,6}(\.[0-9]{1,3})?", fullmatch=True),
+    _st.sampled_from(["SP", " sp", "", "12a", "1e3", "true", " 7"]),
+)
+_fields = ("NU_ANO_AVALIACAO", "SG_UF", "CO_MUNICIPIO", "ID_ALUNO", "ID_ESCOLA", "VL_PROFICIENCIA_LP", "IN_ALFABETIZADO")
+_message = _st.tuples(*[_st.tuples(_st.booleans(), _values) for _ in _fields])
+
+
+@_settings(max_examples=15, deadline=None)
+@_given(_st.lists(_message, min_size=1, max_size=25))
+def test_reading_rules_match_plain_python(spark, messages):
+    # Made-up payloads: each field present or absent, with numbers, numerals, text or junk.
+    rows, expected = [], {}
+    for i, fields in enumerate(messages):
+        doc = {name: value for name, (present, value) in zip(_fields, fields) if present}
+        rows.append((i, None, _json.dumps(doc), None, None))
+        expected[i] = tuple(_expected_field(name, present, value) for name, (present, value) in zip(_fields, fields))
+    df = spark.createDataFrame(rows, schemas.EVENT_MESSAGES)
+    got = {r.seq: tuple(r[f] for f in _fields) for r in ev.parse_messages(df).collect()}
+    for i, want in expected.items():
+        assert got[i] == want, (rows[i][2], got[i], want)

@@ -121,3 +121,32 @@ def test_scenarios_cover_every_network(spark, src):
     five = {r.rede: r.atingem_meta for r in summary if r.cenario == "ganho_5pp"}
     two = {r.rede: r.atingem_meta for r in summary if r.cenario == "ganho_2pp"}
     assert all(five[k] >= two[k] for k in two)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        estimates.approx_distinct_students_by_state,
+        estimates.approx_median_score_by_municipality,
+        models.cluster_municipal_vulnerability,
+        models.policy_scenarios_2030,
+        jobs.approx_lag_quantiles,
+        jobs.approx_top_municipalities_by_events,
+    ],
+    ids=lambda f: f.__name__,
+)
+def test_jobs_without_statement_run_on_odd_rows(spark, fresh_lake, job):
+    src = support.odd_with_flags()
+    df = job(spark, src)
+    rows = df.collect()
+    assert len(rows) > 0
+    key_columns = {
+        "approx_distinct_students_by_state": ("ano", "sigla_uf"),
+        "approx_median_score_by_municipality": ("ano", "id_municipio", "rede"),
+        "cluster_municipal_vulnerability": ("id_municipio", "taxa_real_calculada", "gap_meta_2024", "crescimento_anual_necessario"),
+        "policy_scenarios_2030": ("cenario", "rede"),
+        "approx_lag_quantiles": ("year", "month"),
+        "approx_top_municipalities_by_events": ("CO_MUNICIPIO",),
+    }[job.__name__]
+    keys = [tuple(r[k] for k in key_columns) for r in rows]
+    assert len(keys) == len(set(keys))

@@ -55,6 +55,13 @@ def flag(condition: Column) -> Column:
     return F.when(condition, F.lit(1)).otherwise(F.lit(0)).cast("bigint")
 
 
+def _known(x: Column | str) -> Column:
+    # A NaN is a missing value here: Spark orders NaN above every number, so
+    # ``NaN >= 50`` would otherwise hold.
+    c = _col(x)
+    return F.when(~F.isnan(c), c)
+
+
 def decode_codes(code: Column | str, mapping: Mapping[int, str]) -> Column:
     """Code to label through a literal map; unknown codes and null become null."""
     pairs = []
@@ -70,7 +77,7 @@ def target_gap(rate: Column | str, target: Column | str) -> Column:
 
 def risk_flag(rate: Column | str, threshold: float = config.RISK_THRESHOLD) -> Column:
     """1 when the (rounded) rate is strictly below the risk line."""
-    return flag(_col(rate) < F.lit(threshold))
+    return flag(_known(rate) < F.lit(threshold))
 
 
 def years_remaining(year: Column | str, horizon: int = config.TARGET_HORIZON) -> Column:
@@ -90,17 +97,17 @@ def year_change(before: Column | str, after: Column | str) -> Column:
 
 def target_met(rate: Column | str, target: Column | str) -> Column:
     """1 when the rate reaches the target; 0 otherwise or when either is missing."""
-    return flag(_col(rate) >= _col(target))
+    return flag(_known(rate) >= _known(target))
 
 
 def improved_flag(change: Column | str) -> Column:
     """1 when the rounded change is above zero."""
-    return flag(_col(change) > F.lit(0.0))
+    return flag(_known(change) > F.lit(0.0))
 
 
 def literacy_flag(score: Column | str, cutoff: float = config.LITERACY_CUTOFF) -> Column:
     """1 when the score reaches the literacy cutoff, else 0 (also for a null score)."""
-    return flag(_col(score) >= F.lit(cutoff))
+    return flag(_known(score) >= F.lit(cutoff))
 
 
 def _as_utc(ts: Column | str) -> Column:

@@ -130,3 +130,14 @@ def test_union_by_name_widens_and_drops_index(spark):
     out = union_by_name(a, b)
     assert out.schema.simpleString() == "struct<x:double,y:bigint,z:string>"
     assert sorted(tuple(r) for r in out.collect()) == [(1.0, 2, None), (1.5, None, "t")]
+
+
+def test_flags_treat_nan_and_null_as_missing(spark):
+    from letrado.functions.expressions import improved_flag, literacy_flag, risk_flag, target_met
+
+    df = spark.createDataFrame([(float("nan"), 50.0), (None, 50.0), (60.0, float("nan")), (49.99, 50.0)], "r double, t double")
+    rows = df.select(
+        target_met("r", "t").alias("met"), risk_flag("r").alias("risk"),
+        improved_flag("r").alias("up"), literacy_flag("r").alias("lit"),
+    ).collect()
+    assert [tuple(r) for r in rows] == [(0, 0, 0, 0), (0, 0, 0, 0), (0, 0, 1, 0), (0, 1, 1, 0)]

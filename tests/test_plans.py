@@ -61,3 +61,11 @@ def test_lookup_reads_two_columns(spark, src):
     df.collect()
     plan = _plan(df)
     assert "ReadSchema: struct<SG_UF:string,CO_MUNICIPIO:bigint>" in plan
+
+
+def test_official_figures_join_the_aggregated_parts(spark, src):
+    s = silver.silver_tables(spark, src)
+    lines = _plan(gold.joined_parts(s.alunos, s.municipio), "simple").splitlines()
+    join = next(i for i, line in enumerate(lines) if "HashJoin" in line or "SortMergeJoin" in line)
+    # The join's first input is the aggregate of pupils, not the pupil rows.
+    assert "HashAggregate(keys=[ano" in lines[join + 1]

@@ -29,6 +29,7 @@ def main(argv: list[str] | None = None) -> None:
     r.add_argument("raw_dir")
     r.add_argument("lake_root")
     r.add_argument("--years", type=int, nargs="+", default=list(config.YEARS))
+    r.add_argument("--parallel-jobs", type=int, default=4, help="tables of one layer written at a time")
     c = sub.add_parser("land-csv", help="land the six raw CSV exports in bronze")
     c.add_argument("csv_dir")
     c.add_argument("lake_root")
@@ -47,7 +48,7 @@ def main(argv: list[str] | None = None) -> None:
         for name, counts in bronze.land_csv_exports(spark, args.csv_dir, lake, args.years).items():
             print(name, counts)
     elif args.command == "refresh":
-        refresh(spark, args.raw_dir, lake, args.years).orderBy("layer", "table_name", "year").show(100, truncate=False)
+        refresh(spark, args.raw_dir, lake, args.years, args.parallel_jobs).orderBy("layer", "table_name", "year").show(100, truncate=False)
     else:
         jobs.land_events(
             events.read_event_stream(spark, args.raw_dir),

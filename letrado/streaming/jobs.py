@@ -264,8 +264,7 @@ def stream_land_events(spark: SparkSession, source_dir: str) -> DataFrame:
     lake = Lake.for_source(spark, source_dir)
     path = lake.path("bronze", "streaming")
     land_events(ev.read_event_stream(spark, source_dir), path, lake.checkpoint("land_events"))
-    landed = read_landed(spark, path)
-    return landed
+    return read_landed(spark, path)
 
 
 def stream_dedup_events(spark: SparkSession, source_dir: str) -> DataFrame:

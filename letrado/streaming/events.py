@@ -20,28 +20,35 @@ EVENTS_TABLE = "eventos_avaliacao"
 # JSON string as its content, so both spellings of a number can be accepted.
 _FIELDS_AS_TEXT = T.StructType([T.StructField(f, T.StringType(), True) for f in config.EVENT_FIELDS])
 
-# A plain decimal numeral (exponent form is how large JSON numbers are echoed).
-_NUMERAL = r"^-?[0-9]+(\.[0-9]+)?(E-?[0-9]+)?$"
+# A plain decimal numeral, as a string may hold it; JSON numbers are also echoed with an exponent.
+_NUMERAL = r"^-?[0-9]+(\.[0-9]+)?\z"
+_JSON_NUMBER = r"^-?[0-9]+(\.[0-9]+)?(E-?[0-9]+)?\z"
+_NUMBER_FIELDS = [f for f in config.EVENT_FIELDS if f != "SG_UF"]
+_FIELDS_AS_NUMBERS = T.StructType([T.StructField(f, T.DoubleType(), True) for f in _NUMBER_FIELDS])
 
 MESSAGE_COLUMNS = ("seq", "chave", "produzido_em", "recebido_em")
 EVENT_COLUMNS = (*MESSAGE_COLUMNS, *config.EVENT_FIELDS)
-LANDED_COLUMNS = ("seq", "recebido_em", *config.EVENT_FIELDS, "year", "month")
+
+
+# Spark otherwise skips files a week older than the newest it has seen.
+ANY_AGE = "36500d"
+
+
+def _log_path(source_dir: str, table: str) -> str:
+    return f"{source_dir.rstrip('/')}/{table}*.parquet"
 
 
 def read_event_stream(spark: SparkSession, source_dir: str, table: str = EVENTS_TABLE, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Messages of the event log as a stream, from Parquet files named ``{table}*.parquet``.
+    """Messages of the event log as a stream, from files or folders named ``{table}*.parquet``.
 
-    Files added to the folder later are picked up by the next run.  On a
+    Files added later are picked up by the next run, however old they are.  On a
     cluster the same plan can read ``format("kafka")`` instead; only this scan
     changes.
     """
-    reader = (
-        spark.readStream.schema(schemas.EVENT_MESSAGES)
-        .option("pathGlobFilter", f"{table}*.parquet")
-    )
+    reader = spark.readStream.schema(schemas.EVENT_MESSAGES).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    return reader.parquet(_log_path(source_dir, table))
 
 
 def read_kafka_messages(spark: SparkSession, bootstrap_servers: str, topic: str, starting_offsets: str = "earliest") -> DataFrame:
@@ -71,11 +78,28 @@ def read_kafka_messages(spark: SparkSession, bootstrap_servers: str, topic: str,
 
 def read_event_log(spark: SparkSession, source_dir: str, table: str = EVENTS_TABLE) -> DataFrame:
     """The same messages as a batch table."""
-    return spark.read.schema(schemas.EVENT_MESSAGES).option("pathGlobFilter", f"{table}*.parquet").parquet(source_dir)
+    return spark.read.schema(schemas.EVENT_MESSAGES).parquet(_log_path(source_dir, table))
+
 
+def _numeral(name: str, dtype: str) -> Column:
+    text = F.col("_f")[name]
+    sent_as_number = F.col("_n")[name].isNotNull() & text.rlike(_JSON_NUMBER)
+    return F.when(sent_as_number | text.rlike(_NUMERAL), text.try_cast(dtype))
 
-def _numeral(text: Column, dtype: str) -> Column:
-    return F.when(text.rlike(_NUMERAL), text.try_cast(dtype))
+
+def is_json_object(payload: str) -> Column:
+    """Whether a text is one JSON object, with nothing after it and no single quotes."""
+    strict = {"columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false"}
+    read = F.from_json(payload, "_corrupt string", strict)["_corrupt"].isNull()
+    alone = F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1
+    return F.coalesce(read & alone & F.json_object_keys(payload).isNotNull(), F.lit(False))
+
+
+def text_field(payload: str, name: str) -> Column:
+    """A top-level field of a JSON object if it is a JSON string, else null."""
+    value = F.try_parse_json(payload)
+    kind = F.schema_of_variant(F.try_variant_get(value, f"$.{name}", "variant"))
+    return F.when(kind == "STRING", F.try_variant_get(value, f"$.{name}", "string"))
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
@@ -93,22 +117,21 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     parsed = messages.select(
         *MESSAGE_COLUMNS,
         "payload",
-        F.json_object_keys(F.col("payload")).isNotNull().alias("readable"),
+        is_json_object("payload").alias("readable"),
         F.from_json(F.col("payload"), _FIELDS_AS_TEXT).alias("_f"),
+        F.from_json(F.col("payload"), _FIELDS_AS_NUMBERS).alias("_n"),
+        text_field("payload", "SG_UF").alias("_state"),
     )
-    # The parse echoes any JSON value as text; the state counts only when it
-    # was sent as a JSON string, which shows in the payload as a quote after the key.
-    state_is_text = F.col("payload").rlike(r'"SG_UF"\s*:\s*"')
     converted = parsed.select(
         *MESSAGE_COLUMNS,
         "payload",
         "readable",
         *[
-            (F.when(state_is_text, F.col("_f")[name]) if name == "SG_UF" else _numeral(F.col("_f")[name], "double")).alias(name)
+            (F.col("_state") if name == "SG_UF" else _numeral(name, "double")).alias(name)
             for name in config.EVENT_FIELDS
         ],
         # Integers also go through an exact decimal, so large ids keep every digit.
-        *[_numeral(F.col("_f")[name], "decimal(38,10)").alias(f"_exact_{name}") for name in config.EVENT_INTEGER_FIELDS],
+        *[_numeral(name, "decimal(38,10)").alias(f"_exact_{name}") for name in config.EVENT_INTEGER_FIELDS],
     )
 
     def typed(name: str) -> Column:
@@ -138,7 +161,7 @@ def quarantine_rules():
     return [
         ("unreadable", ~F.col("readable")),
         ("missing_field", missing),
-        ("bad_state", ~F.col("SG_UF").rlike("^[A-Z]{2}$")),
+        ("bad_state", ~F.col("SG_UF").rlike(r"^[A-Z]{2}\z")),
         ("score_range", (score < low) | (score > high)),
         ("flag_mismatch", F.col("IN_ALFABETIZADO") != literacy_flag(score)),
     ]
@@ -149,11 +172,6 @@ def with_quarantine_reason(parsed: DataFrame) -> DataFrame:
     return parsed.withColumn("reason", first_failing_rule(quarantine_rules()))
 
 
-def clean_events(parsed: DataFrame) -> DataFrame:
-    """Usable events: readable, all fields present, state well formed, score in range."""
-    return readable_events(with_quarantine_reason(parsed).where(F.col("reason").isNull()))
-
-
 def delay_seconds(produced: str = "produzido_em", received: str = "recebido_em") -> Column:
     """Seconds from production to arrival, with microsecond precision."""
     return (F.unix_micros(F.col(received)) - F.unix_micros(F.col(produced))).cast("double") / F.lit(1_000_000.0)

@@ -183,11 +183,12 @@ def store_running_rate(stream: DataFrame, path: str, checkpoint: str) -> None:
 def dedup_copies(parsed: DataFrame) -> DataFrame:
     """Readable events with redelivered copies removed, keeping each set's smallest ``seq``.
 
-    Copies share payload text and producer time (null equal to null); one
-    aggregation per copy set, whatever order the copies arrived in.
+    Copies share payload text and producer time (null equal to null).  They are
+    grouped by a digest of the payload, so long texts are neither sorted nor
+    compared, whatever order the copies arrived in.
     """
     readable = parsed.where(F.col("readable"))
-    kept = readable.groupBy("payload", "produzido_em").agg(
+    kept = readable.groupBy(F.sha2("payload", 256).alias("copy"), "produzido_em").agg(
         F.min_by(F.struct(*ev.EVENT_COLUMNS), F.col("seq")).alias("e")
     )
     return kept.select("e.*")
@@ -307,6 +308,33 @@ def event_monthly_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return monthly_summary(stream_land_events(spark, source_dir))
 
 
+def redelivery_shares(messages: DataFrame) -> DataFrame:
+    """Per producer and arrival month (UTC): readable messages, redelivered ones and their share.
+
+    A message is a redelivery if a copy of it (same payload and producer time) has a
+    smaller ``seq``, in whatever month that one arrived.  The producer is the payload's
+    ORIGEM when it is a JSON string; other messages form a group of their own.
+    """
+    copy = [F.sha2("payload", 256).alias("copy"), "produzido_em"]
+    readable = messages.where(ev.is_json_object("payload"))
+    month = [arrival_year(F.col("recebido_em")).alias("year"), arrival_month(F.col("recebido_em")).alias("month")]
+    rows = readable.select("seq", *copy, ev.text_field("payload", "ORIGEM").alias("origem"), *month)
+    sent = rows.groupBy("copy", "produzido_em", "origem", "year", "month").agg(F.count(F.lit(1)).alias("n"), F.min("seq").alias("seq"))
+    # Of all months a message arrived in, the one with its first copy has one redelivery fewer.
+    first = sent.groupBy("copy", "produzido_em").agg(
+        F.min_by(F.struct("origem", "year", "month"), "seq").alias("first")
+    ).groupBy("first").agg(F.count(F.lit(1)).alias("firsts")).select("first.*", "firsts")
+    totals = sent.groupBy("origem", "year", "month").agg(F.sum("n").alias("mensagens"))
+    both = totals.withColumn("firsts", F.lit(0)).unionByName(first.withColumn("mensagens", F.lit(0)))
+    out = both.groupBy("origem", "year", "month").agg(F.sum("mensagens").alias("mensagens"), (F.sum("mensagens") - F.sum("firsts")).alias("reenviadas"))
+    return out.withColumn("share", share_pct("reenviadas", "mensagens"))
+
+
+def event_duplicate_rate_by_source(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of redelivered messages per producer and arrival month."""
+    return redelivery_shares(ev.read_event_log(spark, source_dir))
+
+
 def lag_quantiles(messages: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate 50th, 95th and 99th percentiles of delivery delay per arrival month."""
     timed = messages.where(F.col("produzido_em").isNotNull()).withColumn("_d", ev.delay_seconds())

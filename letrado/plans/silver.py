@@ -15,7 +15,7 @@ from letrado.operators.filters import exclude_value, keep_equal
 from letrado.operators.joins import checked_left_join, fanout_report, guard_left_join
 from letrado.plans.bronze import land_years
 from letrado.plans.lake import Lake, report
-from letrado.sources.sinks import write_year_partitions
+from letrado.sources.sinks import observed_counts, write_year_partitions
 from letrado.sources.tables import raw_table, scan_years
 
 JOIN_KEYS = ("ano", "id_municipio", "rede")
@@ -201,11 +201,13 @@ def store(df: DataFrame, lake: Lake, name: str, years: Sequence[int] = config.YE
 
 
 def _report_steps(name: str, steps: dict[str, Observation]) -> None:
-    for step, obs in steps.items():
-        report("silver %s %s rows=%s", name, step, obs.get.get("rows"))
-    if "before" in steps:
-        removed = steps["before"].get["rows"] - steps["after"].get["rows"]
-        report("silver %s repeated rows removed=%s", name, removed)
+    rows = {step: observed_counts(obs).get("rows") for step, obs in steps.items()}
+    for step, n in rows.items():
+        report("silver %s %s rows=%s", name, step, n)
+    # Without any row left Spark may observe nothing, and nothing was repeated.
+    for first, last in (("before", "after"), ("present", "distinct")):
+        if rows.get(first) is not None and rows.get(last) is not None:
+            report("silver %s repeated rows removed=%s", name, rows[first] - rows[last])
 
 
 def _silver_job(spark: SparkSession, source_dir: str, name: str, clean) -> DataFrame:
@@ -213,9 +215,6 @@ def _silver_job(spark: SparkSession, source_dir: str, name: str, clean) -> DataF
     df = clean(landed(spark, source_dir, name), steps)
     out = store(df, Lake.for_source(spark, source_dir), name)
     _report_steps(name, steps)
-    if "present" in steps:
-        removed = steps["present"].get["rows"] - steps["distinct"].get["rows"]
-        report("silver %s repeated rows removed=%s", name, removed)
     return out
 
 

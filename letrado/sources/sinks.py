@@ -4,10 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 
+def observed_counts(obs: Observation) -> dict[str, int]:
+    """Counts observed by a finished write; empty if Spark found that no row was left.
+
+    Adaptive execution then drops the rest of the plan, the observation with it,
+    and reading it fails.
+    """
+    try:
+        return {k: int(v) for k, v in obs.get.items()}
+    except Py4JJavaError:
+        return {}
+
+
 def write_year_partitions(df: DataFrame, path: str, year_col: str, years: Sequence[int]) -> dict[int, int]:
     """Replace exactly the listed years' partitions of a table with ``df``'s rows.
 
@@ -27,7 +40,8 @@ def write_year_partitions(df: DataFrame, path: str, year_col: str, years: Sequen
         .partitionBy("year")
         .parquet(path)
     )
-    counts = {int(k): int(v) for k, v in obs.get.items()}
+    seen = observed_counts(obs)
+    counts = {y: seen.get(str(y), 0) for y in years}
     empty_schema = out.drop("year").schema
     for year, n in counts.items():
         if n == 0:
@@ -40,4 +54,4 @@ def write_table(df: DataFrame, path: str) -> int:
     """Replace an unpartitioned table; returns the rows written."""
     obs = Observation("rows")
     df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
-    return int(obs.get["rows"])
+    return observed_counts(obs).get("rows", 0)

@@ -62,6 +62,10 @@ def compact_streaming_partitions(spark: SparkSession, source_dir: str) -> DataFr
 
 
 UPSERT_COLUMNS = ("id_aluno", "ano", "sigla_uf", "id_municipio", "id_escola", "rede", "vl_proficiencia_lp", "in_alfabetizado", "origem")
+STORED_PUPILS = (
+    "id_aluno bigint, sigla_uf string, id_municipio bigint, id_escola bigint, rede string, "
+    "vl_proficiencia_lp double, in_alfabetizado bigint, origem string, ano bigint"
+)
 
 
 def latest_event_per_pupil(deduped: DataFrame) -> DataFrame:
@@ -87,26 +91,33 @@ def latest_event_per_pupil(deduped: DataFrame) -> DataFrame:
     )
 
 
-def upsert_pupils(pupils: DataFrame, updates: DataFrame, key=("id_aluno", "ano")) -> DataFrame:
-    """Merge: update rows whose key has an update, insert the other updates, keep the rest.
+def merge_into_stored(spark: SparkSession, path: str, updates: DataFrame) -> list[int]:
+    """Merge ``updates`` into the pupil table at ``path``, stored by year; returns the years rewritten.
 
-    An anti join keeps the stored rows without an update and a union adds the
-    updates; both sides are shuffled on the key, which pupil ids spread evenly.
-    The result depends only on its inputs, so replaying the merge changes nothing.
+    Only partitions of years with updates are read and replaced; all other files stay as
+    they are.  The merged rows are kept in the checkpoint folder before the old ones are
+    replaced, since Spark cannot overwrite what it is reading.
     """
-    kept = pupils.join(updates.select(*key), list(key), "left_anti").select(
-        *[c for c in UPSERT_COLUMNS if c != "origem"]
-    ).withColumn("origem", F.lit("lote"))
-    return kept.unionByName(updates.select(*UPSERT_COLUMNS))
+    updates = updates.checkpoint()
+    years = sorted(r["ano"] for r in updates.select("ano").distinct().collect())
+    if years:
+        stored = spark.read.schema(STORED_PUPILS).parquet(path).where(F.col("ano").isin(years))
+        unmatched = stored.join(updates.select("id_aluno", "ano"), ["id_aluno", "ano"], "left_anti")
+        merged = unmatched.select(*UPSERT_COLUMNS).unionByName(updates.select(*UPSERT_COLUMNS)).checkpoint()
+        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ano").parquet(path)
+    return years
 
 
 def events_upsert_students(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Merge clean streamed events into the pupil table and store the result."""
+    """Store the cleaned pupils by year, merge clean streamed events into them, and return the table.
+
+    The table starts from the cleaned pupils each time, so the result never depends on an
+    earlier run; a team that keeps it calls :func:`merge_into_stored` alone.
+    """
     lake = Lake.for_source(spark, source_dir)
     updates = latest_event_per_pupil(jobs.stream_dedup_events(spark, source_dir))
-    merged = upsert_pupils(silver_tables(spark, source_dir).alunos, updates)
-    path = lake.path("serving", "alunos_eventos")
-    merged.write.mode("overwrite").parquet(path)
-    out = spark.read.schema(merged.schema).parquet(path)
-    report("serving alunos_eventos written")
-    return out
+    path = lake.path("serving", "alunos_eventos_por_ano")
+    pupils = silver_tables(spark, source_dir).alunos.withColumn("origem", F.lit("lote")).select(*UPSERT_COLUMNS)
+    pupils.write.mode("overwrite").partitionBy("ano").parquet(path)
+    report("serving alunos_eventos years merged=%s", merge_into_stored(spark, path, updates))
+    return spark.read.schema(STORED_PUPILS).parquet(path).select(*UPSERT_COLUMNS)

@@ -33,7 +33,7 @@ from letrado.plans.lake import Lake, report
 from letrado.operators.joins import null_safe_left_join
 from letrado.plans.silver import SilverTables, silver_tables
 from letrado.session import broadcast_row_limit
-from letrado.sources.sinks import write_table, write_year_partitions
+from letrado.sources.sinks import observed_counts, write_table, write_year_partitions
 from letrado.sources.tables import scan_years
 
 PART_GRAIN = ("ano", "sigla_uf", "id_municipio", "rede")
@@ -229,13 +229,13 @@ class GoldTables:
     indicadores_rede: DataFrame
 
 
-def gold_from_parts(parts: DataFrame, municipal_targets_df: DataFrame, uf: DataFrame, state_targets: DataFrame) -> GoldTables:
+def gold_from_parts(parts: DataFrame, municipal_targets_df: DataFrame, uf: DataFrame, state_targets: DataFrame, years: Sequence[int] = config.YEARS) -> GoldTables:
     """Build the four indicator tables from the pupil parts and the cleaned side tables."""
     municipal = municipal_indicators(parts, municipal_targets_df)
     return GoldTables(
         indicadores_municipio=municipal,
         indicadores_uf=state_indicators(parts, uf, state_targets),
-        evolucao_temporal=year_comparison(municipal, municipal_targets_df),
+        evolucao_temporal=year_comparison(municipal, municipal_targets_df, years),
         indicadores_rede=network_indicators(parts),
     )
 
@@ -285,7 +285,8 @@ def store_evolution(df: DataFrame, lake: Lake) -> DataFrame:
         F.count_if(F.col("melhorou") == 0).alias("not_improved"),
     )
     write_table(observed, path)
-    report("gold evolucao_temporal improved=%s not_improved=%s", obs.get["improved"], obs.get["not_improved"])
+    seen = observed_counts(obs)
+    report("gold evolucao_temporal improved=%s not_improved=%s", seen.get("improved", 0), seen.get("not_improved", 0))
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -790,6 +790,42 @@ def municipal_target_trajectory(spark: SparkSession, source_dir: str) -> DataFra
     return target_trajectory(g.indicadores_municipio, g.evolucao_temporal)
 
 
+def equity_gaps(pupils: DataFrame) -> DataFrame:
+    """Urban-rural and state-municipal gaps in literacy inside each municipality and year, ranked.
+
+    A rate without pupils is null, and so is a difference with such a rate.
+    ``posicao`` ranks municipalities of a year by their larger difference; ties share a rank.
+    """
+    sides = {
+        "taxa_urbana": F.col("tp_localizacao") == 1,
+        "taxa_rural": F.col("tp_localizacao") == 2,
+        "taxa_estadual": F.col("rede") == "Estadual",
+        "taxa_municipal": F.col("rede") == "Municipal",
+    }
+    sums = []
+    for name, inside in sides.items():
+        sums += [F.sum(F.when(inside, F.col("in_alfabetizado"))).alias(f"{name}_sim"), F.count_if(inside).alias(f"{name}_n")]
+    rows = pupils.where(F.col("ano").isNotNull() & F.col("id_municipio").isNotNull()).groupBy("ano", "id_municipio").agg(*sums)
+    rates = rows.select("ano", "id_municipio", *[rate_pct(f"{n}_sim", f"{n}_n").alias(n) for n in sides])
+    gaps = rates.withColumns({
+        "diferenca_localizacao": round2(F.col("taxa_urbana") - F.col("taxa_rural")),
+        "diferenca_rede": round2(F.col("taxa_estadual") - F.col("taxa_municipal")),
+    }).withColumn("maior_diferenca", F.greatest(F.abs("diferenca_localizacao"), F.abs("diferenca_rede")))
+    # Ranks come from the counts of equal values, of which a year has 10,001 at most.
+    values = gaps.where("maior_diferenca is not null").groupBy("ano", "maior_diferenca").agg(F.count(F.lit(1)).alias("n"))
+    above = Window.partitionBy("ano").orderBy(F.desc("maior_diferenca")).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = values.select("ano", "maior_diferenca", (F.coalesce(F.sum("n").over(above), F.lit(0)) + 1).cast("int").alias("posicao"))
+    return gaps.join(ranks, ["ano", "maior_diferenca"], "left").select(
+        "ano", "id_municipio", "taxa_urbana", "taxa_rural", "diferenca_localizacao",
+        "taxa_estadual", "taxa_municipal", "diferenca_rede", "maior_diferenca", "posicao",
+    )
+
+
+def municipal_equity_gap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where inequality inside a municipality is largest, by location and by network."""
+    return equity_gaps(silver_tables(spark, source_dir).alunos)
+
+
 def school_network_inequality_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Uneven schools inside each municipal network."""
     return school_network_inequality(verified_students(spark, source_dir))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from letrado import config
-from letrado.functions.expressions import round2
+from letrado.functions.expressions import exact_mean, round2
 from letrado.plans import gold
 
 # The cluster features carry two decimals, so their sums are exact in this decimal.
@@ -72,11 +72,16 @@ def kmeans_fixed_point(points: DataFrame, k: int = 4, seed: int = 7, max_iter: i
     from pyspark.ml.feature import VectorAssembler
 
     points = points.checkpoint()
-    distinct = points.select(*CLUSTER_FEATURES).distinct().limit(k).count()
-    k = max(1, min(k, distinct))
-    vec = VectorAssembler(inputCols=list(CLUSTER_FEATURES), outputCol="_v").transform(points)
-    model = KMeans(k=k, seed=seed, featuresCol="_v", maxIter=50).fit(vec)
-    centroids = [tuple(float(x) for x in c) for c in model.clusterCenters()]
+    few = [tuple(map(float, r)) for r in points.select(*CLUSTER_FEATURES).distinct().limit(k).collect()]
+    k = len(few)
+    if k > 1:
+        vec = VectorAssembler(inputCols=list(CLUSTER_FEATURES), outputCol="_v").transform(points)
+        model = KMeans(k=k, seed=seed, featuresCol="_v", maxIter=50).fit(vec)
+        centroids = [tuple(float(x) for x in c) for c in model.clusterCenters()]
+    else:
+        # One distinct point is its own centre; without points any centre will do.
+        centroids = few or [(0.0,) * len(CLUSTER_FEATURES)]
+        k = 1
     while len(centroids) < k:
         centroids.append(centroids[-1])
     for _ in range(max_iter):
@@ -87,10 +92,12 @@ def kmeans_fixed_point(points: DataFrame, k: int = 4, seed: int = 7, max_iter: i
             if i in means:
                 new.append(means[i])
             else:
-                new.append(_farthest(assigned, centroids))
+                new.append(_farthest(assigned, centroids) if few else centroids[i])
         if new == centroids:
             break
         centroids = new
+    else:
+        raise RuntimeError(f"the cluster centres still moved after {max_iter} rounds")
     assigned = points.withColumn("cluster", _nearest(centroids).cast("int"))
     lookup = F.create_map(*[x for i, c in enumerate(centroids) for x in (F.lit(i), F.array(*[F.lit(v) for v in c]))])
     centre = lookup[F.col("cluster")]
@@ -162,12 +169,16 @@ SCENARIOS = (
 def scenario_projections(municipal: DataFrame, evolution: DataFrame, year: int = 2024) -> DataFrame:
     """Projected 2030 rate of each municipal network under each scenario.
 
+    A network with several 2030 targets is held against the highest.
+
     Scenarios are an array column exploded per row, so no table of scenarios
     is joined to the data.  Projections stay within 0 to 100.
     """
     base = municipal.where((F.col("ano") == year) & F.col("meta_mun_alf_2030").isNotNull()).select(
         "id_municipio", "rede", "taxa_real_calculada", "meta_mun_alf_2030"
-    ).distinct()
+    ).groupBy("id_municipio", "rede").agg(
+        F.max("taxa_real_calculada").alias("taxa_real_calculada"), F.max("meta_mun_alf_2030").alias("meta_mun_alf_2030")
+    )
     change = evolution.select("id_municipio", "rede", "variacao").where(F.col("variacao").isNotNull()).distinct()
     rows = base.join(change, ["id_municipio", "rede"], "left")
     years_left = float(config.TARGET_HORIZON - year)
@@ -187,7 +198,7 @@ def scenario_summary(projections: DataFrame) -> DataFrame:
     agg = projections.where(F.col("ganho_anual").isNotNull()).groupBy("cenario", "rede").agg(
         F.count(F.lit(1)).cast("bigint").alias("municipios"),
         F.sum("atinge_meta").cast("bigint").alias("atingem_meta"),
-        F.avg("projecao_2030").alias("taxa_media_2030"),
+        exact_mean(F.sum(F.col("projecao_2030").cast(_FEATURE_DECIMAL)), F.count("projecao_2030")).alias("taxa_media_2030"),
     )
     return agg.withColumn("share_atingem", round2(F.lit(100.0) * F.col("atingem_meta") / F.col("municipios"))).withColumn(
         "taxa_media_2030", round2("taxa_media_2030")

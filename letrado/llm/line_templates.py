@@ -8,12 +8,19 @@ template recurs across documents is boilerplate and is dropped.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import re
+from hashlib import blake2b
+from zlib import crc32
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from letrado.llm.tables import documents, small_side, stored
+from letrado.llm.tables import documents, map_texts, small_side, stored
 
 FIELD = "*"
+DIGIT = re.compile("[0-9]")
 LEADING_WORDS = 3
 MIN_DOCUMENTS = 10
 # A template keeps at least this share of its words; with fewer a line stands for itself.
@@ -22,29 +29,61 @@ MIN_CONSTANT = 0.7
 MAX_COPIES = 0.5
 
 
-def _key() -> Column:
-    return F.struct("doc_id", F.xxhash64("text").alias("digest")).alias("key")
+def _hash(data: bytes) -> int:
+    return int.from_bytes(blake2b(data, digest_size=8).digest(), "little", signed=True)
 
 
-def split_lines(docs: DataFrame) -> DataFrame:
-    """Lines with a word: ``key`` of the document, line ``number`` from 0, ``words``, ``leaf`` and ``line`` (hashes).
+def template_words(line: str) -> list[str]:
+    """Words of a line; one with a digit is a variable field."""
+    words = line.split()
+    return [FIELD if DIGIT.search(w) else w for w in words] if DIGIT.search(line) else words
+
 
-    ``sketch`` is the same for nearly all copies of a document, near copies included: the
-    smallest hash of its sentences.
+def text_lines(text: str) -> tuple[int, list[tuple[int, int, int]]]:
+    """The text's ``sketch``, and number, leaf and hash of each of its lines with a word.
+
+    The sketch is the smallest checksum of a sentence, so nearly all copies of a document
+    share it, near copies included.
     """
-    sketch = F.array_min(F.transform(F.split("text", r"[.\n]+"), lambda s: F.xxhash64(F.trim(s))))
-    rows = docs.where("text is not null").select(_key(), sketch.alias("sketch"), F.posexplode(F.split("text", "\n")).alias("number", "raw"))
-    masked = F.when(F.col("raw").rlike("[0-9]"), F.regexp_replace("raw", r"[^\s]*[0-9][^\s]*", FIELD)).otherwise(F.col("raw"))
-    rows = rows.select("key", "sketch", "number", F.split(F.regexp_replace(masked, r"^\s+|\s+$", ""), r"\s+").alias("words")).where("words[0] != ''")
-    leaf = F.xxhash64(F.size("words"), F.slice("words", 1, LEADING_WORDS))
-    return rows.select("*", leaf.alias("leaf"), F.xxhash64("words").alias("line"))
+    out = []
+    for number, line in enumerate(text.split("\n")):
+        if words := template_words(line):
+            leaf = f"{len(words)} {' '.join(words[:LEADING_WORDS])}"
+            out.append((number, _hash(leaf.encode()), _hash(" ".join(words).encode())))
+    return min(map(crc32, filter(None, text.encode().replace(b"\n", b".").split(b"."))), default=0), out
+
+
+def split_lines(docs: DataFrame) -> DataFrame:
+    """Lines with a word: ``key`` of the document, ``sketch``, ``number`` from 0, ``leaf`` and ``line`` (hashes)."""
+
+    def make():
+        def work(texts: list[str]) -> list[pa.Array]:
+            found = [text_lines(t) for t in texts]
+            ends = pa.array(np.cumsum([0, *(len(f[1]) for f in found)]), pa.int32())
+            columns = np.array([row for f in found for row in f[1]], np.int64).reshape(-1, 3).T
+            lists = [pa.ListArray.from_arrays(ends, pa.array(c).cast(k)) for c, k in zip(columns, (pa.int32(), pa.int64(), pa.int64()), strict=True)]
+            return [pa.array([f[0] for f in found], pa.int64()), *lists]
+
+        return work
 
+    keyed = docs.select(F.struct("doc_id", F.xxhash64("text").alias("digest")).alias("key"), "text")
+    lists = map_texts(keyed, make, "sketch bigint, number array<int>, leaf array<bigint>, line array<bigint>")
+    return lists.select("key", "sketch", F.inline(F.arrays_zip("number", "leaf", "line")))
 
-def line_templates(lines: DataFrame, leaves: DataFrame, min_documents: int) -> DataFrame:
+
+def line_templates(docs: DataFrame, seen: DataFrame, leaves: DataFrame, min_documents: int) -> DataFrame:
     """The ``template`` (a hash) of every distinct line in the given leaves."""
-    own = lines.join(small_side(leaves), "leaf").groupBy("leaf", "line")
-    distinct = stored(own.agg(F.first("words").alias("words"), F.count(F.lit(1)).alias("n")))
-    tokens = distinct.select("leaf", "line", "n", F.posexplode("words").alias("place", "word"))
+    own = seen.join(small_side(leaves), "leaf").groupBy("leaf", "line")
+    distinct = own.agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "number")).alias("one"))
+    wanted = stored(distinct.select("leaf", "line", "n", F.col("one.number").alias("number"), F.col("one.key.*")).withColumnsRenamed({"doc_id": "__doc", "digest": "__digest"}))
+    same = docs["doc_id"].eqNullSafe(wanted["__doc"]) & (F.xxhash64(docs["text"]) == wanted["__digest"])
+    texts = docs.join(small_side(wanted), same).select("leaf", "line", "n", F.get(F.split("text", "\n"), F.col("number")).alias("text"))
+
+    def make():
+        return lambda lines: [pa.array(list(map(template_words, lines)), pa.list_(pa.string()))]
+
+    words = stored(map_texts(texts, make, "words array<string>").dropDuplicates(["leaf", "line"]))
+    tokens = words.select("leaf", "line", "n", F.posexplode("words").alias("place", "word"))
     common = tokens.groupBy("leaf", "place", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= min_documents).drop("n").withColumn("kept", F.col("word"))
     fields = tokens.join(common, ["leaf", "place", "word"], "left").groupBy("leaf", "line")
     made = fields.agg(F.sort_array(F.collect_list(F.struct("place", F.coalesce("kept", F.lit(FIELD)).alias("word")))).alias("t"), F.count("kept").alias("constant"))
@@ -58,10 +97,9 @@ def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Data
     Whole copies of a document do not make its lines boilerplate: a template that mostly
     stands in copies of one document stays.
     """
-    lines = split_lines(docs)
-    seen = stored(lines.drop("words"))
+    seen = stored(split_lines(docs))
     leaves = seen.groupBy("leaf", "sketch").agg(F.lit(1).alias("one")).groupBy("leaf").count().where(F.col("count") >= min_documents / 2).select("leaf")
-    templates = stored(line_templates(lines, stored(leaves), min_documents))
+    templates = stored(line_templates(docs, seen, stored(leaves), min_documents))
     found = seen.join(small_side(templates), ["leaf", "line"]).select("key", "sketch", "number", "template")
     sizes = found.select("template", "sketch", "key").distinct().groupBy("template", "sketch").count()
     sums = sizes.groupBy("template").agg(F.sum("count").alias("n"), F.max("count").alias("most"))

@@ -16,13 +16,16 @@ from letrado.sources.tables import raw_table
 
 WINDOW = 10
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+WORD_OF_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
 def words(text: str | Column) -> Column:
     """Words of a text, A-Z in lower case; null has none."""
     text = F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))
-    return F.regexp_extract_all(F.translate(text, CAPITALS, SMALL), F.lit(WORD), F.lit(0))
+    # lower() also changes letters beyond A-Z, but is much faster where there are none.
+    small = F.when(F.octet_length(text) == F.char_length(text), F.lower(text)).otherwise(F.translate(text, CAPITALS, SMALL))
+    return F.regexp_extract_all(small, F.lit(WORD), F.lit(0))
 
 
 def item_windows(items: DataFrame, size: int = WINDOW) -> DataFrame:
@@ -91,7 +94,7 @@ def hits(docs: DataFrame, items: DataFrame, size: int = WINDOW) -> DataFrame:
     hit = small_side(stored(hit.withColumnsRenamed({"doc_id": "__doc", "digest": "__digest"})))
     joined = docs.join(hit, docs["doc_id"].eqNullSafe(hit["__doc"]) & (digest == hit["__digest"]), "left")
     return joined.withColumns({
-        "n_words": F.size(words("text")).cast("bigint"),
+        "n_words": F.coalesce(F.regexp_count("text", F.lit(WORD_OF_ANY_CASE)), F.lit(0)).cast("bigint"),
         "n_hit": F.coalesce("__hit", F.lit(0)).cast("bigint"),
         "item_ids": F.coalesce("__items", F.array().cast("array<string>")),
     }).drop("__doc", "__digest", "__hit", "__items")

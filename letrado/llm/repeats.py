@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from letrado.llm.near_copies import ODD, mix
-from letrado.llm.tables import documents, map_texts, small_side, stored
+from letrado.llm.tables import documents, map_texts, stored
 
 LENGTH = 200
 # An anchor is the string's run of 32 bytes with the smallest hash.
@@ -32,14 +32,14 @@ PLACE_BITS = np.uint64((1 << 28) - 1)
 def anchors(data: list[bytes], length: int = LENGTH) -> list[np.ndarray]:
     """Stretches of the texts whose strings share an anchor.
 
-    Arrays: text index, anchor and stretch (hashes), first string's start in the text, and
-    the number of strings.  A stretch ends ``length - 1`` bytes after its last string's start.
+    Arrays: text index, anchor and stretch (hashes), first string's start in the text, the
+    number of strings, and the anchor's place in the stretch.  A stretch ends ``length - 1`` bytes after its last string's start.
     """
     ends = np.cumsum([len(d) for d in data])
     raw = np.frombuffer(b"".join(data), np.uint8)
     n, gram = len(raw), min(GRAM, length)
     if n < length:
-        return [np.empty(0, np.int64)] * 5
+        return [np.empty(0, np.int64)] * 6
     up = np.cumprod(np.full(n, ODD[0]))
     down = np.cumprod(np.full(n, np.uint64(pow(int(ODD[0]), -1, 1 << 64))))
     sums = np.concatenate([[np.uint64(0)], np.cumsum((raw.astype(np.uint64) + np.uint64(1)) * up)])
@@ -56,28 +56,28 @@ def anchors(data: list[bytes], length: int = LENGTH) -> list[np.ndarray]:
     whole = start + length <= ends[text]
     start, place, text = start[whole], place[whole], text[whole]
     if not len(start):
-        return [np.empty(0, np.int64)] * 5
+        return [np.empty(0, np.int64)] * 6
     first = np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1]]))
     count = np.diff(np.append(first, len(start)))
     a, text = start[first], text[first]
     stretch = mix((sums[a + count - 1 + length] - sums[a]) * down[a] + count.astype(np.uint64))
-    return [text, grams[place[first]].view(np.int64), stretch.view(np.int64), a - (ends - [len(d) for d in data])[text], count]
+    return [text, grams[place[first]].view(np.int64), stretch.view(np.int64), a - (ends - [len(d) for d in data])[text], count, place[first] - a]
 
 
 def find_stretches(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """All stretches of ``docs`` (key, text): key, anchor, stretch, start, strings."""
-    names = ("anchor", "stretch", "start", "strings")
+    """All stretches of ``docs`` (key, text): key, anchor, stretch, start, strings, lead."""
+    names = ("anchor", "stretch", "start", "strings", "lead")
 
     def make():
         def work(texts: list[str]) -> list[pa.Array]:
             text, *columns = anchors([t.encode() for t in texts], length)
             ends = pa.array(np.concatenate([[0], np.cumsum(np.bincount(text, minlength=len(texts)))]).astype(np.int32))
-            kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32())
+            kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32())
             return [pa.ListArray.from_arrays(ends, pa.array(c).cast(k)) for c, k in zip(columns, kinds, strict=True)]
 
         return work
 
-    lists = map_texts(docs, make, "anchor array<bigint>, stretch array<bigint>, start array<int>, strings array<int>")
+    lists = map_texts(docs, make, "anchor array<bigint>, stretch array<bigint>, start array<int>, strings array<int>, lead array<int>")
     return lists.select("key", F.inline(F.arrays_zip(*names)))
 
 
@@ -94,13 +94,13 @@ def repeated_suffixes(data: np.ndarray, length: int) -> np.ndarray:
         while depth < length and rank.max() < 1 << 31:
             rank = rank * (rank.max() + 1) + np.roll(rank, -depth)
             depth *= 2
-        order = np.argsort(rank, kind="stable")
+        order = np.argsort(rank)
         own = rank[order]
         rank = np.empty(n, np.int64)
         rank[order] = np.cumsum(np.concatenate([[0], own[1:] != own[:-1]]))
         if depth >= length or rank[order[-1]] == n - 1:
             break
-    transform = data[order - 1]
+    transform = data[order - 1].astype(np.uint16)
     # Last-to-first mapping: where the suffix one symbol earlier stands.
     earlier = np.empty(n, np.int64)
     by_symbol = np.argsort(transform, kind="stable")
@@ -121,7 +121,7 @@ def repeated_suffixes(data: np.ndarray, length: int) -> np.ndarray:
         at = np.repeat(left - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
         last = at[following[at] >= np.repeat(new, sizes)]
         found = earlier[last] + 1
-        new = np.unique(found[~divided[found]])
+        new = found[~divided[found]]
         if not len(new):
             break
         divided[new] = True
@@ -170,20 +170,38 @@ def search_groups(pieces: DataFrame, length: int = LENGTH) -> DataFrame:
     return grouped.mapInArrow(run, "anchor bigint, stretch bigint, `from` int, `to` int")
 
 
+def with_equal_side(pieces: DataFrame, length: int) -> DataFrame:
+    """The ``pieces`` that can share a string with another of their group.
+
+    A string holds its anchor and at least half of its other bytes on one side of it, so
+    the bytes on that side must be equal in two pieces.
+    """
+    gram = min(GRAM, length)
+    half = (length - gram + 1) // 2
+    lead = F.col("lead")
+    right = F.when(lead + gram + half <= F.length("bytes"), F.xxhash64(F.lit(1), F.substring("bytes", lead + 1, F.lit(gram + half))))
+    left = F.when(lead >= half, F.xxhash64(F.lit(0), F.substring("bytes", lead + 1 - half, F.lit(gram + half))))
+    sides = pieces.select("anchor", "stretch", F.explode(F.array_compact(F.array(left, right))).alias("side"))
+    equal = sides.groupBy("anchor", "side").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    able = sides.join(equal, ["anchor", "side"]).select("anchor", "stretch").distinct()
+    return pieces.join(able, ["anchor", "stretch"])
+
+
 def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Per ``key`` of ``docs`` (key, text, with distinct keys) the ``ranges`` of bytes that repeated strings cover."""
     found = stored(find_stretches(docs, length))
     shared = found.groupBy("anchor").count().where("count > 1").select("anchor")
     rows = stored(found.join(shared, "anchor"))
     distinct = stored(
-        rows.groupBy("anchor", "stretch").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "start", "strings")).alias("one"))
+        rows.groupBy("anchor", "stretch").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "start", "strings", "lead")).alias("one"))
     )
     # Stretches that differ from others with their anchor need their bytes compared.
     groups = distinct.groupBy("anchor").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    open_ = distinct.join(groups, "anchor").select("one.key", "anchor", "stretch", "members", F.col("one.start").alias("start"), F.col("one.strings").alias("strings"))
-    wanted = open_.groupBy("key").agg(F.collect_list(F.struct("anchor", "stretch", "members", "start", "strings")).alias("cuts"))
+    open_ = distinct.join(groups, "anchor").select("one.key", "anchor", "stretch", "members", F.col("one.start").alias("start"), F.col("one.strings").alias("strings"), F.col("one.lead").alias("lead"))
+    wanted = open_.groupBy("key").agg(F.collect_list(F.struct("anchor", "stretch", "members", "start", "strings", "lead")).alias("cuts"))
     texts = docs.join(wanted, "key").select(F.encode("text", "UTF-8").alias("data"), F.explode("cuts").alias("c"))
     pieces = stored(texts.select("c.*", F.substring("data", F.col("c.start") + 1, F.col("c.strings") + length - 1).alias("bytes")))
+    pieces = stored(with_equal_side(pieces, length))
     small = search_groups(pieces.where(F.col("members") <= LARGE_GROUP), length)
     strings = pieces.where(F.col("members") > LARGE_GROUP).select("anchor", "stretch", "bytes", F.explode(F.sequence(F.lit(0), F.col("strings") - 1)).alias("from"))
     strings = strings.select("anchor", "stretch", "from", F.xxhash64(F.substring("bytes", F.col("from") + 1, F.lit(length))).alias("string"))
@@ -206,7 +224,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     # Repeated rows repeat each other, so every row needs a key of its own.
     rows = stored(docs.select(F.monotonically_increasing_id().alias("key"), "doc_id", F.coalesce("text", F.lit("")).alias("text")))
     ranges = stored(repeated_ranges(rows.select("key", "text"), length))
-    joined = rows.join(small_side(ranges, 20_000), "key", "left").select("doc_id", "text", "ranges")
+    joined = rows.join(ranges, "key", "left").select("doc_id", "text", "ranges")
 
     def run(batches):
         for batch in batches:

@@ -185,8 +185,13 @@ def linked_bags(docs: DataFrame, signed: DataFrame) -> DataFrame:
     """Group ``label`` of every bag (``node``) that is similar to another one."""
     nodes = signed.where("bag is not null").groupBy("bag").agg(F.min(F.struct("doc_id", "digest")).alias("one"), F.first("bands").alias("bands"))
     members = stored(nodes.select("bag", "one", F.explode("bands").alias("band")))
-    buckets = members.groupBy("band").agg(F.min("bag").alias("center"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    members = stored(members.join(buckets, "band"))
+    sizes = members.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    members = stored(members.join(sizes, "band"))
+    # The center of a bucket is the text that shares most bands with others: among the near
+    # copies of one text that is the text itself, which they resemble more than each other.
+    known = members.groupBy("bag").agg(F.sum("n").alias("shared"))
+    centers = members.join(known, "bag").groupBy("band").agg(F.max_by("bag", F.struct("shared", "bag")).alias("center"))
+    members = stored(members.drop("n").join(centers, "band"))
     wanted = stored(members.select("bag", "one.*").distinct().withColumnsRenamed({"doc_id": "__doc", "digest": "__digest"}))
     texts = docs.join(small_side(wanted), docs["doc_id"].eqNullSafe(F.col("__doc")) & (F.xxhash64("text") == F.col("__digest"))).select("bag", "text")
     lists = stored(shingle_lists(texts))

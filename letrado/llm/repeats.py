@@ -171,7 +171,7 @@ def search_groups(pieces: DataFrame, length: int = LENGTH) -> DataFrame:
 
 
 def with_equal_side(pieces: DataFrame, length: int) -> DataFrame:
-    """The ``pieces`` that can share a string with another of their group.
+    """The ``pieces`` that can share a string with another of their group, ``members`` being how many those are.
 
     A string holds its anchor and at least half of its other bytes on one side of it, so
     the bytes on that side must be equal in two pieces.
@@ -184,7 +184,8 @@ def with_equal_side(pieces: DataFrame, length: int) -> DataFrame:
     sides = pieces.select("anchor", "stretch", F.explode(F.array_compact(F.array(left, right))).alias("side"))
     equal = sides.groupBy("anchor", "side").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     able = sides.join(equal, ["anchor", "side"]).select("anchor", "stretch").distinct()
-    return pieces.join(able, ["anchor", "stretch"])
+    members = able.groupBy("anchor").agg(F.count(F.lit(1)).alias("members"))
+    return pieces.join(able, ["anchor", "stretch"]).join(members, "anchor")
 
 
 def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -196,9 +197,9 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         rows.groupBy("anchor", "stretch").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "start", "strings", "lead")).alias("one"))
     )
     # Stretches that differ from others with their anchor need their bytes compared.
-    groups = distinct.groupBy("anchor").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    open_ = distinct.join(groups, "anchor").select("one.key", "anchor", "stretch", "members", F.col("one.start").alias("start"), F.col("one.strings").alias("strings"), F.col("one.lead").alias("lead"))
-    wanted = open_.groupBy("key").agg(F.collect_list(F.struct("anchor", "stretch", "members", "start", "strings", "lead")).alias("cuts"))
+    groups = distinct.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
+    open_ = distinct.join(groups, "anchor").select("one.key", "anchor", "stretch", F.col("one.start").alias("start"), F.col("one.strings").alias("strings"), F.col("one.lead").alias("lead"))
+    wanted = open_.groupBy("key").agg(F.collect_list(F.struct("anchor", "stretch", "start", "strings", "lead")).alias("cuts"))
     texts = docs.join(wanted, "key").select(F.encode("text", "UTF-8").alias("data"), F.explode("cuts").alias("c"))
     pieces = stored(texts.select("c.*", F.substring("data", F.col("c.start") + 1, F.col("c.strings") + length - 1).alias("bytes")))
     pieces = stored(with_equal_side(pieces, length))

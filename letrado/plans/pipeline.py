@@ -84,7 +84,7 @@ def refresh(spark: SparkSession, source_dir: str, lake: Lake, years: Sequence[in
     # Gold: one aggregation of the stored integrated table, cut from its lineage
     # in the shared checkpoint folder and reused by every indicator table.
     parts = gold.stored_parts(gold.integrated_parts(integrado))
-    g = gold.gold_from_parts(parts, cleaned["meta_alfabetizacao_municipio"], cleaned["uf"], cleaned["meta_alfabetizacao_uf"])
+    g = gold.gold_from_parts(parts, cleaned["meta_alfabetizacao_municipio"], cleaned["uf"], cleaned["meta_alfabetizacao_uf"], years)
 
     def store_gold(name: str) -> None:
         if name == "evolucao_temporal":

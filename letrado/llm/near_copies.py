@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +23,9 @@ SIMILARITY = 0.8
 BANDS, ROWS = 20, 5
 PARTS = BANDS * ROWS
 
+# Texts, and shingles in all, that one side of a comparison of two blocks holds on average.
+BLOCK_TEXTS, BLOCK_SHINGLES = 256, 2_000_000
+
 # A-Z in lower case; letters, digits and bytes of non-ASCII characters stay; the rest separates words.
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 0 for b in range(256))
 ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F)]
@@ -119,31 +123,31 @@ def sign(docs: DataFrame) -> DataFrame:
 
 
 def shingle_lists(texts: DataFrame) -> DataFrame:
-    """Replace the text by ``shingles``: every shingle in order, repeated as often as it occurs."""
+    """Replace the text by ``shingles``, one distinct value for every occurrence, and their number ``length``.
+
+    The nth occurrence of a shingle has the same value in every text, so that the overlap
+    of two multisets is the number of values their lists share.
+    """
 
     def make():
         def work(texts: list[str]) -> list[pa.Array]:
             text, shingle, count = bags(texts)
-            ends = np.concatenate([[0], np.cumsum(np.bincount(text, count, len(texts)))])
-            return [pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(np.repeat(shingle, count).astype(np.int64)))]
+            nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+            values = np.repeat(shingle, count) + nth.astype(np.uint64) * ODD[0]
+            lengths = np.bincount(text, count, len(texts)).astype(np.int64)
+            ends = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+            return [pa.ListArray.from_arrays(ends, pa.array(values.view(np.int64))), pa.array(lengths)]
 
         return work
 
-    return map_texts(texts, make, "shingles array<bigint>")
+    return map_texts(texts, make, "shingles array<bigint>, length bigint")
 
 
 def _overlap(a: np.ndarray, b: np.ndarray) -> float:
-    """Weighted Jaccard similarity of two ordered lists with repeats."""
-    both = np.sort(np.concatenate([_numbered(a), _numbered(b)]))
+    """Weighted Jaccard similarity of two shingle lists."""
+    both = np.sort(np.concatenate([a, b]))
     shared = int((both[1:] == both[:-1]).sum())
-    return shared / (len(a) + len(b) - shared)
-
-
-def _numbered(a: np.ndarray) -> np.ndarray:
-    """Make the repeats of a value distinct, in the same way in every list."""
-    starts = np.flatnonzero(np.concatenate([[True], a[1:] != a[:-1]]))
-    nth = np.arange(len(a)) - np.repeat(starts, np.diff(np.append(starts, len(a))))
-    return (a.astype(np.uint64) + nth.astype(np.uint64) * ODD[0]) if nth.any() else a.astype(np.uint64)
+    return shared / (len(both) - shared)
 
 
 def similarities(pairs: DataFrame, lists: DataFrame) -> DataFrame:
@@ -159,6 +163,76 @@ def similarities(pairs: DataFrame, lists: DataFrame) -> DataFrame:
     return rows.mapInArrow(run, "a bigint, b bigint, similarity double")
 
 
+def overlaps(left: pa.ListArray, right: pa.ListArray, width: int = 4096) -> np.ndarray:
+    """Weighted Jaccard similarity of every list of ``left`` with every one of ``right``."""
+    sizes = [side.value_lengths().to_numpy() for side in (left, right)]
+    values = [side.flatten().to_numpy() for side in (left, right)]
+    common = np.intersect1d(*values)
+    shared = np.zeros((len(left), len(right)))
+    spots = []
+    for size, value in zip(sizes, values, strict=True):
+        row, column = np.repeat(np.arange(len(size)), size), np.searchsorted(common, value)
+        there = common[np.minimum(column, len(common) - 1)] == value if len(common) else np.zeros(len(value), bool)
+        order = np.argsort(column[there], kind="stable")
+        spots.append((row[there][order], column[there][order]))
+    # Products of 0/1 matrices count shared values, for some thousand values at a time.
+    for start in range(0, len(common), width):
+        marks = []
+        for size, (row, column) in zip(sizes, spots, strict=True):
+            some = slice(*np.searchsorted(column, [start, start + width]))
+            mark = np.zeros((len(size), width), np.float32)
+            mark[row[some], column[some] - start] = 1
+            marks.append(mark)
+        shared += marks[0] @ marks[1].T
+    return shared / np.maximum(sizes[0][:, None] + sizes[1][None, :] - shared, 1)
+
+
+def _joined_labels(rows: pa.Table) -> pa.Table:
+    """Links between the groups of two blocks: each label that a similar text ties to a smaller one."""
+    sides = [rows.filter(pc.equal(rows["side"], i)) for i in (0, 1)]
+    old = [side["label"].to_numpy() for side in sides]
+    new = [label.copy() for label in old]
+    if len(old[0]) and len(old[1]):
+        linked = overlaps(*[side["shingles"].combine_chunks() for side in sides]) >= SIMILARITY
+        x, y = np.nonzero(linked)
+        before = None
+        while before is None or any((n != b).any() for n, b in zip(new, before, strict=True)):
+            before = [n.copy() for n in new]
+            np.minimum.at(new[0], x, new[1][y])
+            np.minimum.at(new[1], y, new[0][x])
+    ties = np.unique(np.stack([np.concatenate(old), np.concatenate(new)], 1), axis=0)
+    ties = ties[ties[:, 0] != ties[:, 1]]
+    return pa.table({"a": pa.array(ties[:, 0], pa.int64()), "b": pa.array(ties[:, 1], pa.int64())})
+
+
+def links_in_blocks(placed: DataFrame, lists: DataFrame) -> DataFrame:
+    """Links (a, b) between groups whose texts share a bucket and are similar, found without a row per pair.
+
+    ``placed`` has each bucket's texts (band, bag) but its center, their similarity ``s`` to
+    the center and their group's ``label``.  Texts outside the bucket's largest group (``apart``)
+    are held against all others.  Both are cut into blocks of bounded size, and two blocks
+    are compared inside one task.  Texts whose similarities to the center differ by more
+    than 0.2 cannot be similar; strips of that width keep them from meeting.
+    """
+    strip = F.floor(F.col("s") / (1 - SIMILARITY + 1e-6))
+    members = placed.join(lists.select("bag", "length"), "bag").withColumn("strip", strip)
+    home = ["band", "strip", "apart"]
+    most = F.greatest(F.count(F.lit(1)) / BLOCK_TEXTS, F.sum("length") / BLOCK_SHINGLES)
+    counts = members.groupBy(*home).agg(F.ceil(most).alias("blocks"))
+    part = F.expr("pmod(xxhash64(bag), blocks)")
+    members = stored(members.join(counts, home).select(*home, part.alias("part"), "bag", "label"))
+    block = F.struct("apart", "strip", "part")
+    blocks = members.select("band", "strip", "apart", block.alias("block")).distinct()
+    near = F.explode(F.array(*[F.col("strip") + i for i in (-1, 0, 1)]))
+    pairs = blocks.where("apart").select("band", near.alias("strip"), F.col("block").alias("x"))
+    pairs = pairs.join(blocks.withColumnRenamed("block", "y"), ["band", "strip"]).where("not y.apart or x <= y")
+    sides = F.explode(F.array(*[F.struct(F.col(c).alias("block"), F.lit(i).alias("side")) for i, c in enumerate("xy")]))
+    rows = pairs.select("band", "x", "y", sides.alias("at")).select("band", F.xxhash64("x", "y").alias("pair"), "at.block", "at.side")
+    rows = rows.join(members.select("band", block.alias("block"), "bag", "label"), ["band", "block"])
+    rows = rows.join(lists.select("bag", "shingles"), "bag").select("band", "pair", "side", "label", "shingles")
+    return rows.groupBy("band", "pair").applyInArrow(_joined_labels, "a bigint, b bigint")
+
+
 def components(edges: DataFrame) -> DataFrame:
     """Smallest member (``label``) of each connected group, for every ``node`` of the edges (a, b).
 
@@ -209,14 +283,12 @@ def linked_bags(docs: DataFrame, signed: DataFrame) -> DataFrame:
         .select("band", "bag", "center", F.coalesce("similarity", F.lit(1.0)).alias("s"), F.coalesce("label", "bag").alias("label"))
     )
     placed = stored(placed)
-    groups = placed.groupBy("band", "label").count().groupBy("band").agg(F.max_by("label", "count").alias("main"), F.count(F.lit(1)).alias("n"))
-    open_ = placed.where("bag != center").join(groups.where("n > 1").select("band", "main"), "band")
-    x = open_.where("label != main").select("band", F.col("bag").alias("a"), F.col("label").alias("la"), F.col("s").alias("sa"))
-    y = open_.select("band", F.col("bag").alias("b"), F.col("label").alias("lb"), F.col("s").alias("sb"))
-    more = x.join(y, "band").where((F.col("la") != F.col("lb")) & (F.abs(F.col("sa") - F.col("sb")) <= 1 - SIMILARITY + 1e-9))
-    more = stored(more.selectExpr("greatest(a, b) as a", "least(a, b) as b").distinct())
-    late = similarities(more, lists).where(F.col("similarity") >= SIMILARITY).select("a", "b")
-    late = stored(late)
+    groups = placed.groupBy("band", "label").agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("bag").cast("decimal(20)")).alias("texts"))
+    groups = groups.groupBy("band").agg(F.max_by("label", F.struct("n", "label")).alias("main"), F.count(F.lit(1)).alias("n"), F.sum("texts").alias("texts"))
+    # Buckets of the same texts need one comparison.
+    groups = groups.where("n > 1").groupBy("texts").agg(F.min(F.struct("band", "main")).alias("one")).select("one.*")
+    rest = placed.where("bag != center").join(groups, "band").select("band", "bag", "s", "label", (F.col("label") != F.col("main")).alias("apart"))
+    late = stored(links_in_blocks(rest, lists))
     if late.isEmpty():
         return first
     return components(first.select(F.col("node").alias("a"), F.col("label").alias("b")).unionByName(late))

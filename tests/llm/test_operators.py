@@ -95,6 +95,29 @@ def test_near_copies(spark, docs, texts):
     assert sum(r.text == texts[0] for r in kept.collect()) == 1
 
 
+def test_near_copies_around_a_missing_text(spark, monkeypatch):
+    """Copies of a text, some with so many changes that only a few others resemble them."""
+    monkeypatch.setattr(near_copies, "BLOCK_TEXTS", 8)
+    rng = random.Random(8)
+    base, copies = prose(rng, 150).split(), []
+    for i in range(120):
+        words = list(copies[-1] if i % 3 == 2 else base)
+        for _ in range(rng.randint(0, 2) if i % 3 == 2 else rng.randint(0, 9)):
+            words[rng.randrange(len(words))] = f"new{rng.randrange(10**6)}"
+        copies.append(words)
+    bags = [Counter(zip(*[c[k:] for k in range(5)], strict=False)) for c in copies]
+    want = list(range(len(bags)))
+    for i, a in enumerate(bags):
+        for j, b in enumerate(bags[:i]):
+            if (a & b).total() >= 0.8 * (a | b).total():
+                low, high = sorted((want[i], want[j]))
+                want = [low if w == high else w for w in want]
+    assert 5 < len(set(want)) < 100
+    rows = spark.createDataFrame([(i, " ".join(c)) for i, c in enumerate(copies)], "doc_id bigint, text string")
+    got = {r.doc_id: r.class_id for r in near_copies.classes(rows).collect()}
+    assert [got[i] for i in range(len(want))] == want
+
+
 def test_signatures_estimate_weighted_similarity():
     rng = np.random.default_rng(3)
     a, b = rng.integers(1, 9, 400), rng.integers(1, 9, 400)

@@ -233,6 +233,13 @@ def links_in_blocks(placed: DataFrame, lists: DataFrame) -> DataFrame:
     return rows.groupBy("band", "pair").applyInArrow(_joined_labels, "a bigint, b bigint")
 
 
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node has one label and no label is a node itself."""
+    ends = links.select(F.col("node").alias("end"), F.lit(1).alias("up")).unionByName(links.select(F.col("label").alias("end"), F.lit(0).alias("up")))
+    ends = ends.groupBy("end").agg(F.sum("up").alias("ups"), F.min("up").alias("least"))
+    return ends.where("ups > 1 or (ups = 1 and least = 0)").isEmpty()
+
+
 def components(edges: DataFrame) -> DataFrame:
     """Smallest member (``label``) of each connected group, for every ``node`` of the edges (a, b).
 
@@ -241,7 +248,7 @@ def components(edges: DataFrame) -> DataFrame:
     of a group's extent.
     """
     links = stored(edges.selectExpr("greatest(a, b) as node", "least(a, b) as label").where("node != label").distinct())
-    while True:
+    while not _are_stars(links):
         # Larger neighbours move to the node's smallest neighbour, then smaller ones do.
         both = links.unionByName(links.select(F.col("label").alias("node"), F.col("node").alias("label")))
         low = both.groupBy("node").agg(F.least("node", F.min("label")).alias("low"))
@@ -249,10 +256,8 @@ def components(edges: DataFrame) -> DataFrame:
         large = stored(large.where("node != label").distinct())
         low = large.groupBy("node").agg(F.min("label").alias("low"))
         small = large.join(low, "node").select(F.col("label").alias("node"), F.col("low").alias("label")).unionByName(low.select("node", F.col("low").alias("label")))
-        small = stored(small.where("node != label").distinct())
-        if small.count() == links.count() and small.exceptAll(links).isEmpty():
-            return small
-        links = small
+        links = stored(small.where("node != label").distinct())
+    return links
 
 
 def linked_bags(docs: DataFrame, signed: DataFrame) -> DataFrame:

@@ -118,6 +118,17 @@ def test_near_copies_around_a_missing_text(spark, monkeypatch):
     assert [got[i] for i in range(len(want))] == want
 
 
+def test_connected_groups(spark):
+    rng = random.Random(5)
+    edges = [(rng.randrange(300), rng.randrange(300)) for _ in range(170)] + [(i, i + 1) for i in range(1000, 1060)]
+    want = {x: x for e in edges for x in e}
+    for a, b in edges:
+        low, high = sorted((want[a], want[b]))
+        want = {x: low if w == high else w for x, w in want.items()}
+    got = near_copies.components(spark.createDataFrame(edges, "a bigint, b bigint")).collect()
+    assert sorted((r.node, r.label) for r in got) == sorted((x, w) for x, w in want.items() if x != w)
+
+
 def test_signatures_estimate_weighted_similarity():
     rng = np.random.default_rng(3)
     a, b = rng.integers(1, 9, 400), rng.integers(1, 9, 400)

@@ -25,8 +25,6 @@ LEADING_WORDS = 3
 MIN_DOCUMENTS = 10
 # A template keeps at least this share of its words; with fewer a line stands for itself.
 MIN_CONSTANT = 0.7
-# At most this share of the documents with a template may be copies of one another.
-MAX_COPIES = 0.5
 
 
 def _hash(data: bytes) -> int:
@@ -92,18 +90,16 @@ def line_templates(docs: DataFrame, seen: DataFrame, leaves: DataFrame, min_docu
 
 
 def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-    """``key`` and ``numbers`` of the lines whose template stands in at least ``min_documents`` documents.
+    """``key`` and ``numbers`` of the lines whose template stands in at least ``min_documents`` different documents.
 
-    Whole copies of a document do not make its lines boilerplate: a template that mostly
-    stands in copies of one document stays.
+    Copies of a document count once, so copying a page does not make its lines boilerplate.
     """
     seen = stored(split_lines(docs))
-    leaves = seen.groupBy("leaf", "sketch").agg(F.lit(1).alias("one")).groupBy("leaf").count().where(F.col("count") >= min_documents / 2).select("leaf")
+    leaves = seen.groupBy("leaf", "sketch").agg(F.lit(1).alias("one")).groupBy("leaf").count().where(F.col("count") >= min_documents).select("leaf")
     templates = stored(line_templates(docs, seen, stored(leaves), min_documents))
     found = seen.join(small_side(templates), ["leaf", "line"]).select("key", "sketch", "number", "template")
-    sizes = found.select("template", "sketch", "key").distinct().groupBy("template", "sketch").count()
-    sums = sizes.groupBy("template").agg(F.sum("count").alias("n"), F.max("count").alias("most"))
-    recurring = stored(sums.where((F.col("n") >= min_documents) & (F.col("most") <= MAX_COPIES * F.col("n"))).select("template"))
+    groups = found.select("template", "sketch").distinct().groupBy("template").count()
+    recurring = stored(groups.where(F.col("count") >= min_documents).select("template"))
     return found.join(small_side(recurring), "template").groupBy("key").agg(F.collect_set("number").alias("numbers"))
 
 

@@ -178,6 +178,16 @@ def test_recurring_lines_go_and_copies_stay(spark):
         assert got[i] == (("\n".join([lines[0], lines[2]]), 1) if i < 12 else (text, 0))
 
 
+def test_recurring_lines_go_from_copies_too(spark):
+    rng = random.Random(3)
+    footer = "Read more in the daily paper"
+    page = f"{prose(rng, 30)}.\n{prose(rng, 25)}."
+    own = [f"{prose(rng, 30)}.\n{prose(rng, 30)}." for _ in range(30)] + [page] * 40
+    docs = spark.createDataFrame([(i, f"{t}\n{footer}") for i, t in enumerate(own)], "doc_id bigint, text string")
+    got = {r.doc_id: (r.text, r.n_dropped) for r in line_templates.drop_recurring_lines(docs).collect()}
+    assert got == {i: (t, 1) for i, t in enumerate(own)}
+
+
 def test_rules_and_scores(spark, docs):
     rng = random.Random(6)
     good = [(i, prose(rng, rng.randint(60, 200)), 1) for i in range(100, 180)]

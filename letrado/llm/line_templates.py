@@ -4,19 +4,22 @@ Lines are sorted into the leaves of a tree of fixed depth: first by their number
 then by their leading words, where a word with a digit counts as a variable field.  Within a
 leaf, words that few documents have at their position are variable fields too.  A line whose
 template recurs across documents is boilerplate and is dropped.
+
+Copies of a document count once.  Documents are copies for a line if most of what they hold
+besides this line is the same, so a shared line never makes its documents copies.
 """
 
 from __future__ import annotations
 
 import re
 from hashlib import blake2b
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from letrado.llm.near_copies import ODD, mix, word_hashes
 from letrado.llm.tables import documents, map_texts, small_side, stored
 
 FIELD = "*"
@@ -26,6 +29,12 @@ MIN_DOCUMENTS = 10
 # A template keeps at least this share of its words; with fewer a line stands for itself.
 MIN_CONSTANT = 0.7
 
+# A sketch has the smallest shingle of each of so many parts of all shingles; -1 where a text has none.
+PARTS = 32
+SHINGLE = 3
+# Sketches that a task holds before it passes them on.
+HELD = 200_000
+
 
 def _hash(data: bytes) -> int:
     return int.from_bytes(blake2b(data, digest_size=8).digest(), "little", signed=True)
@@ -37,45 +46,132 @@ def template_words(line: str) -> list[str]:
     return [FIELD if DIGIT.search(w) else w for w in words] if DIGIT.search(line) else words
 
 
-def text_lines(text: str) -> tuple[int, list[tuple[int, int, int]]]:
-    """The text's ``sketch``, and number, leaf and hash of each of its lines with a word.
-
-    The sketch is the smallest checksum of a sentence, so nearly all copies of a document
-    share it, near copies included.
-    """
+def text_lines(text: str) -> list[tuple[int, int, int, str]]:
+    """Number, leaf and hash of each line with a word, and the line."""
     out = []
     for number, line in enumerate(text.split("\n")):
         if words := template_words(line):
             leaf = f"{len(words)} {' '.join(words[:LEADING_WORDS])}"
-            out.append((number, _hash(leaf.encode()), _hash(" ".join(words).encode())))
-    return min(map(crc32, filter(None, text.encode().replace(b"\n", b".").split(b"."))), default=0), out
+            out.append((number, _hash(leaf.encode()), _hash(" ".join(words).encode()), line))
+    return out
+
+
+def short(lines: np.ndarray) -> np.ndarray:
+    """Line hashes in 31 bits, enough to tell the lines of one text apart."""
+    return (lines & 0x7FFFFFFF).astype(np.int32)
+
+
+def sketches(texts: int, text: np.ndarray, lines: list[str], hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A row of ``PARTS`` per text: the smallest shingles, their lines, and the smallest ones from any other line.
+
+    ``text`` and ``hashes`` belong to ``lines``.  Shingles run across line ends, so copies with
+    other line breaks have nearly the same ones.
+    """
+    low, origin, second = (np.full(texts * PARTS, -1, np.int32) for _ in range(3))
+    word, line = word_hashes(lines)
+    own = text[line]
+    total = mix(word)
+    for i in range(1, SHINGLE):
+        total[:-i] += np.where(own[i:] == own[:-i], mix(word[i:] + ODD[i]) * ODD[i], np.uint64(0))
+    total = mix(total)
+    part = own * PARTS + (total >> np.uint64(59)).astype(np.int64)
+    value = (total & np.uint64(0x7FFFFFFF)).astype(np.int64)
+    order = np.argsort((part << 31) | value)
+    part, value, source = part[order], value[order], short(hashes)[line[order]]
+    found, first = np.unique(part, return_index=True)
+    low[found], origin[found] = value[first], source[first]
+    other = source != origin[part]
+    found, first = np.unique(part[other], return_index=True)
+    second[found] = value[other][first]
+    return low, origin, second
 
 
 def split_lines(docs: DataFrame) -> DataFrame:
-    """Lines with a word: ``key`` of the document, ``sketch``, ``number`` from 0, ``leaf`` and ``line`` (hashes)."""
+    """Per document its ``key``, its sketch (``low``, ``origin``, ``second``) and ``lines``: number from 0, leaf and line (hashes)."""
 
     def make():
         def work(texts: list[str]) -> list[pa.Array]:
             found = [text_lines(t) for t in texts]
-            ends = pa.array(np.cumsum([0, *(len(f[1]) for f in found)]), pa.int32())
-            columns = np.array([row for f in found for row in f[1]], np.int64).reshape(-1, 3).T
-            lists = [pa.ListArray.from_arrays(ends, pa.array(c).cast(k)) for c, k in zip(columns, (pa.int32(), pa.int64(), pa.int64()), strict=True)]
-            return [pa.array([f[0] for f in found], pa.int64()), *lists]
+            sizes = np.array([len(f) for f in found])
+            number, leaf, line = np.array([row[:3] for f in found for row in f], np.int64).reshape(-1, 3).T
+            sketch = sketches(len(texts), np.repeat(np.arange(len(texts)), sizes), [row[3] for f in found for row in f], line)
+            parts = pa.array(np.arange(len(texts) + 1) * PARTS, pa.int32())
+            ends = pa.array(np.cumsum([0, *sizes]), pa.int32())
+            rows = pa.StructArray.from_arrays([pa.array(number).cast(pa.int32()), pa.array(leaf), pa.array(line)], ["number", "leaf", "line"])
+            return [*(pa.ListArray.from_arrays(parts, pa.array(s)) for s in sketch), pa.ListArray.from_arrays(ends, rows)]
 
         return work
 
     keyed = docs.select(F.struct("doc_id", F.xxhash64("text").alias("digest")).alias("key"), "text")
-    lists = map_texts(keyed, make, "sketch bigint, number array<int>, leaf array<bigint>, line array<bigint>")
-    return lists.select("key", "sketch", F.inline(F.arrays_zip("number", "leaf", "line")))
+    schema = "low array<int>, origin array<int>, second array<int>, lines array<struct<number int, leaf bigint, line bigint>>"
+    return map_texts(keyed, make, schema)
+
+
+def add_different(known: list[np.ndarray], sketch: np.ndarray, limit: int) -> None:
+    """Append ``sketch`` unless it agrees with a known one on most parts, or ``limit`` are known."""
+    if len(known) < limit:
+        for other in known:
+            # Parts that at least one of both has: only -1 & -1 is negative.
+            some = np.count_nonzero((other & sketch) >= 0)
+            if 2 * np.count_nonzero((other == sketch) & (sketch >= 0)) >= some:
+                return
+        known.append(sketch)
+
+
+def different_documents(judged: DataFrame) -> DataFrame:
+    """``template`` and ``n``, the number of different documents it stands in, counted up to ``needed``.
+
+    ``judged`` has the sketch of each document and ``templates``: template, needed and line.
+    Each task passes on at most ``needed`` sketches of a template at a time, however common it is.
+    """
+
+    def pick(batches):
+        known, held = {}, 0
+
+        def out():
+            rows = [(*k, sketch) for k, found in known.items() for sketch in found]
+            lists = pa.array([r[2] for r in rows], pa.list_(pa.int32()))
+            return pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.int32()), lists], names=["template", "needed", "sketch"])
+
+        for batch in batches:
+            low, origin, second = (batch.column(i).flatten().to_numpy().reshape(-1, PARTS) for i in range(3))
+            for i, rows in enumerate(batch.column(3)):
+                template, needed, line = (rows.values.field(k).to_numpy() for k in range(3))
+                for t, n, own in zip(template.tolist(), needed.tolist(), short(line), strict=True):
+                    found = known.setdefault((t, n), [])
+                    before = len(found)
+                    if before < n:
+                        add_different(found, np.where(origin[i] == own, second[i], low[i]), n)
+                        held += len(found) - before
+            if held > HELD:
+                yield out()
+                known, held = {}, 0
+        yield out()
+
+    def count(batches):
+        for batch in batches:
+            sizes = []
+            for n, rows in zip(batch.column(1).to_pylist(), batch.column(2), strict=True):
+                known = []
+                for sketch in rows.values.flatten().to_numpy().reshape(-1, PARTS):
+                    add_different(known, sketch, n)
+                sizes.append(len(known))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(sizes, pa.int32())], names=["template", "needed", "n"])
+
+    picked = judged.select("low", "origin", "second", "templates").mapInArrow(pick, "template bigint, needed int, sketch array<int>")
+    lists = picked.groupBy("template", "needed").agg(F.sort_array(F.collect_list("sketch")).alias("sketches"))
+    return lists.mapInArrow(count, "template bigint, needed int, n int")
 
 
 def line_templates(docs: DataFrame, seen: DataFrame, leaves: DataFrame, min_documents: int) -> DataFrame:
-    """The ``template`` (a hash) of every distinct line in the given leaves."""
+    """The ``template`` (a hash) of every distinct line in the given leaves, and ``n``, how often the line stands in texts."""
     own = seen.join(small_side(leaves), "leaf").groupBy("leaf", "line")
     distinct = own.agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "number")).alias("one"))
-    wanted = stored(distinct.select("leaf", "line", "n", F.col("one.number").alias("number"), F.col("one.key.*")).withColumnsRenamed({"doc_id": "__doc", "digest": "__digest"}))
+    row = F.struct("leaf", "line", "n", F.col("one.number").alias("number"))
+    wanted = stored(distinct.groupBy("one.key").agg(F.collect_list(row).alias("rows")).select(F.col("key.doc_id").alias("__doc"), F.col("key.digest").alias("__digest"), "rows"))
     same = docs["doc_id"].eqNullSafe(wanted["__doc"]) & (F.xxhash64(docs["text"]) == wanted["__digest"])
-    texts = docs.join(small_side(wanted), same).select("leaf", "line", "n", F.get(F.split("text", "\n"), F.col("number")).alias("text"))
+    lines = docs.join(small_side(wanted), same).select(F.split("text", "\n").alias("lines"), F.explode("rows").alias("row"))
+    texts = lines.select("row.leaf", "row.line", "row.n", F.get("lines", F.col("row.number")).alias("text"))
 
     def make():
         return lambda lines: [pa.array(list(map(template_words, lines)), pa.list_(pa.string()))]
@@ -83,10 +179,10 @@ def line_templates(docs: DataFrame, seen: DataFrame, leaves: DataFrame, min_docu
     words = stored(map_texts(texts, make, "words array<string>").dropDuplicates(["leaf", "line"]))
     tokens = words.select("leaf", "line", "n", F.posexplode("words").alias("place", "word"))
     common = tokens.groupBy("leaf", "place", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= min_documents).drop("n").withColumn("kept", F.col("word"))
-    fields = tokens.join(common, ["leaf", "place", "word"], "left").groupBy("leaf", "line")
+    fields = tokens.join(common, ["leaf", "place", "word"], "left").groupBy("leaf", "line", "n")
     made = fields.agg(F.sort_array(F.collect_list(F.struct("place", F.coalesce("kept", F.lit(FIELD)).alias("word")))).alias("t"), F.count("kept").alias("constant"))
     whole = F.col("constant") >= MIN_CONSTANT * F.size("t")
-    return made.select("leaf", "line", F.when(whole, F.xxhash64("leaf", "t")).otherwise(F.xxhash64("leaf", "line")).alias("template"))
+    return made.select("leaf", "line", "n", F.when(whole, F.xxhash64("leaf", "t")).otherwise(F.xxhash64("leaf", "line")).alias("template"))
 
 
 def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
@@ -94,12 +190,16 @@ def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Data
 
     Copies of a document count once, so copying a page does not make its lines boilerplate.
     """
-    seen = stored(split_lines(docs))
-    leaves = seen.groupBy("leaf", "sketch").agg(F.lit(1).alias("one")).groupBy("leaf").count().where(F.col("count") >= min_documents).select("leaf")
+    texts = stored(split_lines(docs))
+    seen = texts.select("key", F.inline("lines"))
+    leaves = seen.groupBy("leaf").count().where(F.col("count") >= min_documents).select("leaf")
     templates = stored(line_templates(docs, seen, stored(leaves), min_documents))
-    found = seen.join(small_side(templates), ["leaf", "line"]).select("key", "sketch", "number", "template")
-    groups = found.select("template", "sketch").distinct().groupBy("template").count()
-    recurring = stored(groups.where(F.col("count") >= min_documents).select("template"))
+    often = templates.groupBy("template").agg(F.sum("n").alias("often")).where(F.col("often") >= min_documents).select("template", F.lit(min_documents).alias("needed"))
+    candidates = stored(templates.join(often, "template").select("leaf", "line", "template", "needed"))
+    found = stored(seen.join(small_side(candidates), ["leaf", "line"]).select("key", "number", "line", "template", "needed"))
+    judged = found.groupBy("key").agg(F.collect_set(F.struct("template", "needed", "line")).alias("templates"))
+    counted = different_documents(texts.select("key", "low", "origin", "second").join(judged, "key"))
+    recurring = stored(counted.where("n >= needed").select("template"))
     return found.join(small_side(recurring), "template").groupBy("key").agg(F.collect_set("number").alias("numbers"))
 
 

@@ -182,12 +182,26 @@ def test_recurring_lines_go_from_copies_too(spark):
     rng = random.Random(3)
     footer = "Read more in the daily paper"
     page = f"{prose(rng, 30)}.\n{prose(rng, 25)}."
-    own = [f"{prose(rng, 30)}.\n{prose(rng, 30)}." for _ in range(30)] + [page] * 40
+    own = [f"{prose(rng, 30)}.\n{prose(rng, 30)}." for _ in range(12)] + [page] * 40
     docs = spark.createDataFrame([(i, f"{t}\n{footer}") for i, t in enumerate(own)], "doc_id bigint, text string")
     got = {r.doc_id: (r.text, r.n_dropped) for r in line_templates.drop_recurring_lines(docs).collect()}
     assert got == {i: (t, 1) for i, t in enumerate(own)}
 
 
+def test_passages_go_from_short_texts_whatever_their_words(spark):
+    """Twelve texts of a few words below passages of several sentences, and near copies with other line breaks."""
+    rng = random.Random(7)
+    passages = [". ".join(prose(rng, 8) for _ in range(3)) + "." for _ in range(8)]
+    rows = [(100 * k + i, f"{prose(rng, 12)}.\n{p}") for k, p in enumerate(passages) for i in range(12)]
+    page = prose(rng, 200).split()
+    for i in range(30):
+        words = [f"new{i}" if j == 7 * i % 200 else w for j, w in enumerate(page)]
+        rows.append((2000 + i, "\n".join([" ".join(words[:90]), " ".join(words[90 : 120 + i]), " ".join(words[120 + i :])])))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = {r.doc_id: (r.text, r.n_dropped) for r in line_templates.drop_recurring_lines(docs).collect()}
+    assert got == {i: (t.split("\n")[0], 1) if i < 2000 else (t, 0) for i, t in rows}
+
+
 def test_rules_and_scores(spark, docs):
     rng = random.Random(6)
     good = [(i, prose(rng, rng.randint(60, 200)), 1) for i in range(100, 180)]

@@ -16,7 +16,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from letrado.llm.near_copies import ODD, mix, word_hashes
@@ -25,7 +25,10 @@ from letrado.llm.tables import documents, map_texts, small_side, stored
 FIELD = "*"
 DIGIT = re.compile("[0-9]")
 LEADING_WORDS = 3
+# Different documents that make a line of up to SHORT_LINE words boilerplate.  Longer lines hardly
+# recur by chance and need fewer, in proportion to their length; two from 50 words on.
 MIN_DOCUMENTS = 10
+SHORT_LINE = 10
 # A template keeps at least this share of its words; with fewer a line stands for itself.
 MIN_CONSTANT = 0.7
 
@@ -46,13 +49,19 @@ def template_words(line: str) -> list[str]:
     return [FIELD if DIGIT.search(w) else w for w in words] if DIGIT.search(line) else words
 
 
-def text_lines(text: str) -> list[tuple[int, int, int, str]]:
-    """Number, leaf and hash of each line with a word, and the line."""
+def needed_documents(words: Column, min_documents: int) -> Column:
+    """Different documents that make a line of so many words boilerplate."""
+    fewer = F.greatest(F.lit(2), F.ceil(min_documents * SHORT_LINE / words))
+    return F.least(F.lit(min_documents), fewer).cast("int")
+
+
+def text_lines(text: str) -> list[tuple[int, int, int, int, str]]:
+    """Number, words, leaf and hash of each line with a word, and the line."""
     out = []
     for number, line in enumerate(text.split("\n")):
         if words := template_words(line):
             leaf = f"{len(words)} {' '.join(words[:LEADING_WORDS])}"
-            out.append((number, _hash(leaf.encode()), _hash(" ".join(words).encode()), line))
+            out.append((number, len(words), _hash(leaf.encode()), _hash(" ".join(words).encode()), line))
     return out
 
 
@@ -87,23 +96,24 @@ def sketches(texts: int, text: np.ndarray, lines: list[str], hashes: np.ndarray)
 
 
 def split_lines(docs: DataFrame) -> DataFrame:
-    """Per document its ``key``, its sketch (``low``, ``origin``, ``second``) and ``lines``: number from 0, leaf and line (hashes)."""
+    """Per document its ``key``, its sketch (``low``, ``origin``, ``second``) and ``lines``: number from 0, words, leaf and line (hashes)."""
 
     def make():
         def work(texts: list[str]) -> list[pa.Array]:
             found = [text_lines(t) for t in texts]
             sizes = np.array([len(f) for f in found])
-            number, leaf, line = np.array([row[:3] for f in found for row in f], np.int64).reshape(-1, 3).T
-            sketch = sketches(len(texts), np.repeat(np.arange(len(texts)), sizes), [row[3] for f in found for row in f], line)
+            number, words, leaf, line = np.array([row[:4] for f in found for row in f], np.int64).reshape(-1, 4).T
+            sketch = sketches(len(texts), np.repeat(np.arange(len(texts)), sizes), [row[4] for f in found for row in f], line)
             parts = pa.array(np.arange(len(texts) + 1) * PARTS, pa.int32())
             ends = pa.array(np.cumsum([0, *sizes]), pa.int32())
-            rows = pa.StructArray.from_arrays([pa.array(number).cast(pa.int32()), pa.array(leaf), pa.array(line)], ["number", "leaf", "line"])
+            columns = [pa.array(number).cast(pa.int32()), pa.array(words).cast(pa.int32()), pa.array(leaf), pa.array(line)]
+            rows = pa.StructArray.from_arrays(columns, ["number", "words", "leaf", "line"])
             return [*(pa.ListArray.from_arrays(parts, pa.array(s)) for s in sketch), pa.ListArray.from_arrays(ends, rows)]
 
         return work
 
     keyed = docs.select(F.struct("doc_id", F.xxhash64("text").alias("digest")).alias("key"), "text")
-    schema = "low array<int>, origin array<int>, second array<int>, lines array<struct<number int, leaf bigint, line bigint>>"
+    schema = "low array<int>, origin array<int>, second array<int>, lines array<struct<number int, words int, leaf bigint, line bigint>>"
     return map_texts(keyed, make, schema)
 
 
@@ -163,38 +173,43 @@ def different_documents(judged: DataFrame) -> DataFrame:
     return lists.mapInArrow(count, "template bigint, needed int, n int")
 
 
-def line_templates(docs: DataFrame, seen: DataFrame, leaves: DataFrame, min_documents: int) -> DataFrame:
-    """The ``template`` (a hash) of every distinct line in the given leaves, and ``n``, how often the line stands in texts."""
-    own = seen.join(small_side(leaves), "leaf").groupBy("leaf", "line")
+def line_templates(docs: DataFrame, seen: DataFrame, leaves: DataFrame) -> DataFrame:
+    """The ``template`` (a hash) of every distinct line in the given ``leaves`` (leaf, needed), and ``n``, how often the line stands in texts."""
+    own = seen.join(small_side(leaves), "leaf").groupBy("leaf", "needed", "line")
     distinct = own.agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "number")).alias("one"))
-    row = F.struct("leaf", "line", "n", F.col("one.number").alias("number"))
+    row = F.struct("leaf", "needed", "line", "n", F.col("one.number").alias("number"))
     wanted = stored(distinct.groupBy("one.key").agg(F.collect_list(row).alias("rows")).select(F.col("key.doc_id").alias("__doc"), F.col("key.digest").alias("__digest"), "rows"))
     same = docs["doc_id"].eqNullSafe(wanted["__doc"]) & (F.xxhash64(docs["text"]) == wanted["__digest"])
     lines = docs.join(small_side(wanted), same).select(F.split("text", "\n").alias("lines"), F.explode("rows").alias("row"))
-    texts = lines.select("row.leaf", "row.line", "row.n", F.get("lines", F.col("row.number")).alias("text"))
+    texts = lines.select("row.leaf", "row.needed", "row.line", "row.n", F.get("lines", F.col("row.number")).alias("text"))
 
     def make():
         return lambda lines: [pa.array(list(map(template_words, lines)), pa.list_(pa.string()))]
 
     words = stored(map_texts(texts, make, "words array<string>").dropDuplicates(["leaf", "line"]))
-    tokens = words.select("leaf", "line", "n", F.posexplode("words").alias("place", "word"))
-    common = tokens.groupBy("leaf", "place", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= min_documents).drop("n").withColumn("kept", F.col("word"))
-    fields = tokens.join(common, ["leaf", "place", "word"], "left").groupBy("leaf", "line", "n")
+    tokens = words.select("leaf", "needed", "line", "n", F.posexplode("words").alias("place", "word"))
+    common = tokens.groupBy("leaf", "needed", "place", "word").agg(F.sum("n").alias("n")).where("n >= needed").drop("n", "needed").withColumn("kept", F.col("word"))
+    fields = tokens.join(common, ["leaf", "place", "word"], "left").groupBy("leaf", "needed", "line", "n")
     made = fields.agg(F.sort_array(F.collect_list(F.struct("place", F.coalesce("kept", F.lit(FIELD)).alias("word")))).alias("t"), F.count("kept").alias("constant"))
     whole = F.col("constant") >= MIN_CONSTANT * F.size("t")
-    return made.select("leaf", "line", "n", F.when(whole, F.xxhash64("leaf", "t")).otherwise(F.xxhash64("leaf", "line")).alias("template"))
+    return made.select("leaf", "needed", "line", "n", F.when(whole, F.xxhash64("leaf", "t")).otherwise(F.xxhash64("leaf", "line")).alias("template"))
 
 
 def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-    """``key`` and ``numbers`` of the lines whose template stands in at least ``min_documents`` different documents.
+    """``key`` and ``numbers`` of the lines whose template stands in enough different documents.
 
+    Short lines need ``min_documents``, longer ones fewer (see :func:`needed_documents`).
     Copies of a document count once, so copying a page does not make its lines boilerplate.
     """
     texts = stored(split_lines(docs))
     seen = texts.select("key", F.inline("lines"))
-    leaves = seen.groupBy("leaf").count().where(F.col("count") >= min_documents).select("leaf")
-    templates = stored(line_templates(docs, seen, stored(leaves), min_documents))
-    often = templates.groupBy("template").agg(F.sum("n").alias("often")).where(F.col("often") >= min_documents).select("template", F.lit(min_documents).alias("needed"))
+    # All lines of a leaf have the same number of words.
+    sizes = seen.groupBy("leaf").agg(needed_documents(F.first("words"), min_documents).alias("needed"), F.min("line").alias("line"), F.max("line").alias("last"), F.count(F.lit(1)).alias("n"))
+    leaves = stored(sizes.where("n >= needed"))
+    # A line without others in its leaf has no variable fields to find.
+    alone = leaves.where("line = last").select("leaf", "needed", "line", "n", F.xxhash64("leaf", "line").alias("template"))
+    templates = stored(alone.unionByName(line_templates(docs, seen, stored(leaves.where("line <> last").select("leaf", "needed")))))
+    often = templates.groupBy("template", "needed").agg(F.sum("n").alias("often")).where("often >= needed").select("template")
     candidates = stored(templates.join(often, "template").select("leaf", "line", "template", "needed"))
     found = stored(seen.join(small_side(candidates), ["leaf", "line"]).select("key", "number", "line", "template", "needed"))
     judged = found.groupBy("key").agg(F.collect_set(F.struct("template", "needed", "line")).alias("templates"))

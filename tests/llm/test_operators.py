@@ -202,6 +202,19 @@ def test_passages_go_from_short_texts_whatever_their_words(spark):
     assert got == {i: (t.split("\n")[0], 1) if i < 2000 else (t, 0) for i, t in rows}
 
 
+def test_long_lines_need_fewer_documents(spark):
+    rng = random.Random(9)
+    rows = []
+    for n_words, n_docs in ((60, 2), (60, 1), (25, 4), (25, 3), (8, 10), (8, 9)):
+        line = prose(rng, n_words)
+        rows += [(len(rows) + i, f"{prose(rng, 40)}.\n{line}", n_docs >= min(10, max(2, 100 / n_words))) for i in range(n_docs)]
+    copy = prose(rng, 70) + "\n" + prose(rng, 80)
+    rows += [(100 + i, copy, False) for i in range(5)]
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id bigint, text string")
+    got = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(docs).collect()}
+    assert got == {i: t.split("\n")[0] if gone else t for i, t, gone in rows}
+
+
 def test_rules_and_scores(spark, docs):
     rng = random.Random(6)
     good = [(i, prose(rng, rng.randint(60, 200)), 1) for i in range(100, 180)]

@@ -3,8 +3,9 @@
 Every run of text belongs to a path of block tags from the root to its leaf.  Per path the
 lengths and the punctuation of its runs are added up; articles have long runs with much
 punctuation, menus short ones with none.  Both ratios are smoothed along the page, fused,
-and held against a threshold.  The innermost element around most of the chosen text is the
-article; all its blocks belong to it, except those marked as something else.
+and held against a threshold.  The innermost element around all the chosen text is the
+article, widened by the paragraphs and headings beside it; all its blocks belong to it, except
+those marked as something else.
 """
 
 from __future__ import annotations
@@ -47,6 +48,11 @@ CLOSES = {
     "th": ({"td", "th"}, {"tr", "table"}),
     "option": ({"option"}, {"select"}),
 }
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+# Elements that are part of an article if they stand right beside the rest of it.
+PROSE = HEADINGS | {"p", "blockquote", "pre"}
+# Elements that hold the whole page, not only its article.
+WHOLE_PAGE = {"", "html", "body"}
 PUNCTUATION = re.compile(r"[.,;:!?…。、，]")
 SMOOTHING = (1, 2, 1)
 
@@ -140,6 +146,34 @@ def content_scores(found: list[tuple[tuple[int, ...], tuple[str, ...], str]]) ->
     return smooth
 
 
+def article_range(found: list[tuple[tuple[int, ...], tuple[str, ...], str]], chosen: list[int]) -> tuple[int, int]:
+    """First block of the article around the ``chosen`` blocks, and the one after its last."""
+
+    def beside(i: int, parent: int) -> bool:
+        numbers, path, _ = found[i]
+        return len(numbers) > 1 and numbers[-2] == parent and path[-1] in PROSE
+
+    def span(element: int) -> tuple[int, int]:
+        held = [i for i, (numbers, _, _) in enumerate(found) if element in numbers]
+        return held[0], held[-1] + 1
+
+    numbers, path, _ = found[chosen[0]]
+    depth = max(k for k, n in enumerate(numbers) if all(n in found[i][0] for i in chosen))
+    start, end = span(numbers[depth])
+    # An element with prose of its own beside the article's element is part of the article.
+    while depth and path[depth - 1] not in WHOLE_PAGE:
+        first, last = span(numbers[depth - 1])
+        if end - start > 1 and not any(beside(i, numbers[depth - 1]) for i in (*range(first, start), *range(end, last))):
+            break
+        depth, start, end = depth - 1, first, last
+    if depth:
+        while start and beside(start - 1, numbers[depth - 1]):
+            start -= 1
+        while end < len(found) and beside(end, numbers[depth - 1]):
+            end += 1
+    return start, end
+
+
 def main_text(html: str) -> str:
     """The article's blocks, one per line; empty if the page has none."""
     found = blocks(html)
@@ -147,18 +181,23 @@ def main_text(html: str) -> str:
         return ""
     scores = content_scores(found)
     limit = sum(scores) / len(scores) / 2
-    chosen = [(numbers, len(text)) for (numbers, _, text), score in zip(found, scores, strict=True) if score >= limit]
-    inside, total = defaultdict(int), sum(n for _, n in chosen)
-    for numbers, n in chosen:
-        for element in numbers:
-            inside[element] += n
-    # The innermost element that holds over 3/4 of the chosen text and more than one block of
-    # the page; a marked article is taken whole.
+    chosen = [i for i, score in enumerate(scores) if score >= limit]
+    inside, total = defaultdict(int), sum(len(found[i][2]) for i in chosen)
+    for i in chosen:
+        for element in found[i][0]:
+            inside[element] += len(found[i][2])
+    # A marked article with over 3/4 of the chosen text is taken as it is.
     article = next((n for numbers, path, _ in found for n, tag in zip(numbers, path, strict=True) if tag == "article" and 4 * inside[n] > 3 * total), None)
-    if article is None:
-        held = Counter(element for numbers, _, _ in found for element in numbers)
-        article = max((n for n in inside if 4 * inside[n] > 3 * total and (held[n] > 1 or len(found) == 1)), default=0)
-    return "\n".join(text for numbers, _, text in found if article in numbers)
+    if article is not None:
+        return "\n".join(text for numbers, _, text in found if article in numbers)
+    start, end = article_range(found, chosen)
+    top = []
+    if not any("h1" in path for _, path, _ in found[start:end]):
+        # The title above the article, with the prose between both; one that starts with a heading only lacks an h1.
+        names = {"h1"} if found[start][1][-1] in HEADINGS else HEADINGS
+        titles = [(path[-1] == "h1", i) for i, (_, path, _) in enumerate(found[:start]) if path[-1] in names]
+        top = [text for _, path, text in found[max(titles)[1] : start] if path[-1] in PROSE] if titles else []
+    return "\n".join([*top, *(text for _, _, text in found[start:end])])
 
 
 def extract(pages: DataFrame, html_col: str = "html") -> DataFrame:

@@ -267,6 +267,19 @@ def test_page_text(spark):
     assert {r.page_id: r.text for r in pages.extract(rows).collect()} == {1: want, 2: want, 3: "", 4: "", 5: "", 6: "open"}
 
 
+def test_page_text_without_a_marked_article_is_whole():
+    rng = random.Random(10)
+    long = [prose(rng, 80) + ", so. It ends." for _ in range(6)]
+    body = "<div class=body>" + "".join(f"<p>{t}</p>" for t in long) + "</div>"
+    items = "<ul>" + "".join(f"<li>{t}</li>" for t in long) + "</ul>"
+    want = "\n".join(["Title", "Intro.", *long, "Closing."])
+    for middle in (body, items):
+        parts = f"<h1>Title</h1><p>Intro.</p>{middle}<p>Closing.</p>"
+        assert pages.main_text(f"<body><div>Home</div><div>{parts}</div><div>Imprint</div></body>") == want
+        assert pages.main_text(f"<body><div>Home</div>{parts}<div>Imprint</div></body>") == want
+    assert pages.main_text(f"<section><h1>Title</h1><p>Intro.</p></section><div>Share</div>{body}") == "\n".join(["Title", "Intro.", *long])
+
+
 def test_token_totals_follow_changes(spark, tmp_path):
     store = token_totals.TokenTotals(spark, str(tmp_path))
     schema = "doc_id string, source string, lang string, tokenizer string, n_tokens bigint, op string"

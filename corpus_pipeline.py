@@ -14,6 +14,8 @@ from letrado.llm import bpe, contamination, line_templates, near_copies, rules
 from letrado.llm.tables import DOCUMENT_COLUMNS, documents, shared_folder, stored
 from letrado.sources.tables import raw_table
 
+SHORT_ITEMS_SHARE = 0.5
+
 
 def quality_rules(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
@@ -32,8 +34,15 @@ def near_dedup(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFra
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents that repeat no passage of a benchmark item."""
-    return contamination.hits(docs, raw_table(spark, source_dir, "benchmark")).where("n_hit = 0").select(*DOCUMENT_COLUMNS)
+    """Documents that repeat no passage of a benchmark item.
+
+    An item shorter than a passage, such as a one-word answer, stands in many clean documents.
+    It counts only where such items make up at least ``SHORT_ITEMS_SHARE`` of the document.
+    """
+    whole = F.size(contamination.words("text")) >= contamination.WINDOW
+    kinds = raw_table(spark, source_dir, "benchmark").select(F.when(whole, "passage").otherwise("short").alias("item_id"), "text")
+    clean = ~F.array_contains("item_ids", "passage") & ((F.col("n_hit") == 0) | (F.col("n_hit") < SHORT_ITEMS_SHARE * F.col("n_words")))
+    return contamination.hits(docs, kinds).where(clean).select(*DOCUMENT_COLUMNS)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 import tiktoken
 
+import corpus_pipeline
 from letrado.llm import bpe, contamination, line_templates, near_copies, pages, private, quality, repeats, rules, token_totals
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -157,6 +158,15 @@ def test_benchmark_hits(spark, docs, texts):
     assert sorted((r.n_words, r.n_hit, r.item_ids) for r in got.collect()) == sorted(want)
 
 
+def test_short_benchmark_items_leave_clean_documents(spark, tmp_path):
+    passage = "one two three four five six seven eight nine ten eleven"
+    spark.createDataFrame([("a", "Yes."), ("b", passage), ("c", None)], "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    texts = ["Yes, the train left at noon.", "Yes!", f"So {passage} and more words than the passage has, yes, by far and then some", "None of it.", None]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t or "")) for i, t in enumerate(texts)], "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    kept = corpus_pipeline.decontaminate(spark, docs, str(tmp_path)).collect()
+    assert sorted(r.doc_id for r in kept) == [0, 3, 4]
+
+
 def test_proximity_matches(spark):
     items = spark.createDataFrame([("a", "one two three four")], "item_id string, text string")
     rows = spark.createDataFrame([(1, "x one two three four"), (2, "four one x two three"), (3, "one two")], "key bigint, text string")

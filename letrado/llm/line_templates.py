@@ -190,8 +190,9 @@ def line_templates(docs: DataFrame, seen: DataFrame, leaves: DataFrame) -> DataF
     tokens = words.select("leaf", "needed", "line", "n", F.posexplode("words").alias("place", "word"))
     common = tokens.groupBy("leaf", "needed", "place", "word").agg(F.sum("n").alias("n")).where("n >= needed").drop("n", "needed").withColumn("kept", F.col("word"))
     fields = tokens.join(common, ["leaf", "place", "word"], "left").groupBy("leaf", "needed", "line", "n")
-    made = fields.agg(F.sort_array(F.collect_list(F.struct("place", F.coalesce("kept", F.lit(FIELD)).alias("word")))).alias("t"), F.count("kept").alias("constant"))
-    whole = F.col("constant") >= MIN_CONSTANT * F.size("t")
+    place = F.xxhash64("place", F.coalesce("kept", F.lit(FIELD)))
+    made = fields.agg(F.bit_xor(place).alias("t"), F.count("kept").alias("constant"), F.count(F.lit(1)).alias("size"))
+    whole = F.col("constant") >= MIN_CONSTANT * F.col("size")
     return made.select("leaf", "needed", "line", "n", F.when(whole, F.xxhash64("leaf", "t")).otherwise(F.xxhash64("leaf", "line")).alias("template"))
 
 

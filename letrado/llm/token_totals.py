@@ -98,8 +98,14 @@ class TokenTotals:
 
 
 def corpus_token_totals(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Commit all documents as one batch of inserts and return the totals."""
-    counted = count_tokens(documents(spark, source_dir).select("doc_id", "source", "lang", "text"), read_ranks(), RANK_FILE.removesuffix(".tiktoken"))
+    """Commit all documents as one batch of inserts and return the totals.
+
+    A row without a doc_id, and each different text under one doc_id, is a document of its own.
+    """
+    named = F.concat_ws(" ", F.col("doc_id").cast("string"), F.xxhash64("text").cast("string"))
+    unnamed = F.concat(F.lit("row "), F.monotonically_increasing_id().cast("string"))
+    docs = documents(spark, source_dir).select(F.when(F.col("doc_id").isNull(), unnamed).otherwise(named).alias("doc_id"), "source", "lang", "text")
+    counted = count_tokens(docs, read_ranks(), RANK_FILE.removesuffix(".tiktoken"))
     store = TokenTotals(spark, shared_folder(spark))
     store.commit(1, counted.withColumn("op", F.lit("upsert")))
     return store.totals()

@@ -301,6 +301,13 @@ def test_token_totals_follow_changes(spark, tmp_path):
     assert {tuple(r) for r in store.totals().collect()} == {("b", "en", "t", 2, 19)}
 
 
+def test_token_totals_count_every_document(spark, tmp_path):
+    rows = [(None, "a b"), (None, "a b"), (None, "c"), (1, "a b c"), (1, "a b c"), (1, "d"), (2, None)]
+    spark.createDataFrame([(*r, "en", "s") for r in rows], "doc_id bigint, text string, lang string, source string").write.parquet(str(tmp_path / "documents.parquet"))
+    (total,) = token_totals.corpus_token_totals(spark, str(tmp_path)).collect()
+    assert (total.documents, total.tokens) == (6, 2 + 2 + 1 + 3 + 1)
+
+
 def test_empty_tables(spark, docs):
     none, labels = docs.limit(0), spark.createDataFrame([], "doc_id bigint, quality int")
     items = spark.createDataFrame([], "item_id string, text string")

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +17,8 @@ from letrado.sources.tables import raw_table
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
-# Characters of text that one vectorised step inside a Python task works on.
-CHUNK_CHARS = 1_000_000
+# Bytes of text that one vectorised step inside a Python task works on.
+CHUNK_BYTES = 1_000_000
 
 
 def documents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -53,21 +55,18 @@ def small_side(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
-def text_chunks(texts: Sequence[str | None], max_chars: int = CHUNK_CHARS) -> Iterator[tuple[int, list[str]]]:
-    """Runs of texts with about ``max_chars`` characters, each with the index of its first; null reads as empty.
+def column_chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[tuple[int, list[str]]]:
+    """Runs of texts with about ``max_bytes``, each with the index of its first; null reads as empty.
 
-    A longer text makes a chunk of its own and is never cut.
+    A longer text makes a run of its own and is never cut.  Only one run at a time becomes
+    Python strings.
     """
-    start, size, run = 0, 0, []
-    for i, text in enumerate(texts):
-        text = text or ""
-        if run and size + len(text) > max_chars:
-            yield start, run
-            start, size, run = i, 0, []
-        run.append(text)
-        size += len(text)
-    if run:
-        yield start, run
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    start, before = 0, 0
+    while start < len(texts):
+        stop = max(start + 1, int(np.searchsorted(ends, before + max_bytes, side="right")))
+        yield start, [text or "" for text in texts.slice(start, stop - start).to_pylist()]
+        start, before = stop, int(ends[stop - 1])
 
 
 def map_texts(
@@ -89,8 +88,7 @@ def map_texts(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = make()
         for batch in batches:
-            texts = batch.column(len(names)).to_pylist()
-            for start, chunk in text_chunks(texts):
+            for start, chunk in column_chunks(batch.column(len(names))):
                 kept = [batch.column(i).slice(start, len(chunk)) for i in range(len(names))]
                 yield pa.RecordBatch.from_arrays(kept + work(chunk), names=names + out.names)
 

@@ -3,8 +3,7 @@
 The field tags the tokens of a run of non-space characters as beginning a secret, inside one
 or outside, from their shape, the words around the run and how much the text looks like code
 or settings.  Runs are chains of their own, so only those with a digit need decoding.  It
-learns from made-up lines and from a bounded sample of the texts at hand, in which the fixed
-patterns mark the secrets.
+learns from made-up lines, since texts at hand don't say which of their values are secret.
 """
 
 from __future__ import annotations
@@ -31,9 +30,6 @@ OUTSIDE, BEGIN, INSIDE = range(3)
 # A secret found by the model has at least this many characters.
 MIN_SECRET = 8
 
-# Documents whose runs train the model, and the runs taken from them, at most.
-SAMPLE_DOCUMENTS, SAMPLE_RUNS = 4_000, 10_000
-
 # Runs of more tokens are tagged, but train nothing.
 LONGEST = 20
 
@@ -108,32 +104,40 @@ def tags_of(places: list[tuple[int, int]], secrets: list[tuple[int, int]]) -> li
     return tags
 
 
-# What follows or surrounds a secret (S), and similar values that are none (N).
+# Lines around a secret (S), and around a harmless value (N); W is any word.
 SECRET_LINES = (
     "Authorization: Bearer S", "export DEPLOY_KEY=S", "client_secret: 'S'", "postgres://admin:S@db.internal/main", "private key S",
-    'auth = "S"', "--password S", "credential: S", 'signing_key = "S"', "my passphrase is S", '{"access": "S"}', "pwd=S;",
+    'auth = "S"', "--password S", "credential: S", 'signing_key = "S"', "my passphrase is S", '{"access": "S"}', "pwd=S;", "W key S W",
 )
 PLAIN_LINES = (
-    "see order N for details", "version N was released", "call N today", "build N passed", "https://example.org/archive/N/index.html",
-    "mail to anna.N@example.org now", "on page N of", "the id N, as listed", "between N and then", 'width="N"', "room N.", "file report-N.pdf attached",
+    "W W N W W", "W, N. W", "W N,", "(N) W", "https://example.org/W/N/index.html", "W.N@example.org W", "W N-W", 'W="N"', "W/W-N.pdf W",
+    "<p>W N</p>", '<a href="/W/N">W</a>', "W(N);</W><W>W", 'W W="</p>";W(N);</W></W><W>', "W.</div><W><h1>W", "W:Npx;W:N%;", "WN W", "| N | W |", "W = N;", "https://W.example.com/W-W-W-N",
 )
 
 
-def made_up_lines(n: int = 2000, seed: int = 7) -> list[tuple[str, list[tuple[int, int]]]]:
+def made_up_lines(n: int = 4000, seed: int = 7) -> list[tuple[str, list[tuple[int, int]]]]:
     """Lines with invented secrets or harmless values, and the places of the secrets."""
     rng = random.Random(seed)
     letters, digits = "abcdefghijklmnopqrstuvwxyz", "0123456789"
     alphabets = (letters + letters.upper() + digits, letters + digits, digits + "abcdef", letters.upper() + digits, letters + letters.upper() + digits + "-_/+")
+
+    def some(alphabet: str, least: int, most: int) -> str:
+        return "".join(rng.choices(alphabet, k=rng.randint(least, most)))
+
+    def fill(line: str) -> str:
+        return re.sub("W", lambda _: rng.choice((str, str.title))(some(letters, 2, 12)), line)
+
     out = []
     for _ in range(n):
-        if rng.random() < 0.5:
-            value = rng.choice(("", "", "sk_live_", "ghp_", "key-")) + "".join(rng.choices(rng.choice(alphabets), k=rng.randint(16, 48)))
-            before, _, after = rng.choice(SECRET_LINES).partition("S")
+        if rng.random() < 0.4:
+            value = rng.choice(("", "", "sk_live_", "ghp_", "key-")) + some(rng.choice(alphabets), 16, 48)
+            before, after = map(fill, rng.choice(SECRET_LINES).split("S"))
             out.append((before + value + after, [(len(before), len(before) + len(value))]))
         else:
-            number = "".join(rng.choices(digits, k=rng.randint(1, 16)))
-            value = rng.choice((number, f"{number[:4]}-{number[4:6]}-{number[6:8]}", f"{number[:2]}.{number[2:5]}.1", f"+{number} {number[:3]}", f"chapter{number[:2]}"))
-            out.append((rng.choice(PLAIN_LINES).replace("N", value), []))
+            number = some(digits, 1, 20)
+            date = f"{some(digits, 4, 4)}-{some(digits, 2, 2)}-{some(digits, 2, 2)}"
+            value = rng.choice((number, number, date, f"{date}T{some(digits, 2, 2)}:{some(digits, 2, 2)}Z", f"{number[:3]}.{number[:2]}.1.{number[-2:]}", f"+{number} {number[:3]}", f"{number[:4]}-{number[-4:]}-{number[:4]}"))
+            out.append((fill(rng.choice(PLAIN_LINES).replace("N", value)), []))
     return out
 
 
@@ -204,32 +208,10 @@ class ChainField:
         return tags[::-1]
 
 
-def sample_chains(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS, most: int = SAMPLE_RUNS) -> list[tuple[np.ndarray, list[int]]]:
-    """Tagged runs of about ``documents`` texts, at most ``most`` of them, chosen by the texts' hashes."""
-    share = documents / max(docs.count(), 1)
-    chosen = docs.select("text").where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1_000_000 * share))
-
-    def tag(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for text in batch.column(0):
-                text = text.as_py() or ""
-                secrets = [(a, b) if kind != "assign" else ASSIGN.match(text, a).span(2) for a, b, kind in fixed_spans(text)]
-                found = [(f.ravel().tolist(), tags_of(places, secrets)) for places, f in runs(text) if len(places) <= LONGEST]
-                yield pa.RecordBatch.from_arrays([pa.array([f for f, _ in found], pa.list_(pa.int32())), pa.array([t for _, t in found], pa.list_(pa.int32()))], names=["features", "tags"])
-
-    rows = chosen.mapInArrow(tag, "features array<int>, tags array<int>").limit(most).collect()
-    return [(np.array(r.features, np.int32).reshape(-1, PER_TOKEN), r.tags) for r in sorted(rows)]
-
-
-def train_on(lines: list[tuple[str, list[tuple[int, int]]]], more: Iterable[tuple[np.ndarray, list[int]]] = ()) -> ChainField:
-    """A field fitted on lines with the places of their secrets, and on ``more`` tagged runs."""
+def train(lines: list[tuple[str, list[tuple[int, int]]]]) -> ChainField:
+    """A field fitted on lines with the places of their secrets."""
     chains = [(f, tags_of(places, secrets)) for line, secrets in lines for places, f in runs(line) if len(places) <= LONGEST]
-    return ChainField().fit([*chains, *more])
-
-
-def train(docs: DataFrame) -> ChainField:
-    """A field fitted on made-up lines and on a bounded sample of ``docs`` (column text)."""
-    return train_on(made_up_lines(), sample_chains(docs))
+    return ChainField().fit(chains)
 
 
 def secrets_in(text: str, field: ChainField) -> list[tuple[int, int, str]]:
@@ -271,7 +253,7 @@ def find_secrets(docs: DataFrame, field: ChainField) -> DataFrame:
 def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Secrets in every document: how many of each kind, and where they stand."""
     docs = documents(spark, source_dir).select("doc_id", "text")
-    found = find_secrets(docs, train(docs))
+    found = find_secrets(docs, train(made_up_lines()))
 
     def kept(kind: str):
         return F.filter("secrets", lambda s: s.kind == kind)

@@ -169,10 +169,17 @@ def test_short_benchmark_items_leave_clean_documents(spark, tmp_path):
 
 def test_proximity_matches(spark):
     items = spark.createDataFrame([("a", "one two three four")], "item_id string, text string")
-    rows = spark.createDataFrame([(1, "x one two three four"), (2, "four one x two three"), (3, "one two")], "key bigint, text string")
-    windows = contamination.rarest_words(rows, contamination.item_windows(items))
-    index = contamination.postings(rows, windows.select("term"))
-    assert {(r.key, r.kind) for r in contamination.matches(index, windows).collect()} == {(1, "phrase"), (2, "near")}
+    docs = spark.createDataFrame([(1, "x one two three four"), (2, "four one x two three"), (3, "one two"), (4, "one two three" + " x" * 9 + " four")], "doc_id bigint, text string")
+    _, places, index = contamination.indexed(docs, items)
+    assert {r.doc_id for r in contamination.phrases(index, places).collect()} == {1}
+    assert {r.doc_id for r in contamination.proximities(index, places).collect()} == {1, 2}
+
+
+def test_benchmark_items_without_an_id_and_repeated_rows(spark):
+    passage = "one two three four five six seven eight nine ten eleven"
+    docs = spark.createDataFrame([(1, f"so {passage}"), (1, f"so {passage}"), (2, passage[:30])], "doc_id bigint, text string")
+    found = contamination.hits(docs, spark.createDataFrame([(None, passage)], "item_id string, text string"))
+    assert sorted((r.doc_id, r.n_words, r.n_hit, r.item_ids) for r in found.collect()) == [(1, 12, 11, [""]), (1, 12, 11, [""]), (2, 7, 0, [])]
 
 
 def test_recurring_lines_go_and_copies_stay(spark):

@@ -27,7 +27,7 @@ from letrado.llm.tables import documents, map_texts
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
 # Distinct slices a worker remembers before it starts afresh.
-CACHE_SLICES = 600_000
+CACHE_SLICES = 100_000
 
 # Slices of more bytes merge one by one.
 LONG_SLICE = 100
@@ -35,7 +35,7 @@ LONG_SLICE = 100
 NO_PAIR = 1 << 30
 
 # Slices that are looked up together.
-BLOCK_SLICES = 200_000
+BLOCK_SLICES = 50_000
 
 HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 

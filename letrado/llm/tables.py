@@ -88,9 +88,14 @@ def map_texts(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = make()
         for batch in batches:
+            chunk = kept = None
             for start, chunk in column_chunks(batch.column(len(names))):
                 kept = [batch.column(i).slice(start, len(chunk)) for i in range(len(names))]
                 yield pa.RecordBatch.from_arrays(kept + work(chunk), names=names + out.names)
+            # Workers outlive their tasks, so what a batch needed goes back to the system.
+            del batch, chunk, kept
+            pa.default_memory_pool().release_unused()
+            pa.system_memory_pool().release_unused()
 
     full = type(out)(keep + out.fields)
     return df.select(*[F.col(f"`{n}`") for n in names], F.col(f"`{text_col}`")).mapInArrow(run, full)

@@ -34,16 +34,20 @@ from letrado.operators.joins import null_safe_left_join
 from letrado.plans.silver import SilverTables, silver_tables
 from letrado.session import broadcast_row_limit
 from letrado.sources.sinks import observed_counts, write_table, write_year_partitions
-from letrado.sources.tables import scan_years
+from letrado.sources.tables import read_table, scan_years
 
 PART_GRAIN = ("ano", "sigla_uf", "id_municipio", "rede")
 MUNICIPAL_KEYS = ("ano", "id_municipio", "rede")
 STATE_KEYS = ("ano", "sigla_uf", "rede")
 OFFICIAL = "_official"
-
-
 UNMATCHED = "_unmatched"
 
+# The stored parts of a year's pupils.
+PARTS_SCHEMA = (
+    "ano bigint, sigla_uf string, id_municipio bigint, rede string, _rows bigint, _hits bigint, "
+    "_score_sum decimal(38,6), _score_n bigint, _official double, _unmatched bigint"
+)
+
 
 def integrated_parts(integrado: DataFrame) -> DataFrame:
     """Additive literacy parts per (year, state, municipality, network), null keys kept.
@@ -271,7 +275,7 @@ def _store_years(df: DataFrame, lake: Lake, name: str, observe_risk: bool = Fals
     counts = write_year_partitions(src, path, "ano", config.YEARS)
     report("gold %s rows=%s", name, sum(counts.values()))
     if observe_risk:
-        report("gold %s rows at risk=%s", name, risk.get["at_risk"])
+        report("gold %s rows at risk=%s", name, observed_counts(risk).get("at_risk", 0))
     return scan_years(df.sparkSession, path, config.YEARS, schema=df.schema).select(*df.columns)
 
 
@@ -287,7 +291,7 @@ def store_evolution(df: DataFrame, lake: Lake) -> DataFrame:
     write_table(observed, path)
     seen = observed_counts(obs)
     report("gold evolucao_temporal improved=%s not_improved=%s", seen.get("improved", 0), seen.get("not_improved", 0))
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return read_table(df.sparkSession, path, df.schema)
 
 
 def gold_indicadores_municipio(spark: SparkSession, source_dir: str) -> DataFrame:

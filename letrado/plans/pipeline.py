@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from letrado import config
 from letrado.plans import bronze, gold, silver
 from letrado.plans.lake import Lake, report
-from letrado.sources.sinks import write_table, write_year_partitions
+from letrado.session import lake_root
+from letrado.sources.sinks import WHOLE, write_table, write_year_partitions
 from letrado.sources.tables import raw_table, scan_years
+from letrado.sources.versions import current_parts
 
 SILVER_TABLES = (
     "alunos",
@@ -23,7 +25,10 @@ SILVER_TABLES = (
     "meta_alfabetizacao_uf",
     "meta_alfabetizacao_brasil",
 )
-GOLD_PARTITIONED = ("indicadores_municipio", "indicadores_uf", "indicadores_rede")
+GOLD_TABLES = ("indicadores_municipio", "indicadores_uf", "indicadores_rede", "evolucao_temporal")
+
+# Literacy counts and sums of each year's pupils, from which gold is built.
+PARTS = ("parts", "integrado")
 
 
 def _cleaner(name: str):
@@ -36,10 +41,6 @@ def _cleaner(name: str):
     return silver.clean_targets
 
 
-def _read_back(spark: SparkSession, lake: Lake, layer: str, name: str, schema: T.StructType, years: Sequence[int]) -> DataFrame:
-    return scan_years(spark, lake.path(layer, name), years, schema=schema).select(*schema.fieldNames())
-
-
 def _in_parallel(tasks: dict[str, Callable[[], object]], workers: int) -> dict[str, object]:
     # Independent tables are written as concurrent Spark jobs, so small tables do
     # not leave executors idle while they wait their turn.
@@ -48,18 +49,13 @@ def _in_parallel(tasks: dict[str, Callable[[], object]], workers: int) -> dict[s
         return {name: f.result() for name, f in futures.items()}
 
 
-def refresh(spark: SparkSession, source_dir: str, lake: Lake, years: Sequence[int] = config.YEARS, parallel_jobs: int = 4) -> DataFrame:
-    """Rebuild every stored table from the raw tables and report rows per table and year.
+def load_years(spark: SparkSession, source_dir: str, lake: Lake, years: Sequence[int], parallel_jobs: int = 4) -> None:
+    """Bring the listed years of the raw tables into bronze and silver, and sum up their pupils.
 
-    Tables of one layer that do not depend on each other are written as
-    concurrent jobs (``parallel_jobs`` at a time).  If the integration join
-    would multiply pupil rows, the job fails before ``silver/integrado`` or any
-    gold table is written.
+    Other years stay as they are.  Each layer is read back from storage by the next.  If the
+    integration join would multiply pupil rows, the job fails before ``silver/integrado`` or
+    the pupil parts of these years are written.
     """
-    years = [int(y) for y in years]
-    written: list[tuple[str, str, str, bool]] = []
-
-    # Bronze: land each raw table unchanged.
     raws = {name: raw_table(spark, source_dir, name) for name in config.RAW_YEAR_COLUMNS}
     _in_parallel(
         {
@@ -68,60 +64,96 @@ def refresh(spark: SparkSession, source_dir: str, lake: Lake, years: Sequence[in
         },
         parallel_jobs,
     )
-    written += [("bronze", name, lake.path("bronze", name), True) for name in raws]
 
-    # Silver: clean what bronze holds.
     def clean(name: str) -> DataFrame:
-        landed = _read_back(spark, lake, "bronze", name, raws[name].schema, years)
-        return silver.store(_cleaner(name)(landed), lake, name, years)
+        landed = scan_years(spark, lake.path("bronze", name), years, schema=raws[name].schema)
+        return silver.store(_cleaner(name)(landed.select(*raws[name].columns)), lake, name, years)
 
     cleaned = _in_parallel({name: (lambda n=name: clean(n)) for name in SILVER_TABLES}, parallel_jobs)
-    written += [("silver", name, lake.path("silver", name), True) for name in SILVER_TABLES]
-    integrado = silver.integrate(cleaned["alunos"], cleaned["municipio"])
-    integrado = silver.store(integrado, lake, "integrado", years)
-    written.append(("silver", "integrado", lake.path("silver", "integrado"), True))
+    integrado = silver.store(silver.integrate(cleaned["alunos"], cleaned["municipio"]), lake, "integrado", years)
+    write_year_partitions(gold.integrated_parts(integrado), lake.path(*PARTS), "ano", years)
 
-    # Gold: one aggregation of the stored integrated table, cut from its lineage
-    # in the shared checkpoint folder and reused by every indicator table.
-    parts = gold.stored_parts(gold.integrated_parts(integrado))
-    g = gold.gold_from_parts(parts, cleaned["meta_alfabetizacao_municipio"], cleaned["uf"], cleaned["meta_alfabetizacao_uf"], years)
+
+def rebuild_gold(spark: SparkSession, source_dir: str, lake: Lake, parallel_jobs: int = 4) -> None:
+    """Write the four indicator tables from the pupil parts and side tables of all years in the lake.
+
+    The parts have one row per year, state, municipality and network, so no pupil is read.
+    """
+    years = held_years(spark, lake)
+    parts = scan_years(spark, lake.path(*PARTS), years, schema=T.StructType.fromDDL(gold.PARTS_SCHEMA))
+
+    def side(name: str) -> DataFrame:
+        schema = _cleaner(name)(raw_table(spark, source_dir, name)).schema
+        return scan_years(spark, lake.path("silver", name), years, schema=schema)
+
+    # A single year is compared with the next one, which has no rates yet.
+    compared = years if len(years) > 1 else config.YEARS
+    g = gold.gold_from_parts(parts, side("meta_alfabetizacao_municipio"), side("uf"), side("meta_alfabetizacao_uf"), compared)
 
     def store_gold(name: str) -> None:
+        path = lake.path("gold", name)
         if name == "evolucao_temporal":
-            report("gold %s rows=%s", name, write_table(g.evolucao_temporal, lake.path("gold", name)))
+            rows = write_table(g.evolucao_temporal, path)
         else:
-            counts = write_year_partitions(getattr(g, name), lake.path("gold", name), "ano", years)
-            report("gold %s rows=%s", name, sum(counts.values()))
+            rows = sum(write_year_partitions(getattr(g, name), path, "ano", years).values())
+        report("gold %s rows=%s", name, rows)
 
-    gold_names = (*GOLD_PARTITIONED, "evolucao_temporal")
-    _in_parallel({name: (lambda n=name: store_gold(n)) for name in gold_names}, parallel_jobs)
-    written += [("gold", name, lake.path("gold", name), name != "evolucao_temporal") for name in gold_names]
+    _in_parallel({name: (lambda n=name: store_gold(n)) for name in GOLD_TABLES}, parallel_jobs)
 
-    return stored_row_counts(spark, written, years)
 
+def refresh(spark: SparkSession, source_dir: str, lake: Lake, years: Sequence[int] = config.YEARS, parallel_jobs: int = 4) -> DataFrame:
+    """Rebuild every stored table from the raw tables and report rows per table and year.
 
-def stored_row_counts(spark: SparkSession, written, years: Sequence[int]) -> DataFrame:
-    """Rows each stored table holds per listed year (0 for an empty year), read from storage."""
-    counts = None
-    for layer, name, path, partitioned in written:
-        stored = spark.read.parquet(path)
-        if partitioned:
-            c = stored.where(F.col("year").isin(list(years))).groupBy(F.col("year").cast("bigint").alias("year")).agg(
-                F.count(F.lit(1)).alias("rows")
-            )
-        else:
-            c = stored.agg(F.count(F.lit(1)).alias("rows")).withColumn("year", F.lit(None).cast("bigint"))
-        c = c.select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "year", "rows")
-        counts = c if counts is None else counts.unionByName(c)
-    manifest = spark.createDataFrame(
-        [(layer, name, int(y) if partitioned else None) for layer, name, _, partitioned in written for y in (years if partitioned else [None])],
-        "layer string, table_name string, year bigint",
-    )
-    keys = [manifest[k].eqNullSafe(counts[k]) for k in ("layer", "table_name", "year")]
-    joined = manifest.join(F.broadcast(counts), keys[0] & keys[1] & keys[2], "left")
-    return joined.select(
-        manifest["layer"], manifest["table_name"], manifest["year"], F.coalesce(counts["rows"], F.lit(0)).cast("bigint").alias("rows")
-    )
+    Tables of one layer that do not depend on each other are written as concurrent jobs
+    (``parallel_jobs`` at a time).  If the integration join would multiply pupil rows, the job
+    fails before ``silver/integrado`` or any gold table is written.
+    """
+    load_years(spark, source_dir, lake, years, parallel_jobs)
+    rebuild_gold(spark, source_dir, lake, parallel_jobs)
+    return spark.createDataFrame(stored_row_counts(spark, lake, years), "layer string, table_name string, year bigint, rows bigint")
+
+
+def add_year(spark: SparkSession, source_dir: str, lake: Lake, year: int, parallel_jobs: int = 4) -> DataFrame:
+    """Add one year's raw rows to a lake, and report every table's rows before and after.
+
+    Only this year is landed and cleaned; gold is rebuilt from the pupil parts of all years and
+    ends as a full rebuild would.  Adding a year again changes nothing.
+    """
+    years = sorted({*held_years(spark, lake), int(year)})
+    before = stored_row_counts(spark, lake, years)
+    load_years(spark, source_dir, lake, [year], parallel_jobs)
+    rebuild_gold(spark, source_dir, lake, parallel_jobs)
+    after = stored_row_counts(spark, lake, years)
+    rows = [(*old, new[-1]) for old, new in zip(before, after, strict=True)]
+    return spark.createDataFrame(rows, "layer string, table_name string, year bigint, rows_before bigint, rows_after bigint")
+
+
+def held_years(spark: SparkSession, lake: Lake) -> list[int]:
+    """Years whose pupils are in the lake."""
+    return sorted(map(int, current_parts(spark, lake.path(*PARTS))))
+
+
+def stored_row_counts(spark: SparkSession, lake: Lake, years: Sequence[int]) -> list[tuple[str, str, int | None, int]]:
+    """Layer, table, year and rows of every stored table and listed year, 0 where it holds none.
+
+    ``evolucao_temporal`` has one row, without a year.
+    """
+    names = [("bronze", n) for n in config.RAW_YEAR_COLUMNS] + [("silver", n) for n in (*SILVER_TABLES, "integrado")] + [("gold", n) for n in GOLD_TABLES]
+    out = []
+    for layer, name in names:
+        parts = current_parts(spark, lake.path(layer, name))
+        for year in [None] if name == "evolucao_temporal" else years:
+            part = parts.get(WHOLE if year is None else str(year))
+            out.append((layer, name, year, part.rows if part else 0))
+    return out
+
+
+def add_assessment_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build a new lake of 2023 alone, then add 2024 to it."""
+    first, added = config.YEARS
+    lake = Lake(f"{lake_root(spark, source_dir)}/by_year/{uuid.uuid4().hex}")
+    refresh(spark, source_dir, lake, [first])
+    return add_year(spark, source_dir, lake, added)
 
 
 def lakehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -166,3 +198,10 @@ FROM (VALUES (CAST(2023 AS BIGINT)), (CAST(2024 AS BIGINT))) y(year)"""
 
 
 LAKEHOUSE_REFRESH_SQL = _refresh_sql()
+
+# What adding 2024 to a lake of 2023 reports: the same tables from 2023 alone, and from both years.
+ADD_ASSESSMENT_YEAR_SQL = f"""
+SELECT a.layer, a.table_name, a.year, b.rows AS rows_before, a.rows AS rows_after
+FROM ({LAKEHOUSE_REFRESH_SQL}) a
+JOIN ({LAKEHOUSE_REFRESH_SQL.replace("IN (2023, 2024)", "IN (2023)")}) b
+  ON a.layer = b.layer AND a.table_name = b.table_name AND a.year IS NOT DISTINCT FROM b.year"""

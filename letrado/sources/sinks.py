@@ -1,4 +1,4 @@
-"""Writing year-partitioned and unpartitioned Parquet tables."""
+"""Writing year-partitioned and unpartitioned Parquet tables, safely for their readers."""
 
 from __future__ import annotations
 
@@ -8,11 +8,16 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from letrado.sources.versions import new_folder, switch
+
+# The one part of an unpartitioned table.
+WHOLE = "all"
+
 
 def observed_counts(obs: Observation) -> dict[str, int]:
-    """Counts observed by a finished write; empty if Spark found that no row was left.
+    """Counts observed by a finished write, for reports only; empty if Spark observed nothing.
 
-    Adaptive execution then drops the rest of the plan, the observation with it,
+    Adaptive execution drops the rest of a plan that has no row left, the observation with it,
     and reading it fails.
     """
     try:
@@ -22,36 +27,26 @@ def observed_counts(obs: Observation) -> dict[str, int]:
 
 
 def write_year_partitions(df: DataFrame, path: str, year_col: str, years: Sequence[int]) -> dict[int, int]:
-    """Replace exactly the listed years' partitions of a table with ``df``'s rows.
+    """Replace exactly the listed years of a table with ``df``'s rows.
 
-    ``year`` (bigint) is copied from ``year_col``; rows of other years are not
-    written and other years' partitions stay as they were (dynamic partition
-    overwrite).  A listed year without rows is overwritten with an empty
-    partition, so no stale rows survive.  Returns the rows written per year,
-    counted while writing.
+    ``year`` (bigint) is copied from ``year_col``; rows of other years are not written, and
+    other years' files stay as they were.  The rows are counted where they were written before
+    readers are pointed at them (see :mod:`letrado.sources.versions`), so a job that stops
+    leaves the old rows.  A listed year without rows becomes empty.  Returns the rows per year.
     """
-    years = [int(y) for y in years]
+    spark, years, folder = df.sparkSession, [int(y) for y in years], new_folder(path)
     out = df.where(F.col(year_col).isin(years)).withColumn("year", F.col(year_col).cast("bigint"))
-    obs = Observation("rows_per_year")
-    observed = out.observe(obs, *[F.count_if(F.col("year") == F.lit(y)).alias(str(y)) for y in years])
-    (
-        observed.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("year")
-        .parquet(path)
-    )
-    seen = observed_counts(obs)
-    counts = {y: seen.get(str(y), 0) for y in years}
-    empty_schema = out.drop("year").schema
-    for year, n in counts.items():
-        if n == 0:
-            empty = df.sparkSession.createDataFrame([], empty_schema)
-            empty.coalesce(1).write.mode("overwrite").parquet(f"{path.rstrip('/')}/year={year}")
+    out.write.partitionBy("year").parquet(folder)
+    written = spark.read.schema(out.schema).parquet(folder).groupBy("year").agg(F.count(F.lit(1)).alias("n"))
+    counts = dict.fromkeys(years, 0) | {r["year"]: r["n"] for r in written.collect()}
+    switch(spark, path, folder, {str(y): n for y, n in counts.items()})
     return counts
 
 
 def write_table(df: DataFrame, path: str) -> int:
-    """Replace an unpartitioned table; returns the rows written."""
-    obs = Observation("rows")
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
-    return observed_counts(obs).get("rows", 0)
+    """Replace an unpartitioned table as a whole; returns its rows."""
+    spark, folder = df.sparkSession, new_folder(path)
+    df.write.parquet(folder)
+    rows = spark.read.schema(df.schema).parquet(folder).count()
+    switch(spark, path, folder, {WHOLE: rows})
+    return rows

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from letrado.sources.sinks import WHOLE
+from letrado.sources.versions import current_parts
+
 
 def raw_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """A raw table stored as ``{source_dir}/{name}.parquet``."""
@@ -26,19 +30,31 @@ def with_year_column(schema: T.StructType, name: str = "year", dtype: T.DataType
 
 
 def scan_years(spark: SparkSession, path: str, years: Sequence[int], schema: T.StructType | None = None, keep_year: bool = False) -> DataFrame:
-    """Rows of the listed years of a year-partitioned table.
+    """Rows of the listed years of a table written by ``write_year_partitions``.
 
-    The filter is on the partition column, so only those directories are
-    listed and read.  Without a ``schema`` the stored one is used and the
-    partition column is inferred.
+    Each year is read from its current folder, and the filter is on the partition column, so
+    only those years' files are listed and read.  Without a ``schema`` the stored one is used;
+    a table without rows needs one.
     """
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(with_year_column(schema))
-    df = reader.parquet(path).where(F.col("year").isin([int(y) for y in years]))
-    if keep_year:
-        return df.withColumn("year", F.col("year").cast("bigint"))
-    return df.drop("year")
+    parts = current_parts(spark, path)
+    held: dict[str, list[int]] = {}
+    for year in map(int, years):
+        part = parts.get(str(year))
+        if part and part.rows:
+            held.setdefault(part.folder, []).append(year)
+    reader = spark.read.schema(with_year_column(schema)) if schema is not None else spark.read
+    slices = [reader.parquet(folder).where(F.col("year").isin(some)) for folder, some in held.items()]
+    if not slices:
+        if schema is None:
+            raise ValueError(f"no rows of {list(years)} in {path}, and no schema given")
+        slices = [spark.createDataFrame([], with_year_column(schema))]
+    df = reduce(DataFrame.unionByName, slices)
+    return df.withColumn("year", F.col("year").cast("bigint")) if keep_year else df.drop("year")
+
+
+def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """An unpartitioned table written by ``write_table``."""
+    return spark.read.schema(schema).parquet(current_parts(spark, path)[WHOLE].folder)
 
 
 def read_years_by_name(spark: SparkSession, paths: Sequence[str]) -> DataFrame:

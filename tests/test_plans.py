@@ -50,7 +50,8 @@ def test_indicators_run_no_python(spark, src):
 
 def test_year_scan_prunes_partitions(spark, src, fresh_lake):
     out = silver.silver_uf(spark, src)
-    path = out.inputFiles()[0].split("/year=")[0]
+    # The table's folder holds one folder per version, which holds the years.
+    path = out.inputFiles()[0].split("/year=")[0].rsplit("/", 1)[0]
     plan = _plan(scan_years(spark, path, [2023]))
     assert "PartitionFilters: [isnotnull(year" in plan or "PartitionFilters: [year" in plan
     assert "2023" in plan.split("PartitionFilters:")[1].split("\n")[0]

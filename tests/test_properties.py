@@ -11,6 +11,7 @@ from letrado.functions.expressions import round2
 from letrado.operators.dedup import dedup_rows
 from letrado.plans import gold, pipeline, silver
 from letrado.plans.lake import Lake
+from letrado.sources.tables import scan_years
 from tests import support
 
 
@@ -44,10 +45,10 @@ def test_refresh_twice_gives_same_tables(spark, fresh_lake):
     src = support.source("sf0.001")
     first = _bag(pipeline.lakehouse_refresh(spark, src))
     lake = Lake.for_source(spark, src)
-    gold_first = _bag(spark.read.parquet(lake.path("gold", "indicadores_uf")))
+    gold_first = _bag(scan_years(spark, lake.path("gold", "indicadores_uf"), [2023, 2024]))
     second = _bag(pipeline.lakehouse_refresh(spark, src))
     assert first == second and len(first) == 33
-    assert _bag(spark.read.parquet(lake.path("gold", "indicadores_uf"))) == gold_first
+    assert _bag(scan_years(spark, lake.path("gold", "indicadores_uf"), [2023, 2024])) == gold_first
 
 
 @settings(max_examples=25, deadline=None)

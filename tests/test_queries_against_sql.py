@@ -35,6 +35,7 @@ CASES = [
     ("gold_summary_counts", gold.gold_summary_counts, gold.SUMMARY_COUNTS_SQL),
     ("predict_rate_next_year", models.predict_rate_next_year, models.TREND_SQL),
     ("lakehouse_refresh", pipeline.lakehouse_refresh, pipeline.LAKEHOUSE_REFRESH_SQL),
+    ("add_assessment_year", pipeline.add_assessment_year, pipeline.ADD_ASSESSMENT_YEAR_SQL),
     ("compact_streaming_partitions", serving.compact_streaming_partitions, stream_jobs.EVENT_SQL["compact_streaming_partitions"]),
     ("events_upsert_students", serving.events_upsert_students, stream_jobs.EVENT_SQL["events_upsert_students"]),
 ]

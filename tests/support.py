@@ -17,6 +17,7 @@ RAW_TABLES = (
     "meta_alfabetizacao_uf",
     "meta_alfabetizacao_brasil",
     "eventos_avaliacao",
+    "escolas",
 )
 
 

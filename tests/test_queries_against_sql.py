@@ -9,7 +9,7 @@ import pytest
 from letrado.operators.joins import JoinFanOutError
 from letrado.plans import audit, bronze, gold, indicators, models, pipeline, silver
 from letrado.streaming import jobs as stream_jobs
-from letrado.streaming import serving
+from letrado.streaming import results, serving
 from tests import support
 
 CASES = [
@@ -80,6 +80,9 @@ CASES += [
 ]
 
 
+CASES += [(n, getattr(results, n), sql) for n, sql in results.RESULT_SQL.items()]
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd", "odd_with_flags"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_job_matches_statement(spark, fresh_lake, scale, name, job, sql):

@@ -10,6 +10,7 @@ those parts instead of reading pupils again.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -121,3 +122,29 @@ def flag_counts(df: DataFrame, conditions: Mapping[str, Column], total: str | No
     if total:
         aggs.append(F.count(F.lit(1)).cast("bigint").alias(total))
     return df.agg(*aggs)
+
+
+def nested_variance(df: DataFrame, top: str, levels: Mapping[str, str], value: str, rows: str) -> DataFrame:
+    """Population variance of ``value`` per ``top`` group, split over nested groups.
+
+    ``levels`` names each level and the column that divides the level above, outermost first;
+    ``rows`` names the level of single rows.  Returns ``top``, ``nivel``, ``grupos`` and
+    ``variancia``: the mean over all rows of the squared distance between the mean of the row's
+    group and that of the group above, or between the row and its innermost group.  Levels add
+    up to the whole variance.  Rows are read once; each level is summed up from the one below.
+    """
+    keys = [top, *levels.values()]
+    groups = df.groupBy(*keys).agg(
+        F.count(value).alias("n"), F.sum(F.col(value).cast(SCORE_DECIMAL)).alias("sum"), (F.var_pop(value) * F.count(value)).alias("apart")
+    )
+    split = [groups.groupBy(top).agg(F.sum("n").alias("grupos"), F.sum("apart").alias("apart")).withColumn("nivel", F.lit(rows))]
+    for name in reversed(levels):
+        keys = keys[:-1]
+        above = groups.groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("sum").alias("sum"))
+        means = above.select(*keys, exact_mean("sum", "n").alias("mean"))
+        apart = F.col("n") * F.pow(exact_mean("sum", "n") - F.col("mean"), F.lit(2))
+        split.append(groups.join(means, keys).groupBy(top).agg(F.count(F.lit(1)).alias("grupos"), F.sum(apart).alias("apart")).withColumn("nivel", F.lit(name)))
+        groups = above
+    parts = reduce(DataFrame.unionByName, split)
+    # All rows are left over as the groups of the outermost level above.
+    return parts.join(groups.select(top, "n"), top).select(top, "nivel", "grupos", (F.col("apart") / F.col("n")).alias("variancia"))

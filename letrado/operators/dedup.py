@@ -21,24 +21,14 @@ def distinct_keys(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def repeat_summary(df: DataFrame, name: str, keys: Sequence[str] | None = None, name_column: str = "table_name") -> DataFrame:
     """One row: ``rows``, ``distinct_rows`` and, with ``keys``, ``distinct_keys``.
 
-    Each distinct count is a grouping whose partial aggregation runs before the
-    shuffle, so a key repeated a million times costs one row per task.
+    Rows are counted per distinct row, those counts per key, and these as a whole, so the table
+    is read once.  Partial aggregation runs before each shuffle, so a key repeated a million
+    times costs one row per task.
     """
-    by_row = (
-        df.groupBy(*df.columns)
-        .agg(F.count(F.lit(1)).alias("__n"))
-        .agg(
-            F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint").alias("rows"),
-            F.count(F.lit(1)).cast("bigint").alias("distinct_rows"),
-        )
-        .withColumn(name_column, F.lit(name))
-    )
-    if not keys:
-        return by_row.select(name_column, "rows", "distinct_rows")
-    by_key = (
-        df.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("__n"))
-        .agg(F.count(F.lit(1)).cast("bigint").alias("distinct_keys"))
-        .withColumn(name_column, F.lit(name))
-    )
-    return by_row.join(by_key, name_column).select(name_column, "rows", "distinct_rows", "distinct_keys")
+    counts = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
+    totals = {"rows": F.sum("__n"), "distinct_rows": F.count(F.lit(1))}
+    if keys:
+        counts = counts.groupBy(*keys).agg(F.sum("__n").alias("__n"), F.count(F.lit(1)).alias("__d"))
+        totals = {"rows": F.sum("__n"), "distinct_rows": F.sum("__d"), "distinct_keys": F.count(F.lit(1))}
+    out = counts.agg(*[F.coalesce(total, F.lit(0)).cast("bigint").alias(name) for name, total in totals.items()])
+    return out.select(F.lit(name).alias(name_column), *totals)

@@ -13,13 +13,21 @@ from letrado.operators.quality import duplicate_audit, first_failing_rule, repea
 from letrado.operators.aggregates import PART_ROWS
 from letrado.plans.gold import UNMATCHED, joined_parts, parts_from_raw, stored_parts
 from letrado.plans.lake import Lake, report
-from letrado.plans.silver import silver_tables
+from letrado.plans.silver import clean_students, landed, silver_tables
 from letrado.sources.tables import raw_columns, raw_table
 
 
 def silver_duplicate_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Repeated rows and repeated keys in the six cleaned tables; never fails."""
-    return duplicate_audit(silver_tables(spark, source_dir).by_name(), config.SILVER_KEYS)
+    """Repeated rows and repeated keys in the six cleaned tables.
+
+    It reports whatever it finds: a present pupil without a literacy flag, on whom the cleaning
+    job fails, counts here with a null flag.
+    """
+    s = silver_tables(spark, source_dir)
+    pupils = clean_students(landed(spark, source_dir, "alunos"), flag_required=False)
+    tables = {"alunos": pupils, "uf": s.uf, "municipio": s.municipio, "meta_alfabetizacao_brasil": s.meta_brasil}
+    tables |= {"meta_alfabetizacao_uf": s.meta_uf, "meta_alfabetizacao_municipio": s.meta_municipio}
+    return duplicate_audit(tables, config.SILVER_KEYS)
 
 
 def duplicate_key_examples(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from letrado import config
 from letrado.plans.lake import Lake, report
-from letrado.sources.sinks import write_year_partitions
-from letrado.sources.tables import raw_table, scan_years
+from letrado.sources.sinks import write_table, write_year_partitions
+from letrado.sources.tables import raw_table, read_table, scan_years
 
 
 def land_years(raw: DataFrame, year_col: str, years: Sequence[int] = config.YEARS) -> DataFrame:
@@ -61,6 +61,20 @@ def land_csv_exports(spark: SparkSession, csv_dir: str, lake: Lake, years: Seque
     return written
 
 
+def land_csv_with_rejects(spark: SparkSession, csv_path: str, name: str, keys: Sequence[str], lake: Lake, years: Sequence[int]) -> DataFrame:
+    """Land the listed years of a raw CSV export, and keep its unreadable values in ``quarantine/{name}_csv``.
+
+    Every line is landed, with null for an unreadable value.  Returns the rejected values.
+    """
+    from letrado import schemas
+    from letrado.sources.csv import read_csv_by_header, rejected_values
+
+    ingest(read_csv_by_header(spark, csv_path, schemas.RAW[name]), lake.path("bronze", name), config.RAW_YEAR_COLUMNS[name], years)
+    rejects, path = rejected_values(spark, csv_path, schemas.RAW[name], keys), lake.path("quarantine", f"{name}_csv")
+    report("bronze %s values rejected=%s", name, write_table(rejects, path))
+    return read_table(spark, path, rejects.schema)
+
+
 def bronze_alunos(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pupil microdata landed by year (``bronze/alunos``)."""
     return land_table(spark, source_dir, "alunos")

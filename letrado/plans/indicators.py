@@ -28,12 +28,13 @@ from letrado.operators.aggregates import (
     RATE,
     group_measures,
     measures_from_parts,
+    nested_variance,
     summed_parts,
 )
 from letrado.operators.filters import not_null
 from letrado.operators.ranking import competition_rank, top_k_with_ties
 from letrado.plans import gold
-from letrado.plans.silver import landed, silver_tables, verified_students
+from letrado.plans.silver import SILVER_ALUNOS_SQL, landed, silver_tables, verified_students
 from letrado.operators.dedup import dedup_rows
 
 # Rates carry two decimals, so a decimal with two places holds them exactly.
@@ -836,6 +837,23 @@ def answer_pattern_by_score_band(spark: SparkSession, source_dir: str) -> DataFr
     return answer_patterns(silver_tables(spark, source_dir).alunos)
 
 
+def score_inequality(alunos: DataFrame) -> DataFrame:
+    """How much of each year's variance of scores lies between states, municipalities, schools and pupils.
+
+    Pupils without a score, state or municipality are left out.
+    """
+    levels = {"uf": "sigla_uf", "municipio": "id_municipio", "escola": "id_escola"}
+    scored = not_null(alunos, ("vl_proficiencia_lp", "sigla_uf", "id_municipio"))
+    parts = nested_variance(scored, "ano", levels, "vl_proficiencia_lp", "aluno")
+    whole = F.sum("variancia").over(Window.partitionBy("ano"))
+    return parts.withColumn("share", share_pct("variancia", F.nullif(whole, F.lit(0.0)))).withColumn("variancia", round2("variancia"))
+
+
+def score_inequality_by_level(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shares of score inequality between states, municipalities, schools and pupils."""
+    return score_inequality(silver_tables(spark, source_dir).alunos)
+
+
 def _added_sql() -> dict[str, str]:
     from letrado.plans.gold import MUNICIPAL_INDICATORS_SQL as G1, YEAR_COMPARISON_SQL as G3
     from letrado.plans.sqltext import r2
@@ -896,3 +914,20 @@ FROM (
 
 
 INDICATOR_SQL.update(_added_sql())
+
+# Each pupil's distance from the mean of the groups around it.
+INDICATOR_SQL["score_inequality_by_level"] = f"""
+WITH m AS (
+  SELECT ano, vl_proficiencia_lp AS x, sigla_uf AS u, id_municipio AS c, id_escola AS e,
+    AVG(vl_proficiencia_lp) OVER (PARTITION BY ano) AS m0,
+    AVG(vl_proficiencia_lp) OVER (PARTITION BY ano, sigla_uf) AS m1,
+    AVG(vl_proficiencia_lp) OVER (PARTITION BY ano, sigla_uf, id_municipio) AS m2,
+    AVG(vl_proficiencia_lp) OVER (PARTITION BY ano, sigla_uf, id_municipio, id_escola) AS m3
+  FROM ({SILVER_ALUNOS_SQL}) WHERE vl_proficiencia_lp IS NOT NULL AND sigla_uf IS NOT NULL AND id_municipio IS NOT NULL),
+p AS (
+  SELECT ano, 'uf' AS nivel, COUNT(DISTINCT u) AS grupos, AVG((m1 - m0) ** 2) AS v FROM m GROUP BY ano
+  UNION ALL SELECT ano, 'municipio', COUNT(DISTINCT (u, c)), AVG((m2 - m1) ** 2) FROM m GROUP BY ano
+  UNION ALL SELECT ano, 'escola', COUNT(DISTINCT (u, c, e)), AVG((m3 - m2) ** 2) FROM m GROUP BY ano
+  UNION ALL SELECT ano, 'aluno', COUNT(*), AVG((x - m3) ** 2) FROM m GROUP BY ano)
+SELECT ano, nivel, grupos, round_even(v * 100, 0) / 100 AS variancia,
+  round_even(10000 * v / nullif(SUM(v) OVER (PARTITION BY ano), 0), 0) / 100 AS share FROM p"""

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -128,6 +128,13 @@ def add_year(spark: SparkSession, source_dir: str, lake: Lake, year: int, parall
     return spark.createDataFrame(rows, "layer string, table_name string, year bigint, rows_before bigint, rows_after bigint")
 
 
+def gold_tables(spark: SparkSession, lake: Lake) -> Iterator[tuple[str, DataFrame]]:
+    """Name and rows of the stored indicator tables, all years together, for a publication."""
+    for name in GOLD_TABLES:
+        parts = {p.folder for p in current_parts(spark, lake.path("gold", name)).values() if p.rows}
+        yield name, spark.read.parquet(*parts)
+
+
 def held_years(spark: SparkSession, lake: Lake) -> list[int]:
     """Years whose pupils are in the lake."""
     return sorted(map(int, current_parts(spark, lake.path(*PARTS))))

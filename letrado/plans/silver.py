@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from letrado import config
@@ -32,12 +32,12 @@ def standardise_students(bronze: DataFrame) -> DataFrame:
     return df.withColumn("rede", decode_codes("rede", config.PUPIL_NETWORKS))
 
 
-def clean_students(bronze: DataFrame, steps: dict[str, Observation] | None = None) -> DataFrame:
+def clean_students(bronze: DataFrame, steps: dict[str, Observation] | None = None, flag_required: bool = True) -> DataFrame:
     """Pupils of public and federal schools who sat the test, one copy per row.
 
     Private schools are dropped (an unknown network stays), absent pupils are
     dropped, the literacy flag becomes bigint -- a present pupil without one
-    fails the job -- and rows equal in every column are kept once.  With
+    fails the job if ``flag_required`` -- and rows equal in every column are kept once.  With
     ``steps``, the rows left after each step are observed while the plan runs.
     """
     df = standardise_students(bronze)
@@ -49,7 +49,7 @@ def clean_students(bronze: DataFrame, steps: dict[str, Observation] | None = Non
     if steps is not None:
         steps["present"] = Observation("present")
         df = df.observe(steps["present"], F.count(F.lit(1)).alias("rows"))
-    df = cast_columns(df, {"in_alfabetizado": "bigint"}, required=["in_alfabetizado"])
+    df = cast_columns(df, {"in_alfabetizado": "bigint"}, required=["in_alfabetizado"] if flag_required else [])
     df = dedup_rows(df)
     if steps is not None:
         steps["distinct"] = Observation("distinct")
@@ -147,12 +147,6 @@ class SilverTables:
     def meta_brasil(self) -> DataFrame:
         return self._get("meta_alfabetizacao_brasil")
 
-    def by_name(self) -> dict[str, DataFrame]:
-        return {name: self._get(name) for name in (
-            "alunos", "uf", "municipio", "meta_alfabetizacao_brasil",
-            "meta_alfabetizacao_uf", "meta_alfabetizacao_municipio",
-        )}
-
 
 def landed(spark: SparkSession, source_dir: str, name: str, years: Sequence[int] = config.YEARS) -> DataFrame:
     """A raw table restricted to the listed years, as bronze holds it, without ``year``."""
@@ -266,37 +260,28 @@ def integration_fanout_check(spark: SparkSession, source_dir: str) -> DataFrame:
 def cleaning_funnel(spark: SparkSession, source_dir: str, years: Sequence[int] = config.YEARS) -> DataFrame:
     """Pupil rows left after each landing and cleaning step, up to the integrated table.
 
-    Steps one to four are conditional counts in a single pass over the raw
-    table; the last two count the deduplicated and the integrated tables.
+    Steps one to four are conditional counts in a single pass over the raw table, the last two
+    a count of the distinct rows among those.
     """
     raw = raw_table(spark, source_dir, "alunos")
     in_years = F.col("NU_ANO_AVALIACAO").isin(list(years))
     label = decode_codes("TP_DEPENDENCIA", config.PUPIL_NETWORKS)
     not_private = in_years & ~label.eqNullSafe(F.lit(config.PRIVATE_NETWORK))
     present = not_private & (F.col("IN_PRESENCA_LP") == 1)
-    early = raw.agg(
-        F.count(F.lit(1)).alias("1"),
-        F.count_if(in_years).alias("2"),
-        F.count_if(not_private).alias("3"),
-        F.count_if(present).alias("4"),
-    )
+    steps = {"raw": F.lit(True), "bronze": in_years, "not_private": not_private, "present": present}
     s = silver_tables(spark, source_dir, years)
-    distinct = s.alunos.agg(F.count(F.lit(1)).alias("5"))
     # The integration keeps the pupil count once its guard passes (it raises
     # otherwise), so the integrated rows are counted without the join.
     guard_integration(s.alunos, s.municipio)
-    joined = distinct.select(F.col("5").alias("6"))
-    names = ["raw", "bronze", "not_private", "present", "distinct", "integrated"]
-    parts = [
-        early.select(F.lit(i + 1).alias("step_no"), F.lit(names[i]).alias("step"), F.col(str(i + 1)).alias("rows"))
-        for i in range(4)
-    ]
-    parts.append(distinct.select(F.lit(5).alias("step_no"), F.lit(names[4]).alias("step"), F.col("5").alias("rows")))
-    parts.append(joined.select(F.lit(6).alias("step_no"), F.lit(names[5]).alias("step"), F.col("6").alias("rows")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(F.col("step_no").cast("int"), "step", F.col("rows").cast("bigint"))
+    early = _as_steps(raw, 1, steps)
+    return early.unionByName(_as_steps(s.alunos, 5, {"distinct": F.lit(True), "integrated": F.lit(True)}))
+
+
+def _as_steps(df: DataFrame, first: int, conditions: dict[str, Column]) -> DataFrame:
+    # One aggregate of the table, turned into a row per condition.
+    counts = df.agg(*[F.count_if(met).alias(step) for step, met in conditions.items()])
+    rows = [part for number, step in enumerate(conditions, first) for part in (F.lit(number), F.lit(step), F.col(step))]
+    return counts.select(F.stack(F.lit(len(conditions)), *rows).alias("step_no", "step", "rows"))
 
 
 # What the cleaning jobs return, as statements over the raw tables.

@@ -66,6 +66,7 @@ _INDICATOR_JOBS = {
     "municipal_targets_long": indicators.municipal_targets_long,
     "extraordinary_effort_municipalities": indicators.extraordinary_effort_municipalities,
     "participation_by_municipality": indicators.participation_by_municipality,
+    "score_inequality_by_level": indicators.score_inequality_by_level,
     "school_year_change": indicators.school_year_change_job,
     "municipal_target_trajectory": indicators.municipal_target_trajectory,
     "school_network_inequality": indicators.school_network_inequality_job,

@@ -141,3 +141,29 @@ def test_flags_treat_nan_and_null_as_missing(spark):
         improved_flag("r").alias("up"), literacy_flag("r").alias("lit"),
     ).collect()
     assert [tuple(r) for r in rows] == [(0, 0, 0, 0), (0, 0, 0, 0), (0, 0, 1, 0), (0, 1, 1, 0)]
+
+
+def test_nested_variance_by_hand(spark):
+    from letrado.operators.aggregates import nested_variance
+
+    # Group means: a1 2, a2 6, b1 10; a 4, b 10; all 6.
+    rows = [(1, "a", 1, 1.0), (1, "a", 1, 3.0), (1, "a", 2, 6.0), (1, "a", 2, 6.0), (1, "b", 1, 10.0), (1, "b", 1, 10.0), (2, "a", 1, 0.1), (2, "b", 1, 0.1)]
+    df = spark.createDataFrame(rows, "year int, outer string, inner int, x double")
+    got = {(r.year, r.nivel): (r.grupos, r.variancia) for r in nested_variance(df, "year", {"o": "outer", "i": "inner"}, "x", "row").collect()}
+    assert got[1, "o"] == (2, 8.0) and got[1, "i"] == (3, pytest.approx(16 / 6)) and got[1, "row"] == (6, pytest.approx(2 / 6))
+    assert sum(v for (year, _), (_, v) in got.items() if year == 1) == pytest.approx(np.var([r[3] for r in rows[:6]]))
+    assert {v for (year, _), (_, v) in got.items() if year == 2} == {0.0}
+
+
+def test_unreadable_csv_values_are_reported(spark):
+    from pyspark.sql import types as T
+
+    from letrado.sources.csv import rejected_values
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Made-up export with misspelt numbers.
+    with open(os.path.join(folder, "a.csv"), "w", encoding="utf-8") as fh:
+        fh.write('peso,id,n,nome\n"1,5",1,2.5,x\n2.5,2.0,NA,y\nabc,3x,4,\n')
+    schema = T.StructType.fromDDL("id bigint, n bigint, peso double, nome string")
+    got = sorted((tuple(r) for r in rejected_values(spark, folder, schema, ["id"]).collect()), key=str)
+    assert got == [(1, "n", "2.5", "not_whole"), (1, "peso", "1,5", "not_a_number"), (None, "id", "3x", "not_a_number"), (None, "peso", "abc", "not_a_number")]

@@ -193,3 +193,43 @@ def test_reading_rules_match_plain_python(spark, messages):
     got = {r.seq: tuple(r[f] for f in _fields) for r in ev.parse_messages(df).collect()}
     for i, want in expected.items():
         assert got[i] == want, (rows[i][2], got[i], want)
+
+
+# Made-up results of three pupils: one moves and improves, one event comes again after a later one.
+def _result(seq, pupil, place, score, day):
+    payload = f'{{"NU_ANO_AVALIACAO": 2025, "SG_UF": "SP", "CO_MUNICIPIO": {place}, "ID_ALUNO": {pupil}, "ID_ESCOLA": 5, "VL_PROFICIENCIA_LP": {score}, "IN_ALFABETIZADO": 0}}'
+    return (seq, str(pupil), payload, _t(day), _t(day))
+
+
+RESULTS = [
+    _result(1, 1, 10, 700.0, 1), _result(2, 2, 10, 600.0, 2), _result(3, 1, 20, 800.0, 3),
+    _result(4, 3, 10, 743.0, 4), _result(5, 2, 10, 750.0, 5), _result(6, 2, 10, 600.0, 2), _result(7, 3, 10, 9999, 6),
+]
+
+
+@pytest.mark.parametrize("order", [[0, 1, 2, 3, 4, 5, 6], [6, 5, 4, 3, 2, 1, 0], [2, 5, 0, 6, 4, 1, 3]])
+def test_running_results_take_earlier_events_back(spark, fresh_lake, order):
+    from letrado.streaming import results
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    path, checkpoint = os.path.join(fresh_lake, "results"), os.path.join(fresh_lake, "checkpoint")
+    for n, some in enumerate((order[:3], order[3:5], order[5:])):
+        _write(spark, folder, [RESULTS[i] for i in some], f"eventos_avaliacao-{n}.parquet")
+        # Each run starts anew from what the last one stored.
+        results.store_results(ev.read_event_stream(spark, folder), path, checkpoint)
+    parts = {(r.ano, r.id_municipio): (r._rows, r._hits, float(r._score_sum)) for r in results.running_parts(spark, path).collect()}
+    assert parts == {(2025, 10): (2, 2, 1493.0), (2025, 20): (1, 1, 800.0)}
+
+
+def test_school_register_entries_in_force(spark):
+    from letrado.streaming import results
+
+    schools = spark.createDataFrame(
+        [(1, 2020, None, 2, 1), (1, 2025, None, 3, 1), (2, 2024, None, 2, 1), (2, 2024, None, 3, 1), (3, 2026, None, 2, 2), (4, 2024, None, 9, None)],
+        schemas.T.StructType.fromDDL("ID_ESCOLA bigint, NU_ANO_INICIO bigint, CO_MUNICIPIO bigint, TP_DEPENDENCIA bigint, TP_LOCALIZACAO bigint"),
+    )
+    years = spark.createDataFrame([(i, y) for i in (1, 2, 3, 4) for y in (2024, 2025)], "id_escola bigint, ano bigint")
+    got = {(r.id_escola, r.ano): (r.rede, r.tp_localizacao) for r in results.register_entries(years, schools).collect()}
+    assert got == {
+        (1, 2024): ("Estadual", 1), (1, 2025): ("Municipal", 1), (2, 2024): (None, 1), (2, 2025): (None, 1), (4, 2024): (None, None), (4, 2025): (None, None),
+    }

@@ -45,7 +45,7 @@ def vocabulary(windows: DataFrame) -> DataFrame:
     """The windows' words as ``word`` with a number, ``term``, from 1; an empty word has number 0."""
     distinct = windows.select(F.explode("words").alias("word")).distinct()
     numbers = distinct.select("word", (F.monotonically_increasing_id() + 1).alias("term"))
-    return numbers.union(windows.sparkSession.createDataFrame([("", 0)], "word string, term bigint"))
+    return numbers.union(windows.sparkSession.range(1).select(F.lit(""), "id"))
 
 
 def postings(docs: DataFrame, terms: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from letrado.llm.near_copies import ODD, mix, word_hashes
-from letrado.llm.tables import documents, map_texts, small_side, stored
+from letrado.llm.tables import documents, map_texts, release_memory, small_side, stored
 
 FIELD = "*"
 DIGIT = re.compile("[0-9]")
@@ -36,7 +36,7 @@ MIN_CONSTANT = 0.7
 PARTS = 32
 SHINGLE = 3
 # Sketches that a task holds before it passes them on.
-HELD = 200_000
+HELD = 50_000
 
 
 def _hash(data: bytes) -> int:
@@ -157,6 +157,8 @@ def different_documents(judged: DataFrame) -> DataFrame:
                 yield out()
                 known, held = {}, 0
         yield out()
+        known = None
+        release_memory()
 
     def count(batches):
         for batch in batches:

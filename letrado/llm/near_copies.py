@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from letrado.llm.tables import documents, map_texts, small_side, stored
+from letrado.llm.tables import documents, map_texts, release_memory, small_side, stored
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -159,6 +159,8 @@ def similarities(pairs: DataFrame, lists: DataFrame) -> DataFrame:
         for batch in batches:
             values = [_overlap(x.values.to_numpy(), y.values.to_numpy()) for x, y in zip(batch.column(2), batch.column(3), strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(values, pa.float64())], names=["a", "b", "similarity"])
+            del batch
+            release_memory()
 
     return rows.mapInArrow(run, "a bigint, b bigint, similarity double")
 

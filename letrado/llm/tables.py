@@ -69,6 +69,12 @@ def column_chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[tup
         start, before = stop, int(ends[stop - 1])
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system, since Python workers outlive their tasks."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_texts(
     df: DataFrame,
     make: Callable[[], Callable[[list[str]], list[pa.Array]]],
@@ -92,10 +98,8 @@ def map_texts(
             for start, chunk in column_chunks(batch.column(len(names))):
                 kept = [batch.column(i).slice(start, len(chunk)) for i in range(len(names))]
                 yield pa.RecordBatch.from_arrays(kept + work(chunk), names=names + out.names)
-            # Workers outlive their tasks, so what a batch needed goes back to the system.
             del batch, chunk, kept
-            pa.default_memory_pool().release_unused()
-            pa.system_memory_pool().release_unused()
+            release_memory()
 
     full = type(out)(keep + out.fields)
     return df.select(*[F.col(f"`{n}`") for n in names], F.col(f"`{text_col}`")).mapInArrow(run, full)

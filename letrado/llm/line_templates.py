@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from letrado.llm.near_copies import ODD, mix, word_hashes
-from letrado.llm.tables import documents, map_texts, release_memory, small_side, stored
+from letrado.llm.tables import documents, map_texts, small_side, stored
 
 FIELD = "*"
 DIGIT = re.compile("[0-9]")
@@ -33,10 +33,10 @@ SHORT_LINE = 10
 MIN_CONSTANT = 0.7
 
 # A sketch has the smallest shingle of each of so many parts of all shingles; -1 where a text has none.
-PARTS = 32
+PARTS = 16
 SHINGLE = 3
-# Sketches that a task holds before it passes them on.
-HELD = 50_000
+# Allows for rounding where the shares of copies add up to one document.
+ROUNDING = 0.001
 
 
 def _hash(data: bytes) -> int:
@@ -83,7 +83,7 @@ def sketches(texts: int, text: np.ndarray, lines: list[str], hashes: np.ndarray)
     for i in range(1, SHINGLE):
         total[:-i] += np.where(own[i:] == own[:-i], mix(word[i:] + ODD[i]) * ODD[i], np.uint64(0))
     total = mix(total)
-    part = own * PARTS + (total >> np.uint64(59)).astype(np.int64)
+    part = own * PARTS + (total >> np.uint64(65 - PARTS.bit_length())).astype(np.int64)
     value = (total & np.uint64(0x7FFFFFFF)).astype(np.int64)
     order = np.argsort((part << 31) | value)
     part, value, source = part[order], value[order], short(hashes)[line[order]]
@@ -117,62 +117,27 @@ def split_lines(docs: DataFrame) -> DataFrame:
     return map_texts(keyed, make, schema)
 
 
-def add_different(known: list[np.ndarray], sketch: np.ndarray, limit: int) -> None:
-    """Append ``sketch`` unless it agrees with a known one on most parts, or ``limit`` are known."""
-    if len(known) < limit:
-        for other in known:
-            # Parts that at least one of both has: only -1 & -1 is negative.
-            some = np.count_nonzero((other & sketch) >= 0)
-            if 2 * np.count_nonzero((other == sketch) & (sketch >= 0)) >= some:
-                return
-        known.append(sketch)
-
-
 def different_documents(judged: DataFrame) -> DataFrame:
-    """``template`` and ``n``, the number of different documents it stands in, counted up to ``needed``.
+    """``template``, ``needed`` and ``n``, the number of different documents the template stands in.
 
     ``judged`` has the sketch of each document and ``templates``: template, needed and line.
-    Each task passes on at most ``needed`` sketches of a template at a time, however common it is.
+    A document counts as one over the size of its group of copies, so each group adds up to
+    about one.  Its size is the median, over the parts of its sketch, of how many documents
+    have the same part.  Nothing depends on the order of rows.
     """
-
-    def pick(batches):
-        known, held = {}, 0
-
-        def out():
-            rows = [(*k, sketch) for k, found in known.items() for sketch in found]
-            lists = pa.array([r[2] for r in rows], pa.list_(pa.int32()))
-            return pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.int32()), lists], names=["template", "needed", "sketch"])
-
-        for batch in batches:
-            low, origin, second = (batch.column(i).flatten().to_numpy().reshape(-1, PARTS) for i in range(3))
-            for i, rows in enumerate(batch.column(3)):
-                template, needed, line = (rows.values.field(k).to_numpy() for k in range(3))
-                for t, n, own in zip(template.tolist(), needed.tolist(), short(line), strict=True):
-                    found = known.setdefault((t, n), [])
-                    before = len(found)
-                    if before < n:
-                        add_different(found, np.where(origin[i] == own, second[i], low[i]), n)
-                        held += len(found) - before
-            if held > HELD:
-                yield out()
-                known, held = {}, 0
-        yield out()
-        known = None
-        release_memory()
-
-    def count(batches):
-        for batch in batches:
-            sizes = []
-            for n, rows in zip(batch.column(1).to_pylist(), batch.column(2), strict=True):
-                known = []
-                for sketch in rows.values.flatten().to_numpy().reshape(-1, PARTS):
-                    add_different(known, sketch, n)
-                sizes.append(len(known))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(sizes, pa.int32())], names=["template", "needed", "n"])
-
-    picked = judged.select("low", "origin", "second", "templates").mapInArrow(pick, "template bigint, needed int, sketch array<int>")
-    lists = picked.groupBy("template", "needed").agg(F.sort_array(F.collect_list("sketch")).alias("sketches"))
-    return lists.mapInArrow(count, "template bigint, needed int, n int")
+    own = F.col("line").bitwiseAND(0x7FFFFFFF).cast("int")
+    besides = F.transform("low", lambda part, i: F.when(F.get("origin", i) == own, F.get("second", i)).otherwise(part))
+    found = F.filter(besides, lambda part: part >= 0)
+    sketch = F.when(F.size(found) > 0, found).otherwise(F.array(F.lit(-1))).alias("sketch")
+    pairs = judged.select("low", "origin", "second", F.inline("templates")).select("template", "needed", sketch)
+    # Exact copies become one row here, so that a large group of them stays small below.
+    groups = stored(pairs.groupBy("template", "needed", "sketch").agg(F.count(F.lit(1)).alias("copies")))
+    parts = groups.select("template", "needed", "copies", F.xxhash64("sketch").alias("group"), F.explode("sketch").alias("part"))
+    shared = stored(parts.groupBy("template", "part").agg(F.sum("copies").alias("same"), F.count(F.lit(1)).alias("groups")).where("groups > 1").drop("groups"))
+    sizes = parts.join(small_side(shared), ["template", "part"], "left").groupBy("template", "needed", "group", "copies")
+    same = F.sort_array(F.collect_list(F.coalesce("same", "copies")))
+    share = (F.col("copies") / F.get("same", F.floor(F.size("same") / 2).cast("int"))).cast("decimal(18,12)")
+    return sizes.agg(same.alias("same")).groupBy("template", "needed").agg(F.sum(share).alias("n"))
 
 
 def line_templates(docs: DataFrame, seen: DataFrame, leaves: DataFrame) -> DataFrame:
@@ -217,7 +182,7 @@ def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Data
     found = stored(seen.join(small_side(candidates), ["leaf", "line"]).select("key", "number", "line", "template", "needed"))
     judged = found.groupBy("key").agg(F.collect_set(F.struct("template", "needed", "line")).alias("templates"))
     counted = different_documents(texts.select("key", "low", "origin", "second").join(judged, "key"))
-    recurring = stored(counted.where("n >= needed").select("template"))
+    recurring = stored(counted.where(F.col("n") >= F.col("needed") - ROUNDING).select("template"))
     return found.join(small_side(recurring), "template").groupBy("key").agg(F.collect_set("number").alias("numbers"))
 
 

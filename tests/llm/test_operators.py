@@ -232,6 +232,22 @@ def test_long_lines_need_fewer_documents(spark):
     assert got == {i: t.split("\n")[0] if gone else t for i, t, gone in rows}
 
 
+def test_recurring_lines_do_not_depend_on_the_order_of_rows(spark):
+    """A chain of texts, each a little different from the one before, and odd texts with the same lines."""
+    rng = random.Random(11)
+    words, lines, rows = prose(rng, 60).split(), [prose(rng, 8) for _ in range(6)], []
+    for i in range(150):
+        words[rng.randrange(60)] = f"new{i}"
+        rows.append((i, "\n".join([" ".join(words), *rng.sample(lines, 3)])))
+    rows += [(i, "\n".join([prose(rng, rng.randint(0, 5)), lines[i % 6]])) for i in range(150, 165)]
+    results = set()
+    for parts in (1, 3, 7):
+        rng.shuffle(rows)
+        docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(parts)
+        results.add(str(sorted(map(tuple, line_templates.drop_recurring_lines(docs, 20).collect()))))
+    assert len(results) == 1
+
+
 def test_rules_and_scores(spark, docs):
     rng = random.Random(6)
     good = [(i, prose(rng, rng.randint(60, 200)), 1) for i in range(100, 180)]

@@ -313,6 +313,25 @@ def test_page_text_without_a_marked_article_is_whole():
     assert pages.main_text(f"<section><h1>Title</h1><p>Intro.</p></section><div>Share</div>{body}") == "\n".join(["Title", "Intro.", *long])
 
 
+def test_page_text_by_whole_class_names_and_browser_quotes():
+    paragraphs = [f"Part {i} of the text, which goes on. And ends." for i in range(4)]
+    body = "".join(f"<p>{t}</p>" for t in paragraphs)
+    want = "\n".join(paragraphs)
+    for names in ("content no-sidebar", "site has-banner", "banner-page"):
+        assert pages.main_text(f'<body><div class="{names}"><h1>Title</h1>{body}<div class="top-banner">Buy!</div></div></body>') == f"Title\n{want}"
+    notice = "We use cookies, as most do. Read on. " * 20
+    assert pages.main_text(f"<body><div class=cookie-notice><p>{notice}</div><article>{body}</article></body>") == want
+    comments = "<p>A long comment, so long. Very long.</p>" * 20
+    assert pages.main_text(f"<body><div>{body}</div><div class=comment-list>{comments}</div></body>") == want
+    odd = body.replace("<p>", "<p title=it's>", 1).replace("<p>", '<p data-id=ad title="a > b">', 1)
+    assert pages.main_text(f"<body><div>{odd}</div></body>") == want
+
+
+def test_deeply_nested_pages_take_time_in_proportion():
+    assert pages.main_text("<div>a, b. " * 100_000).count("\n") == 99_999
+    assert pages.main_text("<ul><li>" * 50_000 + "End.") == "End."
+
+
 def test_token_totals_follow_changes(spark, tmp_path):
     store = token_totals.TokenTotals(spark, str(tmp_path))
     schema = "doc_id string, source string, lang string, tokenizer string, n_tokens bigint, op string"

@@ -65,7 +65,8 @@ def fixed_spans(text: str) -> list[tuple[int, int, int]]:
 
 # Further candidates, by the kind they would be.
 CANDIDATES = (
-    ("card", re.compile(r"(?<![0-9])[0-9]{13,19}(?![0-9])")),
+    # Digits inside a longer word belong to that word, which may be a secret.
+    ("card", re.compile(r"(?<![A-Za-z0-9_])[0-9]{13,19}(?![A-Za-z0-9_])")),
     ("phone", re.compile(r"(?:\+?[0-9]{1,3}[ .-]?)?\(?[0-9]{2,5}\)?[ .-]?[0-9]{3,4}[ .-][0-9]{3,4}(?![0-9])")),
     ("secret", re.compile(r"[A-Za-z0-9_/+=-]*[0-9][A-Za-z0-9_/+=-]*")),
 )
@@ -234,4 +235,5 @@ def private_spans(spark: SparkSession, source_dir: str) -> DataFrame:
         *counts,
         F.sha2(F.array_join(base, ",").cast("binary"), 256).alias("base_sha256"),
         F.array_join(F.transform(F.array_sort(both), lambda s: s["label"]), ",").alias("spans"),
+        F.size("added").cast("bigint").alias("n_added"),
     )

@@ -134,8 +134,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, max_fit_rows: int = 20_000
 
 
 def held_out() -> F.Column:
-    """True for the quarter of documents that no label is learned from."""
-    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    """True for the quarter of documents that no label is learned from; false without a doc_id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
 def scored_documents(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import base64
 import hashlib
 import random
 import re
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -287,6 +288,22 @@ def test_private_spans(spark):
     assert got == {1: (4, []), 2: (0, []), 3: (0, [(0, 29)])}
 
 
+def test_digits_inside_a_secret_belong_to_it():
+    # A made-up secret.
+    text = "token: ab4539148803436467cd"
+    assert [(text[a:b], kind) for a, b, kind, _ in private.candidate_spans(text, [])] == [("ab4539148803436467cd", "secret")]
+    assert [kind for *_, kind, _ in private.candidate_spans("pay 4539148803436467 now", [])] == ["card"]
+
+
+def test_documents_without_an_id_are_scored_and_not_held_out(spark, tmp_path):
+    rows = [(None, "one two"), (3, None), (4, "one two three")]
+    spark.createDataFrame(rows, "doc_id bigint, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(None, 1), (4, 0)], "doc_id bigint, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    got = quality.scored_documents(spark, str(tmp_path)).collect()
+    assert {r.doc_id: r.held_out for r in got} == {None: False, 3: zlib.crc32(b"3") % 4 == 2, 4: zlib.crc32(b"4") % 4 == 2}
+    assert all(0 <= r.score <= 1 for r in got)
+
+
 # A made-up page with the parts that surround an article.
 PAGE = """<html><head><title>T</title><script>var a="<p>no</p>"</script></head><body><header>Site</header><nav><ul><li>Home<li>News</ul></nav>
 <div class="cookie-notice">We use cookies.</div><article><h1>Head &amp; tail</h1><p>First <b>bold</b> line,

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from letrado import config, schemas
 from letrado.functions.expressions import literacy_flag
@@ -16,15 +15,8 @@ from letrado.operators.quality import first_failing_rule
 
 EVENTS_TABLE = "eventos_avaliacao"
 
-# Every field is first read as text: a JSON number arrives as its digits, a
-# JSON string as its content, so both spellings of a number can be accepted.
-_FIELDS_AS_TEXT = T.StructType([T.StructField(f, T.StringType(), True) for f in config.EVENT_FIELDS])
-
-# A plain decimal numeral, as a string may hold it; JSON numbers are also echoed with an exponent.
+# A plain decimal numeral, as a string may hold it.
 _NUMERAL = r"^-?[0-9]+(\.[0-9]+)?\z"
-_JSON_NUMBER = r"^-?[0-9]+(\.[0-9]+)?(E-?[0-9]+)?\z"
-_NUMBER_FIELDS = [f for f in config.EVENT_FIELDS if f != "SG_UF"]
-_FIELDS_AS_NUMBERS = T.StructType([T.StructField(f, T.DoubleType(), True) for f in _NUMBER_FIELDS])
 
 MESSAGE_COLUMNS = ("seq", "chave", "produzido_em", "recebido_em")
 EVENT_COLUMNS = (*MESSAGE_COLUMNS, *config.EVENT_FIELDS)
@@ -81,25 +73,38 @@ def read_event_log(spark: SparkSession, source_dir: str, table: str = EVENTS_TAB
     return spark.read.schema(schemas.EVENT_MESSAGES).parquet(_log_path(source_dir, table))
 
 
-def _numeral(name: str, dtype: str) -> Column:
-    text = F.col("_f")[name]
-    sent_as_number = F.col("_n")[name].isNotNull() & text.rlike(_JSON_NUMBER)
-    return F.when(sent_as_number | text.rlike(_NUMERAL), text.try_cast(dtype))
+def document(payload: str) -> Column:
+    """A message text parsed as JSON, for :func:`is_object` and the field readers; null if it can't be.
+
+    The parser stops after the first value.  A digest of the text, placed behind it, is read
+    back only if the text was one whole value with nothing after it.
+    """
+    digest = F.xxhash64(payload).cast("string")
+    return F.try_parse_json(F.concat(F.lit('{"message":'), payload, F.lit(',"digest":'), digest, F.lit("}")))
+
+
+def _kind(doc: str, path: str) -> Column:
+    return F.schema_of_variant(F.try_variant_get(F.col(doc), path, "variant"))
+
 
+def is_object(doc: str, payload: str = "payload") -> Column:
+    """Whether a parsed message text is one JSON object."""
+    whole = F.try_variant_get(F.col(doc), "$.digest", "bigint") == F.xxhash64(payload)
+    return F.coalesce(whole & _kind(doc, "$.message").startswith("OBJECT"), F.lit(False))
 
-def is_json_object(payload: str) -> Column:
-    """Whether a text is one JSON object, with nothing after it and no single quotes."""
-    strict = {"columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false"}
-    read = F.from_json(payload, "_corrupt string", strict)["_corrupt"].isNull()
-    alone = F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1
-    return F.coalesce(read & alone & F.json_object_keys(payload).isNotNull(), F.lit(False))
 
+def text_field(doc: str, name: str) -> Column:
+    """A top-level field of a parsed message if it is a JSON string, else null."""
+    path = f"$.message.{name}"
+    return F.when(_kind(doc, path) == "STRING", F.try_variant_get(F.col(doc), path, "string"))
 
-def text_field(payload: str, name: str) -> Column:
-    """A top-level field of a JSON object if it is a JSON string, else null."""
-    value = F.try_parse_json(payload)
-    kind = F.schema_of_variant(F.try_variant_get(value, f"$.{name}", "variant"))
-    return F.when(kind == "STRING", F.try_variant_get(value, f"$.{name}", "string"))
+
+def numeral_field(doc: str, name: str) -> Column:
+    """The digits of a top-level field that is a JSON number or a string holding a plain numeral, else null."""
+    path = f"$.message.{name}"
+    kind, text = _kind(doc, path), F.try_variant_get(F.col(doc), path, "string")
+    number = kind.isin("BIGINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
+    return F.when(number | ((kind == "STRING") & text.rlike(_NUMERAL)), text)
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
@@ -108,41 +113,33 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     A message is readable when its payload is a JSON object.  Numeric fields
     take a JSON number or a string holding a plain decimal numeral; integer
     fields need a whole value; the state takes the text as sent.  Anything
-    else, or an absent field, is null.  Extra fields are ignored.
+    else, or an absent field, is null.  Extra fields are ignored.  An object
+    that names a field twice is read by its last value where the session sets
+    ``spark.sql.variant.allowDuplicateKeys``, as :func:`build_session` does;
+    elsewhere it is unreadable.
 
-    The payload is parsed once into a struct of texts, the texts are
-    converted once, and only then checked; each step is its own projection so
-    the optimizer does not copy the parse into every field that uses it.
+    Each payload is parsed once.  Each step is its own projection, so the
+    optimizer does not copy the parse into every field that uses it.
     """
-    parsed = messages.select(
-        *MESSAGE_COLUMNS,
-        "payload",
-        is_json_object("payload").alias("readable"),
-        F.from_json(F.col("payload"), _FIELDS_AS_TEXT).alias("_f"),
-        F.from_json(F.col("payload"), _FIELDS_AS_NUMBERS).alias("_n"),
-        text_field("payload", "SG_UF").alias("_state"),
-    )
-    converted = parsed.select(
-        *MESSAGE_COLUMNS,
-        "payload",
-        "readable",
-        *[
-            (F.col("_state") if name == "SG_UF" else _numeral(name, "double")).alias(name)
-            for name in config.EVENT_FIELDS
-        ],
-        # Integers also go through an exact decimal, so large ids keep every digit.
-        *[_numeral(name, "decimal(38,10)").alias(f"_exact_{name}") for name in config.EVENT_INTEGER_FIELDS],
+    numbers = [name for name in config.EVENT_FIELDS if name != "SG_UF"]
+    parsed = messages.select(*MESSAGE_COLUMNS, "payload", document("payload").alias("_doc"))
+    fields = parsed.select(
+        *MESSAGE_COLUMNS, "payload", is_object("_doc").alias("readable"),
+        text_field("_doc", "SG_UF").alias("SG_UF"), *[numeral_field("_doc", name).alias(name) for name in numbers],
     )
 
     def typed(name: str) -> Column:
-        value = F.col(name)
-        if name in config.EVENT_INTEGER_FIELDS:
-            exact = F.col(f"_exact_{name}")
-            whole = (value == F.floor(value)) & (exact == F.floor(exact))
-            value = F.when(whole, exact.try_cast("bigint"))
+        if name == "SG_UF":
+            value = F.col(name)
+        elif name in config.EVENT_INTEGER_FIELDS:
+            # An exact decimal keeps every digit of large ids; the double sees fractions beyond its scale.
+            exact, near = F.col(name).try_cast("decimal(38,10)"), F.col(name).try_cast("double")
+            value = F.when((near == F.floor(near)) & (exact == F.floor(exact)), exact.try_cast("bigint"))
+        else:
+            value = F.col(name).try_cast("double")
         return F.when(F.col("readable"), value).alias(name)
 
-    return converted.select(*MESSAGE_COLUMNS, "payload", "readable", *[typed(n) for n in config.EVENT_FIELDS])
+    return fields.select(*MESSAGE_COLUMNS, "payload", "readable", *[typed(name) for name in config.EVENT_FIELDS])
 
 
 def readable_events(parsed: DataFrame) -> DataFrame:

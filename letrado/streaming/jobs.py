@@ -149,35 +149,6 @@ def store_daily_arrivals(stream: DataFrame, path: str, checkpoint: str) -> None:
     run_until_drained(writer, "daily_arrivals")
 
 
-def store_running_rate(stream: DataFrame, path: str, checkpoint: str) -> None:
-    """Keep a running literacy rate per assessment year and state from the event stream.
-
-    Redelivered copies (same payload and producer time) are dropped by a
-    streaming deduplication on a hash of the payload; the state of the
-    aggregation is one row per year and state.
-    """
-    p = ev.parse_messages(stream).where(F.col("readable"))
-    low, high = config.EVENT_SCORE_RANGE
-    usable = p.where(
-        F.col("NU_ANO_AVALIACAO").isNotNull()
-        & F.col("SG_UF").isNotNull()
-        & F.col("VL_PROFICIENCIA_LP").between(low, high)
-    ).withColumn("_copy", F.sha2(F.col("payload"), 256))
-    once = usable.dropDuplicates(["_copy", "produzido_em"])
-    counts = once.groupBy(
-        "NU_ANO_AVALIACAO", F.upper(F.trim(F.col("SG_UF"))).alias("sigla_uf")
-    ).agg(
-        F.count(F.lit(1)).cast("bigint").alias("eventos"),
-        F.sum(literacy_flag("VL_PROFICIENCIA_LP")).cast("bigint").alias("alfabetizados"),
-    )
-    writer = (
-        counts.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_overwrite_each_batch(path))
-    )
-    run_until_drained(writer, "running_rate")
-
-
 # ------------------------------------------------------------- batch views
 
 def dedup_copies(parsed: DataFrame) -> DataFrame:
@@ -218,21 +189,6 @@ def monthly_summary(landed: DataFrame) -> DataFrame:
     return agg.withColumn("taxa", share_pct("alfabetizados", "com_nota"))
 
 
-def running_rate_from_events(deduped: DataFrame) -> DataFrame:
-    """Literacy from scores per assessment year and state over deduplicated events."""
-    low, high = config.EVENT_SCORE_RANGE
-    usable = deduped.where(
-        F.col("NU_ANO_AVALIACAO").isNotNull()
-        & F.col("SG_UF").isNotNull()
-        & F.col("VL_PROFICIENCIA_LP").between(low, high)
-    )
-    agg = usable.groupBy("NU_ANO_AVALIACAO", F.upper(F.trim(F.col("SG_UF"))).alias("sigla_uf")).agg(
-        F.count(F.lit(1)).cast("bigint").alias("eventos"),
-        F.sum(literacy_flag("VL_PROFICIENCIA_LP")).cast("bigint").alias("alfabetizados"),
-    )
-    return agg.withColumn("taxa", share_pct("alfabetizados", "eventos"))
-
-
 # ------------------------------------------------------------- jobs
 
 def _paths(spark: SparkSession, source_dir: str, name: str) -> tuple[str, str]:
@@ -288,16 +244,6 @@ def stream_arrivals_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.schema("dia date, mensagens bigint, legiveis bigint").parquet(path)
 
 
-def stream_running_rate_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Running literacy rate per assessment year and state from deduplicated events."""
-    path, ckpt = _paths(spark, source_dir, "running_rate")
-    store_running_rate(ev.read_event_stream(spark, source_dir), path, ckpt)
-    stored = spark.read.schema(
-        "NU_ANO_AVALIACAO bigint, sigla_uf string, eventos bigint, alfabetizados bigint"
-    ).parquet(path)
-    return stored.withColumn("taxa", share_pct("alfabetizados", "eventos"))
-
-
 def event_flag_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Parsed events whose sent flag disagrees with the score cutoff."""
     return flag_disagreements(stream_parse_events(spark, source_dir))
@@ -316,9 +262,9 @@ def redelivery_shares(messages: DataFrame) -> DataFrame:
     ORIGEM when it is a JSON string; other messages form a group of their own.
     """
     copy = [F.sha2("payload", 256).alias("copy"), "produzido_em"]
-    readable = messages.where(ev.is_json_object("payload"))
+    readable = messages.withColumn("_doc", ev.document("payload")).where(ev.is_object("_doc"))
     month = [arrival_year(F.col("recebido_em")).alias("year"), arrival_month(F.col("recebido_em")).alias("month")]
-    rows = readable.select("seq", *copy, ev.text_field("payload", "ORIGEM").alias("origem"), *month)
+    rows = readable.select("seq", *copy, ev.text_field("_doc", "ORIGEM").alias("origem"), *month)
     sent = rows.groupBy("copy", "produzido_em", "origem", "year", "month").agg(F.count(F.lit(1)).alias("n"), F.min("seq").alias("seq"))
     # Of all months a message arrived in, the one with its first copy has one redelivery fewer.
     first = sent.groupBy("copy", "produzido_em").agg(

@@ -50,6 +50,8 @@ MESSAGES = [
     ('{"VL_PROFICIENCIA_LP":"12.5"}', True, None, 12.5),
     ('{"X":{"SG_UF":"a"},"SG_UF":12}', True, None, None),
     ('{"SG_UF":"12"}', True, "12", None),
+    ('{"SG_UF":"SP"}}', False, None, None),
+    ('{"SG_UF":"A","SG_UF":"B"}', True, "B", None),
 ]
 
 
@@ -58,6 +60,11 @@ def test_reading_rules(spark):
     assert [(r.readable, r.SG_UF, r.VL_PROFICIENCIA_LP) for r in got] == [m[1:] for m in MESSAGES]
 
 
+def test_each_message_is_parsed_once(spark):
+    plan = ev.parse_messages(log(spark, ["{}"]).checkpoint())._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("parseJson") == 1 and "from_json" not in plan
+
+
 def test_state_with_line_break_is_set_aside(spark):
     full = '{"NU_ANO_AVALIACAO":2025,"SG_UF":"%s","CO_MUNICIPIO":1,"ID_ALUNO":2,"ID_ESCOLA":3,"VL_PROFICIENCIA_LP":800,"IN_ALFABETIZADO":1}'
     parsed = ev.parse_messages(log(spark, [full % "SP\\n", full % "SP"]))

@@ -9,7 +9,7 @@ import pytest
 from letrado.operators.joins import JoinFanOutError
 from letrado.plans import audit, bronze, gold, indicators, models, pipeline, silver
 from letrado.streaming import jobs as stream_jobs
-from letrado.streaming import results, serving
+from letrado.streaming import results, running, serving
 from tests import support
 
 CASES = [
@@ -77,7 +77,11 @@ CASES += [(n, getattr(audit, n), sql) for n, sql in audit.AUDIT_SQL.items()]
 CASES += [
     (n, getattr(stream_jobs, n), sql)
     for n, sql in stream_jobs.EVENT_SQL.items()
-    if n not in ("compact_streaming_partitions", "events_upsert_students")
+    if n not in ("compact_streaming_partitions", "events_upsert_students", "stream_running_rate_by_state")
+]
+CASES += [
+    ("stream_running_rate_by_state", running.stream_running_rate_by_state, stream_jobs.EVENT_SQL["stream_running_rate_by_state"]),
+    ("stream_risk_alerts", running.stream_risk_alerts, running.RISK_ALERTS_SQL),
 ]
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from letrado import schemas
 from letrado.streaming import events as ev
-from letrado.streaming import jobs
+from letrado.streaming import jobs, running
 
 UTC = dt.timezone.utc
 
@@ -104,7 +104,7 @@ def test_late_and_daily_counts(spark, source, fresh_lake):
 
 def test_running_rate_counts_copies_once(spark, source, fresh_lake):
     _write(spark, source, MESSAGES[6:], "eventos_avaliacao-part2.parquet")
-    rows = {(r.NU_ANO_AVALIACAO, r.sigla_uf): (r.eventos, r.alfabetizados, r.taxa) for r in jobs.stream_running_rate_by_state(spark, source).collect()}
+    rows = {(r.NU_ANO_AVALIACAO, r.sigla_uf): (r.eventos, r.alfabetizados, r.taxa) for r in running.stream_running_rate_by_state(spark, source).collect()}
     assert rows[(2025, "SP")] == (2, 1, 50.0)
     assert rows[(2025, "RJ")] == (1, 1, 100.0)
     assert rows[(2026, "MG")] == (1, 0, 0.0)
@@ -221,6 +221,31 @@ def test_running_results_take_earlier_events_back(spark, fresh_lake, order):
     assert parts == {(2025, 10): (2, 2, 1493.0), (2025, 20): (1, 1, 800.0)}
 
 
+# Made-up results of one municipality: nine literate pupils and 22 others, then literate ones again.
+SCORES = [800] * 9 + [600] * 22 + [800] * 15 + [600] * 4
+
+
+@pytest.mark.parametrize("cuts", [[50], [5, 19, 20, 50], [10, 18, 31, 45, 50]])
+def test_risk_alerts_are_the_same_however_the_stream_is_cut(spark, fresh_lake, monkeypatch, cuts):
+    monkeypatch.setattr(running, "SLICE", 7)
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    events = [_result(i, i, 10, score, 1 + i % 20) for i, score in enumerate(SCORES)]
+    want, hits, risk = [], 0, False
+    for i, score in enumerate(SCORES):
+        hits, before = hits + (score > 743), risk
+        risk = i + 1 >= 10 and 2 * hits < i + 1
+        if risk and not before:
+            want.append((i, i + 1, round(100 * hits / (i + 1), 2)))
+    assert len(want) == 2
+    for n, (start, end) in enumerate(zip([0, *cuts], cuts)):
+        # Each delivery also repeats the events just before it.
+        again = [(1000 + 100 * n + e[0], *e[1:]) for e in events[max(0, start - 4):start]]
+        _write(spark, folder, events[start:end] + again, f"eventos_avaliacao-{n}.parquet")
+        got = running.stream_risk_alerts(spark, folder)
+        stored = [(r.seq, r.eventos, r.taxa) for r in got.orderBy("seq").collect()]
+        assert stored == [w for w in want if w[0] < end]
+
+
 def test_school_register_entries_in_force(spark):
     from letrado.streaming import results
 

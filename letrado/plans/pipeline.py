@@ -31,14 +31,15 @@ GOLD_TABLES = ("indicadores_municipio", "indicadores_uf", "indicadores_rede", "e
 PARTS = ("parts", "integrado")
 
 
-def _cleaner(name: str):
+def clean_table(name: str, df: DataFrame) -> DataFrame:
+    """The cleaned rows of a raw table."""
     if name == "alunos":
-        return silver.clean_students
+        return silver.clean_students(df)
     if name in ("uf", "municipio"):
-        return silver.clean_official
+        return silver.clean_official(df)
     if name == "meta_alfabetizacao_uf":
-        return lambda df: silver.clean_targets(df, float_columns=())
-    return silver.clean_targets
+        return silver.clean_targets(df, float_columns=())
+    return silver.clean_targets(df)
 
 
 def _in_parallel(tasks: dict[str, Callable[[], object]], workers: int) -> dict[str, object]:
@@ -67,7 +68,7 @@ def load_years(spark: SparkSession, source_dir: str, lake: Lake, years: Sequence
 
     def clean(name: str) -> DataFrame:
         landed = scan_years(spark, lake.path("bronze", name), years, schema=raws[name].schema)
-        return silver.store(_cleaner(name)(landed.select(*raws[name].columns)), lake, name, years)
+        return silver.store(clean_table(name, landed.select(*raws[name].columns)), lake, name, years)
 
     cleaned = _in_parallel({name: (lambda n=name: clean(n)) for name in SILVER_TABLES}, parallel_jobs)
     integrado = silver.store(silver.integrate(cleaned["alunos"], cleaned["municipio"]), lake, "integrado", years)
@@ -83,7 +84,7 @@ def rebuild_gold(spark: SparkSession, source_dir: str, lake: Lake, parallel_jobs
     parts = scan_years(spark, lake.path(*PARTS), years, schema=T.StructType.fromDDL(gold.PARTS_SCHEMA))
 
     def side(name: str) -> DataFrame:
-        schema = _cleaner(name)(raw_table(spark, source_dir, name)).schema
+        schema = clean_table(name, raw_table(spark, source_dir, name)).schema
         return scan_years(spark, lake.path("silver", name), years, schema=schema)
 
     # A single year is compared with the next one, which has no rates yet.

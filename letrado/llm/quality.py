@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from letrado.llm.rules import RATIOS, labelled_sample, ratios, with_counts
+from letrado.llm.rules import COUNTS, RATIOS, labelled_sample, ratios, with_counts
 from letrado.llm.tables import documents, stored
 from letrado.sources.tables import raw_table
 
@@ -114,12 +114,14 @@ class AdditiveModel:
 def score_quality(docs: DataFrame, labels: DataFrame, max_fit_rows: int = 20_000) -> DataFrame:
     """Replace the text of ``docs`` by ``score``; other columns pass through.
 
+    Columns named like the score or a text statistic it is made of are left out.
     ``docs`` has doc_id and text.  ``labels`` (doc_id, quality) names the rows to learn
     from, of which at most ``max_fit_rows`` are used.  Only text statistics enter the
     score.  Null and empty texts are scored like any other.
     """
     logs = [F.log1p("n_words").alias("log_words"), F.log1p("n_lines").alias("log_lines")]
-    names = [c for c in docs.columns if c != "text"]
+    computed = {"text", "score", "log_words", "log_lines", *COUNTS, *RATIOS}
+    names = [c for c in docs.columns if c.lower() not in computed]
     measured = stored(with_counts(docs).select(*names, *ratios(), *logs))
     values, label = labelled_sample(measured, labels, "quality", FEATURES, max_fit_rows)
     model = AdditiveModel.fit(values, (label > 0).astype(float))

@@ -83,13 +83,15 @@ def map_texts(
 ) -> DataFrame:
     """Replace ``text_col`` by columns computed from whole texts; the other columns pass through.
 
+    A column of ``df`` that is named like a computed one, in whatever case, gives way to it.
     ``make`` runs once per task and returns a function from a list of texts to
     one Arrow array per column of ``schema`` (a DDL string).
     """
-    keep = [f for f in df.schema.fields if f.name != text_col]
-    names = [f.name for f in keep]
     spark = df.sparkSession
     out = spark.createDataFrame([], schema).schema
+    replaced = {name.lower() for name in (text_col, *out.names)}
+    keep = [f for f in df.schema.fields if f.name.lower() not in replaced]
+    names = [f.name for f in keep]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = make()

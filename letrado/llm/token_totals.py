@@ -57,14 +57,19 @@ class TokenTotals:
         """Apply one batch; False if it was applied before.
 
         ``changes`` has doc_id, source, lang, tokenizer, n_tokens and ``op``: 'upsert' states
-        a document's present values, 'delete' removes it.  Batches come in rising order.  Of
+        a document's present values, 'delete' removes it.  Batches come in rising order; a new
+        one with a number below a committed one is refused, since later differences
+        already build on what was known without it.  Of
         repeated rows of a document the one with the most tokens counts, and a delete
         before any.  A null doc_id, source or language is a value like any other.
         """
         # The differences are written last: with them the batch counts.
-        if batch in self._complete("totals"):
+        committed = self._complete("totals")
+        if batch in committed:
             return False
-        earlier = {b: f for b, f in self._complete("ledger").items() if b < batch and b in self._complete("totals")}
+        if committed and batch < max(committed):
+            raise ValueError(f"batch {batch} comes after batch {max(committed)} was committed")
+        earlier = {b: f for b, f in self._complete("ledger").items() if b in committed}
         now = (
             changes.withColumn("n", F.when(F.col("op") == "delete", None).otherwise(F.coalesce("n_tokens", F.lit(0))))
             .groupBy(F.col("doc_id").cast("string").alias("doc_id"), "tokenizer")

@@ -374,3 +374,36 @@ def test_empty_tables(spark, docs):
     assert line_templates.drop_recurring_lines(none).count() == rules.judge(none.select("doc_id", "text"), labels).count() == 0
     assert private.find_private(none.select("doc_id", "text")).count() == bpe.round_trip(none, bpe.read_ranks()).count() == 0
     assert hashlib.sha256(b"").hexdigest() == bpe.round_trip(docs.where("text = ''"), bpe.read_ranks()).first().ids_sha256
+
+
+def test_columns_named_like_computed_ones_give_way(spark):
+    rng = random.Random(8)
+    rows = [(i, prose(rng, 80) if i % 2 else "# " * 90, 5, 5.0, "a", "b", True, "p", "x") for i in range(40)]
+    every = spark.createDataFrame(rows, "doc_id bigint, text string, N_Words bigint, symbols double, score string, n_tokens string, kept boolean, fixed string, note string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id bigint, quality int")
+    judged = rules.judge(every, labels)
+    assert "note" in judged.columns and {r.n_words for r in judged.collect()} == {80, 90}
+    scored = quality.score_quality(every, labels).collect()
+    assert all((r.score > 0.5) == bool(r.doc_id % 2) and r.note == "x" for r in scored)
+    tokens = bpe.encode(every, bpe.read_ranks()).collect()
+    assert all(r.n_tokens == len(r.token_ids) > 0 and r.note == "x" for r in tokens)
+    assert all(r.fixed == [] and r.note == "x" for r in private.find_private(every).collect())
+    html = spark.createDataFrame([("<article><p>One.</p></article>", "old", "x")], "html string, text string, note string")
+    assert [tuple(r) for r in pages.extract(html).select("text", "note").collect()] == [("One.", "x")]
+
+
+def test_sample_is_the_same_as_without_leaving_out_hashes(spark):
+    ids = spark.range(5000).selectExpr("id as doc_id", "cast(id as double) as value")
+    labels = ids.selectExpr("doc_id", "cast(doc_id % 2 as int) as quality")
+    values, label = rules.labelled_sample(ids, labels, "quality", ["value"], 300)
+    lowest = [r.doc_id for r in ids.orderBy(rules.F.xxhash64("doc_id")).limit(300).collect()]
+    assert values[:, 0].tolist() == lowest and label.tolist() == [i % 2 for i in lowest]
+
+
+def test_late_batches_are_refused(spark, tmp_path):
+    store = token_totals.TokenTotals(spark, str(tmp_path))
+    change = spark.createDataFrame([("a", "s", "en", "t", 4, "upsert")], "doc_id string, source string, lang string, tokenizer string, n_tokens bigint, op string")
+    assert store.commit(2, change) and not store.commit(2, change)
+    with pytest.raises(ValueError):
+        store.commit(1, change)
+    assert [tuple(r) for r in store.totals().collect()] == [("s", "en", "t", 1, 4)]

@@ -1,43 +1 @@
 """Column expressions of the literacy indicators (``Column -> Column``)."""
-
-from letrado.functions.expressions import (
-    arrival_month,
-    arrival_stamp,
-    arrival_year,
-    decode_codes,
-    exact_mean,
-    flag,
-    improved_flag,
-    literacy_flag,
-    rate_pct,
-    required_growth,
-    risk_flag,
-    round2,
-    share_pct,
-    target_gap,
-    target_met,
-    utc_date,
-    year_change,
-    years_remaining,
-)
-
-__all__ = [
-    "arrival_month",
-    "arrival_stamp",
-    "arrival_year",
-    "decode_codes",
-    "exact_mean",
-    "flag",
-    "improved_flag",
-    "literacy_flag",
-    "rate_pct",
-    "required_growth",
-    "risk_flag",
-    "round2",
-    "share_pct",
-    "target_gap",
-    "target_met",
-    "utc_date",
-    "year_change",
-    "years_remaining",
-]

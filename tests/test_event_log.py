@@ -8,6 +8,7 @@ import os
 import pytest
 
 from letrado import schemas
+from letrado.functions.expressions import arrival_month, arrival_stamp, arrival_year
 from letrado.plans import indicators, models, silver
 from letrado.streaming import events as ev
 from letrado.streaming import jobs, serving
@@ -60,6 +61,11 @@ def test_reading_rules(spark):
     assert [(r.readable, r.SG_UF, r.VL_PROFICIENCIA_LP) for r in got] == [m[1:] for m in MESSAGES]
 
 
+def test_arrival_columns(spark):
+    (row,) = log(spark, ["x"]).select(*[f("recebido_em") for f in (arrival_year, arrival_month, arrival_stamp)]).collect()
+    assert tuple(row) == (2026, "03", "20260305_120000_000000")
+
+
 def test_each_message_is_parsed_once(spark):
     plan = ev.parse_messages(log(spark, ["{}"]).checkpoint())._jdf.queryExecution().executedPlan().toString()
     assert plan.count("parseJson") == 1 and "from_json" not in plan

@@ -264,6 +264,17 @@ def test_rules_and_scores(spark, docs):
     assert rules.keep_good(docs, none).columns == docs.columns
 
 
+def test_every_labelled_row_shapes_the_rules(spark):
+    # More rows than the trees need, one of them with a ratio that no other has.
+    rows = spark.range(60_000).select(rules.F.col("id").alias("doc_id"), *[rules.F.when(rules.F.col("id") == 777, i + 5.0).otherwise(rules.F.col("id") % 50 / 50).alias(r) for i, r in enumerate(rules.RATIOS)])
+    low, high = rules.usual_range(rows)
+    assert (low == 0).all() and (high == 0.98).all()
+    forest = rules.IsolationForest.fit(rows, 60_000, low, high)
+    # Only a tree that this one row takes part in has a split.
+    assert (np.isfinite(forest.split).any(axis=1)).sum() == 1
+    assert rules.calibrated_limit(np.array([0.5, 0.9, 0.7]), np.array([1000.0, 0, 2]), np.array([0.0, 5, 9])) == pytest.approx(0.6)
+
+
 def test_text_counts_by_hand():
     counts = dict(zip(rules.COUNTS, rules.text_counts("a b c x\na b c y |\n\na b c x"), strict=True))
     assert (counts["n_words"], counts["word_chars"], counts["n_symbols"], counts["n_dup_lines"]) == (12, 14, 1, 1)

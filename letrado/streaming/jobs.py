@@ -125,7 +125,8 @@ def store_late(stream: DataFrame, path: str, checkpoint: str, threshold_seconds:
 
 def _overwrite_each_batch(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(path)
+        # coalesce(1) would move the whole aggregation, with the state of every partition, into one task.
+        batch.repartition(1).write.mode("overwrite").parquet(path)
 
     return write
 

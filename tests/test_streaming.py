@@ -258,3 +258,10 @@ def test_school_register_entries_in_force(spark):
     assert got == {
         (1, 2024): ("Estadual", 1), (1, 2025): ("Municipal", 1), (2, 2024): (None, 1), (2, 2025): (None, 1), (4, 2024): (None, None), (4, 2025): (None, None),
     }
+
+
+def test_daily_counts_are_stored_without_moving_the_aggregation_into_one_task(spark, tmp_path):
+    path = str(tmp_path / "counts")
+    jobs._overwrite_each_batch(path)(spark.range(0, 8, 1, 4).select(F.spark_partition_id().alias("task")), 0)
+    assert sorted(r.task for r in spark.read.parquet(path).collect()) == [0, 0, 1, 1, 2, 2, 3, 3]
+    assert len([f for f in os.listdir(path) if f.endswith(".parquet")]) == 1

@@ -14,6 +14,7 @@ from letrado.operators.aggregates import PART_ROWS
 from letrado.plans.gold import UNMATCHED, joined_parts, parts_from_raw, stored_parts
 from letrado.plans.lake import Lake, report
 from letrado.plans.silver import clean_students, landed, silver_tables
+from letrado.sources.sinks import observed_counts
 from letrado.sources.tables import raw_columns, raw_table
 
 
@@ -151,20 +152,20 @@ def with_reason(raw: DataFrame) -> DataFrame:
 
 
 def route_students(raw: DataFrame, path: str) -> dict[str, int]:
-    """Write raw pupil rows in one pass: invalid ones with their reason to
-    ``{path}/status=quarantined``, valid ones (the input cleaning should take)
-    to ``{path}/status=valid``.  Returns the rows written per status."""
-    checked = with_reason(raw).withColumn(
-        "status", F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("quarantined"))
-    )
-    obs = Observation("routing")
-    observed = checked.observe(
-        obs,
-        F.count_if(F.col("status") == "valid").alias("valid"),
-        F.count_if(F.col("status") == "quarantined").alias("quarantined"),
-    )
-    observed.write.mode("overwrite").partitionBy("status").parquet(path)
-    return {k: int(v) for k, v in obs.get.items()}
+    """Write raw pupil rows: invalid ones with their reason to ``{path}/status=quarantined``,
+    valid ones (the input cleaning should take) to ``{path}/status=valid``.  Returns the rows
+    written per status.
+
+    Each status is a write of its own.  One write partitioned by status would sort the rows of
+    each task first, and hold them all in memory for it.
+    """
+    checked, rows = with_reason(raw), {}
+    for status, chosen in (("valid", F.col("reason").isNull()), ("quarantined", F.col("reason").isNotNull())):
+        obs = Observation(status)
+        routed = checked.where(chosen).observe(obs, F.count(F.lit(1)).alias("rows"))
+        routed.write.mode("overwrite").parquet(f"{path}/status={status}")
+        rows[status] = observed_counts(obs).get("rows", 0)
+    return rows
 
 
 def quarantine_invalid_students(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -70,3 +70,20 @@ def test_official_figures_join_the_aggregated_parts(spark, src):
     join = next(i for i, line in enumerate(lines) if "HashJoin" in line or "SortMergeJoin" in line)
     # The join's first input is the aggregate of pupils, not the pupil rows.
     assert "HashAggregate(keys=[ano" in lines[join + 1]
+
+
+def test_pupils_are_routed_without_sorting_them(spark, tmp_path, monkeypatch):
+    schema = (
+        "ID_ALUNO bigint, NU_ANO_AVALIACAO bigint, SG_UF string, CO_MUNICIPIO bigint, TP_DEPENDENCIA bigint, "
+        "IN_PRESENCA_LP bigint, VL_PROFICIENCIA_LP double, IN_ALFABETIZADO double"
+    )
+    rows = [(1, 2023, "SP", 1, 3, 1, 800.0, 1.0), (2, 2023, " ", 1, 3, 1, 800.0, 1.0), (3, 2024, "SP", 1, 3, 1, 700.0, 1.0)]
+    raw = spark.createDataFrame(rows, schema)
+
+    def refused(*columns):
+        raise AssertionError("a write partitioned by a column sorts the rows of each task")
+
+    monkeypatch.setattr(type(raw.write), "partitionBy", refused)
+    assert audit.route_students(raw, str(tmp_path)) == {"valid": 1, "quarantined": 2}
+    stored = spark.read.parquet(str(tmp_path)).collect()
+    assert {(r.ID_ALUNO, r.status, r.reason) for r in stored} == {(1, "valid", None), (2, "quarantined", "state"), (3, "quarantined", "flag_score")}

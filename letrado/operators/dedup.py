@@ -9,8 +9,12 @@ from pyspark.sql import functions as F
 
 
 def dedup_rows(df: DataFrame) -> DataFrame:
-    """Keep one copy of rows equal in every column, nulls being equal."""
-    return df.dropDuplicates()
+    """Keep one copy of rows equal in every column, nulls being equal.
+
+    Rows are shuffled before any are compared.  Few are equal, so comparing them within each
+    task first would hold nearly all rows of its input files in memory and remove hardly any.
+    """
+    return df.repartition(*[F.col(f"`{c}`") for c in df.columns]).dropDuplicates()
 
 
 def distinct_keys(df: DataFrame, columns: Sequence[str]) -> DataFrame:

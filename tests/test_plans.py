@@ -7,6 +7,7 @@ import io
 
 import pytest
 
+from letrado.operators.dedup import dedup_rows
 from letrado.plans import audit, gold, indicators, silver
 from letrado.sources.tables import scan_years
 from tests import support
@@ -72,6 +73,14 @@ def test_official_figures_join_the_aggregated_parts(spark, src):
     assert "HashAggregate(keys=[ano" in lines[join + 1]
 
 
+def test_repeated_rows_are_compared_after_one_shuffle(spark):
+    rows = spark.createDataFrame([(1, 0.0, "a"), (1, -0.0, "a"), (None, None, None), (None, None, None), (2, 1.5, "b")], "`n.x` bigint, d double, t string")
+    distinct = dedup_rows(rows)
+    plan = _plan(distinct, "simple")
+    assert plan.count("Exchange") == 1 and plan.rindex("HashAggregate") < plan.index("Exchange")
+    assert distinct.count() == 3
+
+
 def test_pupils_are_routed_without_sorting_them(spark, tmp_path, monkeypatch):
     schema = (
         "ID_ALUNO bigint, NU_ANO_AVALIACAO bigint, SG_UF string, CO_MUNICIPIO bigint, TP_DEPENDENCIA bigint, "
@@ -87,3 +96,8 @@ def test_pupils_are_routed_without_sorting_them(spark, tmp_path, monkeypatch):
     assert audit.route_students(raw, str(tmp_path)) == {"valid": 1, "quarantined": 2}
     stored = spark.read.parquet(str(tmp_path)).collect()
     assert {(r.ID_ALUNO, r.status, r.reason) for r in stored} == {(1, "valid", None), (2, "quarantined", "state"), (3, "quarantined", "flag_score")}
+
+
+def test_answers_are_counted_from_rows_compared_after_the_shuffle(spark, src):
+    plan = _plan(indicators.item_response_distribution(spark, src), "simple")
+    assert plan.rindex("HashAggregate") < plan.rindex("Exchange")

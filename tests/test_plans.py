@@ -101,3 +101,8 @@ def test_pupils_are_routed_without_sorting_them(spark, tmp_path, monkeypatch):
 def test_answers_are_counted_from_rows_compared_after_the_shuffle(spark, src):
     plan = _plan(indicators.item_response_distribution(spark, src), "simple")
     assert plan.rindex("HashAggregate") < plan.rindex("Exchange")
+
+
+def test_flags_are_checked_on_rows_compared_after_the_shuffle(spark, src):
+    plan = _plan(audit.literacy_flag_consistency(spark, src), "simple")
+    assert plan.rindex("HashAggregate") < plan.rindex("Exchange")

@@ -38,21 +38,27 @@ def stored_tables(spark: SparkSession, source_dir: str, lake: Lake) -> Iterator[
 def column_profile(df: DataFrame) -> DataFrame:
     """One row per column: rows, nulls, exact distinct values, and the range of numbers.
 
-    All columns are counted in one pass.  Distinct values are counted where the shuffle by
-    value puts them, so no task holds all values of a column.
+    Each column is counted by value on its own.  ``df`` should be a stored table, of which such
+    a count reads this one column.  No task holds all values of a column.
     """
-    figures, entries = [F.count(F.lit(1)).alias("n")], []
+    counts = []
     for i, field in enumerate(df.schema.fields):
-        column = F.col(f"`{field.name}`")
-        number = isinstance(field.dataType, T.NumericType)
-        figures += [F.count(column).alias(f"filled_{i}"), F.count_distinct(column).alias(f"distinct_{i}")]
-        figures += [F.min(column).alias(f"min_{i}"), F.max(column).alias(f"max_{i}")] if number else []
-        low, high = (F.col(f"{end}_{i}").cast("double") if number else F.lit(None).cast("double") for end in ("min", "max"))
+        values = df.groupBy(F.col(f"`{field.name}`").alias("value")).agg(F.count(F.lit(1)).alias("n"))
+        size = F.col("value").cast("double") if isinstance(field.dataType, T.NumericType) else F.lit(None).cast("double")
+        counts.append(values.select(F.lit(i).alias("i"), "n", F.col("value").isNotNull().alias("filled"), size.alias("size")))
+    columns = reduce(DataFrame.union, counts).groupBy("i").agg(
+        F.sum("n").alias("linhas"), F.sum(F.when(~F.col("filled"), F.col("n"))).alias("nulos"), F.count_if("filled").alias("distintos"),
+        F.min("size").alias("minimo"), F.max("size").alias("maximo"),
+    )
+    # One aggregate without groups, so that a table without rows has a row per column too.
+    entries = []
+    for i, field in enumerate(df.schema.fields):
+        own = lambda name, i=i: F.max(F.when(F.col("i") == i, F.col(name)))
         entries.append(F.struct(
-            F.lit(field.name).alias("coluna"), F.lit(field.dataType.simpleString()).alias("tipo"), F.col("n").alias("linhas"),
-            (F.col("n") - F.col(f"filled_{i}")).alias("nulos"), F.col(f"distinct_{i}").alias("distintos"), low.alias("minimo"), high.alias("maximo"),
+            F.lit(field.name).alias("coluna"), F.lit(field.dataType.simpleString()).alias("tipo"),
+            *[F.coalesce(own(name), F.lit(0)).alias(name) for name in ("linhas", "nulos", "distintos")], *[own(name).alias(name) for name in ("minimo", "maximo")],
         ))
-    return df.agg(*figures).select(F.inline(F.array(*entries)))
+    return columns.agg(F.array(*entries).alias("columns")).select(F.inline("columns"))
 
 
 def lake_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import math
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -98,3 +101,12 @@ def test_lake_profile_matches_statements(spark, fresh_lake):
             ends = f'CAST(MIN("{r.coluna}") AS DOUBLE), CAST(MAX("{r.coluna}") AS DOUBLE)' if r.tipo != "string" else "NULL, NULL"
             want = con.execute(f'SELECT COUNT(*), COUNT(*) - COUNT("{r.coluna}"), COUNT(DISTINCT "{r.coluna}"), {ends} FROM ({sql})').fetchone()
             assert (r.linhas, r.nulos, r.distintos, r.minimo, r.maximo) == want, (layer, table, r.coluna)
+
+
+def test_column_profile_reads_one_column_at_a_time(spark, tmp_path):
+    spark.createDataFrame([(1, "a"), (2, "b")], "n bigint, t string").write.parquet(str(tmp_path / "t"))
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        profile.column_profile(spark.read.parquet(str(tmp_path / "t"))).explain("formatted")
+    assert "Expand" not in out.getvalue()
+    assert sorted(re.findall("ReadSchema: (.*)", out.getvalue())) == ["struct<n:bigint>", "struct<t:string>"]

@@ -20,9 +20,9 @@ def land_years(raw: DataFrame, year_col: str, years: Sequence[int] = config.YEAR
     )
 
 
-def ingest(raw: DataFrame, path: str, year_col: str, years: Sequence[int] = config.YEARS) -> dict[int, int]:
+def ingest(raw: DataFrame, path: str, year_col: str, years: Sequence[int] = config.YEARS, year_by_year: bool = False) -> dict[int, int]:
     """Write the listed years of ``raw`` to a bronze table; returns rows per year."""
-    counts = write_year_partitions(raw, path, year_col, years)
+    counts = write_year_partitions(raw, path, year_col, years, year_by_year)
     for year, n in sorted(counts.items()):
         report("bronze %s year=%s rows=%s", path, year, n)
     return counts
@@ -40,7 +40,7 @@ def land_table(spark: SparkSession, source_dir: str, name: str, lake: Lake | Non
     lake = lake or Lake.for_source(spark, source_dir)
     raw = raw_table(spark, source_dir, name)
     path = lake.path("bronze", name)
-    ingest(raw, path, config.RAW_YEAR_COLUMNS[name], years)
+    ingest(raw, path, config.RAW_YEAR_COLUMNS[name], years, year_by_year=True)
     return read_bronze(spark, path, raw.schema, years)
 
 

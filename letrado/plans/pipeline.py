@@ -60,7 +60,7 @@ def load_years(spark: SparkSession, source_dir: str, lake: Lake, years: Sequence
     raws = {name: raw_table(spark, source_dir, name) for name in config.RAW_YEAR_COLUMNS}
     _in_parallel(
         {
-            name: (lambda n=name: bronze.ingest(raws[n], lake.path("bronze", n), config.RAW_YEAR_COLUMNS[n], years))
+            name: (lambda n=name: bronze.ingest(raws[n], lake.path("bronze", n), config.RAW_YEAR_COLUMNS[n], years, year_by_year=True))
             for name in raws
         },
         parallel_jobs,

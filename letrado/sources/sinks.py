@@ -26,17 +26,25 @@ def observed_counts(obs: Observation) -> dict[str, int]:
         return {}
 
 
-def write_year_partitions(df: DataFrame, path: str, year_col: str, years: Sequence[int]) -> dict[int, int]:
+def write_year_partitions(df: DataFrame, path: str, year_col: str, years: Sequence[int], year_by_year: bool = False) -> dict[int, int]:
     """Replace exactly the listed years of a table with ``df``'s rows.
 
     ``year`` (bigint) is copied from ``year_col``; rows of other years are not written, and
     other years' files stay as they were.  The rows are counted where they were written before
     readers are pointed at them (see :mod:`letrado.sources.versions`), so a job that stops
     leaves the old rows.  A listed year without rows becomes empty.  Returns the rows per year.
+
+    One write for all years sorts the rows of each task by year, in memory.  With
+    ``year_by_year`` each year is written alone, unsorted, which suits rows that are cheap to
+    read again.
     """
     spark, years, folder = df.sparkSession, [int(y) for y in years], new_folder(path)
     out = df.where(F.col(year_col).isin(years)).withColumn("year", F.col(year_col).cast("bigint"))
-    out.write.partitionBy("year").parquet(folder)
+    if year_by_year:
+        for year in dict.fromkeys(years):
+            out.where(F.col("year") == year).drop("year").write.parquet(f"{folder}/year={year}")
+    else:
+        out.write.partitionBy("year").parquet(folder)
     written = spark.read.schema(out.schema).parquet(folder).groupBy("year").agg(F.count(F.lit(1)).alias("n"))
     counts = dict.fromkeys(years, 0) | {r["year"]: r["n"] for r in written.collect()}
     switch(spark, path, folder, {str(y): n for y, n in counts.items()})

@@ -111,6 +111,19 @@ def test_year_partitions_rewrite_and_empty_year(spark):
     assert rows == [(2024, "b")]
 
 
+def test_years_written_one_by_one_are_not_sorted(spark, monkeypatch):
+    path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "t")
+    df = spark.createDataFrame([(2023, "a"), (2023, "a"), (2024, "b"), (2022, "z"), (None, "n")], "ano long, v string")
+
+    def refused(*columns):
+        raise AssertionError("a write partitioned by a column sorts the rows of each task")
+
+    monkeypatch.setattr(type(df.write), "partitionBy", refused)
+    assert write_year_partitions(df, path, "ano", [2023, 2024, 2025], year_by_year=True) == {2023: 2, 2024: 1, 2025: 0}
+    rows = sorted(tuple(r) for r in scan_years(spark, path, [2023, 2024, 2025], schema=df.schema, keep_year=True).collect())
+    assert rows == [(2023, "a", 2023), (2023, "a", 2023), (2024, "b", 2024)]
+
+
 def test_csv_by_header(spark):
     from pyspark.sql import types as T
 

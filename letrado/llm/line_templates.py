@@ -16,7 +16,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from letrado.llm.near_copies import ODD, mix, word_hashes
@@ -154,13 +154,17 @@ def line_templates(docs: DataFrame, seen: DataFrame, leaves: DataFrame) -> DataF
         return lambda lines: [pa.array(list(map(template_words, lines)), pa.list_(pa.string()))]
 
     words = stored(map_texts(texts, make, "words array<string>").dropDuplicates(["leaf", "line"]))
-    tokens = words.select("leaf", "needed", "line", "n", F.posexplode("words").alias("place", "word"))
-    common = tokens.groupBy("leaf", "needed", "place", "word").agg(F.sum("n").alias("n")).where("n >= needed").drop("n", "needed").withColumn("kept", F.col("word"))
-    fields = tokens.join(common, ["leaf", "place", "word"], "left").groupBy("leaf", "needed", "line", "n")
-    place = F.xxhash64("place", F.coalesce("kept", F.lit(FIELD)))
-    made = fields.agg(F.bit_xor(place).alias("t"), F.count("kept").alias("constant"), F.count(F.lit(1)).alias("size"))
-    whole = F.col("constant") >= MIN_CONSTANT * F.col("size")
-    return made.select("leaf", "needed", "line", "n", F.when(whole, F.xxhash64("leaf", "t")).otherwise(F.xxhash64("leaf", "line")).alias("template"))
+    # Lines of a leaf share their leading words, so only later places can be fields.
+    later = F.posexplode(F.slice("words", LEADING_WORDS + 1, F.size("words"))).alias("place", "word")
+    spots = words.select("leaf", "line", "n", "needed", later)
+    # Rows of hashes and small numbers, shuffled once for the count and not joined back to it.
+    spots = spots.select(F.xxhash64("leaf", "place", "word").alias("spot"), "line", "n", "needed", (F.col("word") == FIELD).alias("field"))
+    common = spots.withColumn("n", F.sum("n").over(Window.partitionBy("spot"))).where("n >= needed")
+    made = common.groupBy("line").agg(F.bit_xor(F.when(~F.col("field"), F.col("spot"))).alias("t"), F.count(F.lit(1)).alias("constant"))
+    lines = words.select("leaf", "needed", "line", "n", F.size("words").alias("size")).join(made, "line", "left")
+    whole = LEADING_WORDS + F.coalesce("constant", F.lit(0)) >= MIN_CONSTANT * F.col("size")
+    template = F.when(whole, F.xxhash64("leaf", F.coalesce("t", F.lit(0)))).otherwise(F.xxhash64("leaf", "line"))
+    return lines.select("leaf", "needed", "line", "n", template.alias("template"))
 
 
 def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:

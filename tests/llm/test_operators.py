@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import base64
+import contextlib
 import hashlib
+import io
 import random
 import re
 import zlib
@@ -12,6 +14,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from letrado.llm import bpe, contamination, line_templates, near_copies, pages, private, quality, repeats, rules, token_totals
@@ -233,6 +236,19 @@ def test_long_lines_need_fewer_documents(spark):
     assert got == {i: t.split("\n")[0] if gone else t for i, t, gone in rows}
 
 
+def test_words_of_lines_are_shuffled_once(spark):
+    """Numbers and rare words at the same place are one variable field."""
+    lines = [f"sent from the desk of {who} on a quiet day" for who in ("12", "34", "56", "ann", "bob")]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id bigint, text string")
+    seen = line_templates.split_lines(docs).select("key", F.inline("lines"))
+    templates = line_templates.line_templates(docs, seen, seen.select("leaf", F.lit(3).alias("needed")).distinct())
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        templates.explain()
+    assert out.getvalue().count("Generate posexplode") == 1
+    assert len({r.template for r in templates.collect()}) == 1
+
+
 def test_recurring_lines_do_not_depend_on_the_order_of_rows(spark):
     """A chain of texts, each a little different from the one before, and odd texts with the same lines."""
     rng = random.Random(11)
